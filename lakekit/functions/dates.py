@@ -16,7 +16,7 @@ def _c(col) -> Column:
 def strict_date(col, fmt: str = "yyyy-MM-dd", shape: str = r"^\d{4}-\d{2}-\d{2}$") -> Column:
     """Text to DATE only when the whole text has ``shape`` and names a real day, else NULL."""
     c = _c(col)
-    return F.when(c.rlike(shape), F.try_to_date(c, F.lit(fmt)))
+    return F.when(c.rlike(shape), F.try_to_date(c, fmt))
 
 
 def iso_date(col) -> Column:

@@ -125,7 +125,10 @@ def fill_direction(
     out: str,
     direction: str = "forward",
 ) -> DataFrame:
-    """Carry the nearest non-NULL ``value`` down (``forward``) or up (``backward``) into NULLs."""
+    """Carry the nearest non-NULL ``value`` down (``forward``) or up (``backward``) into NULLs.
+
+    ``order`` lists plain columns, ascending with NULL first.
+    """
     keys = list(keys)
     order_cols = [_c(o) for o in order]
     d = df.withColumn(_B, bucket)
