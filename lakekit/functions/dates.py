@@ -98,3 +98,21 @@ def open_end() -> Column:
 def recent(col, span_seconds: int, now: str) -> Column:
     """``col > now - span``, strict."""
     return _c(col) > (F.lit(now).cast("timestamp") - F.make_dt_interval(secs=F.lit(span_seconds)))
+
+
+def window_starts(col, size_seconds: int, slide_seconds: int | None = None) -> Column:
+    """Starts of every window of ``size`` (advancing every ``slide``) holding ``col``.
+
+    Windows are aligned to 1970-01-01 00:00 UTC, so to 00:00 of every day for sizes that
+    divide a day; a tumbling window is the case ``slide == size``.
+    """
+    slide = slide_seconds or size_seconds
+    copies = -(-size_seconds // slide)
+    last = time_bin(col, slide)
+    return F.filter(
+        F.transform(
+            F.sequence(F.lit(0), F.lit(copies - 1)),
+            lambda i: last - F.make_dt_interval(secs=i * F.lit(slide)),
+        ),
+        lambda s: s + F.make_dt_interval(secs=F.lit(size_seconds)) > _c(col),
+    )
