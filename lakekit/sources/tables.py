@@ -12,6 +12,8 @@ from pyspark.sql.types import StructType
 # so values survive a round trip through text unchanged.
 TEXT_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# NULL marker in CSV landing files, so that empty text and NULL stay different.
+CSV_NULL = "\\N"
 # Readers chosen by file extension for mixed landing folders.
 READERS_BY_EXTENSION = {"csv": "csv", "json": "json", "parquet": "parquet"}
 
@@ -53,12 +55,20 @@ def read_files(
 ) -> DataFrame:
     """Read landing files of one format with a declared schema (no inference).
 
-    CSV files carry a header row; CSV and JSON timestamps use ``TEXT_TIMESTAMP_FORMAT``.
+    CSV files carry a header row and mark NULL as ``CSV_NULL``; CSV and JSON timestamps
+    use ``TEXT_TIMESTAMP_FORMAT``.
     With ``keep_file_name`` each row carries the name of the file it came from.
     """
     reader = spark.read.schema(schema).format(fmt)
     if fmt == "csv":
-        reader = reader.option("header", "true").option("multiLine", "true").option("escape", '"')
+        reader = (
+            reader.option("header", "true")
+            .option("multiLine", "true")
+            .option("escape", '"')
+            .option("ignoreLeadingWhiteSpace", "false")
+            .option("ignoreTrailingWhiteSpace", "false")
+            .option("nullValue", CSV_NULL)
+        )
     if fmt in ("csv", "json"):
         reader = reader.option("timestampFormat", TEXT_TIMESTAMP_FORMAT)
         reader = reader.option("mode", "FAILFAST")
