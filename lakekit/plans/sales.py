@@ -50,6 +50,12 @@ SALE_COLUMNS = [
 CHANNELS = ["store", "web", "app", "marketplace"]  # pivot columns, in output order
 AMOUNT_BANDS = [(1000, "high"), (100, "medium"), (0, "low")]  # first strict '>' wins
 UNKNOWN_REGION = "Desconhecida"
+# Order of a sale's versions: change time, arrival, file, then every other column so
+# that rows tied on the first three still have one deterministic winner.
+SALE_VERSION_ORDER = [
+    "updated_at", "ingested_at", "source_file", "sale_date", "customer_id", "product_id",
+    "quantity", "amount", "state", "region", "channel",
+]
 CUSTOMER_ATTRIBUTES = ["name", "email", "phone", "card_number", "tax_id", "city", "state", "segment"]
 
 
@@ -63,8 +69,8 @@ def distinct_sales(spark: SparkSession, base: str) -> DataFrame:
 
 
 def latest_sale_version(df: DataFrame) -> DataFrame:
-    """One row per sale_id: greatest (updated_at, ingested_at, source_file)."""
-    return latest_per_key(df, ["sale_id"], ["updated_at", "ingested_at", "source_file"]).select(
+    """One row per sale_id: greatest (updated_at, ingested_at, source_file), fully tie-broken."""
+    return latest_per_key(df, ["sale_id"], SALE_VERSION_ORDER).select(
         *SALE_COLUMNS
     )
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.dates import iso_date
 from lakekit.operators import cdc
 from lakekit.operators.windows import sequence_rows
-from lakekit.plans.sales import SALE_COLUMNS
+from lakekit.plans.sales import latest_sale_version
 from lakekit.session import use_utc, work_dir
 from lakekit.sources.tables import read_table
 from lakekit.sources.versioned import VersionedTable
@@ -67,9 +67,7 @@ STATE_COLUMNS = [KEY, *VALUES, "_pos", "_deleted"]
 
 def snapshot(raw_sales: DataFrame) -> DataFrame:
     """The starting snapshot: latest export per sale, typed like the source table."""
-    from lakekit.operators.clean import latest_per_key
-
-    latest = latest_per_key(raw_sales, [KEY], ["updated_at", "ingested_at", "source_file"]).select(*SALE_COLUMNS)
+    latest = latest_sale_version(raw_sales)
     return latest.select(
         KEY, "customer_id", "product_id",
         iso_date("sale_date").alias("sale_date"),

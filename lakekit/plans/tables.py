@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.operators import layout, loads
-from lakekit.plans.sales import SALE_COLUMNS
+from lakekit.plans.sales import SALE_COLUMNS, SALE_VERSION_ORDER
 from lakekit.session import use_utc, work_dir
 from lakekit.sources.tables import table_path
 from lakekit.sources.versioned import VersionedTable
@@ -37,7 +37,7 @@ def sales_incremental_load(spark: SparkSession, base: str) -> DataFrame:
     root = work_dir(spark, "incremental")
     args = dict(
         source=table_path(base, "sale_records"), target=f"{root}/silver_sales", control=f"{root}/control",
-        table_name="sale_records", keys=["sale_id"], order=["updated_at", "ingested_at", "source_file"],
+        table_name="sale_records", keys=["sale_id"], order=SALE_VERSION_ORDER,
         mark_col="updated_at",
     )
     loads.incremental_load(spark, **args)
