@@ -115,11 +115,12 @@ def z_value(df: DataFrame, cols: Sequence[str], bits: int = ZORDER_BITS) -> Colu
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     n = 2**bits
     probs = [i / n for i in range(1, n)]
+    numbers = [_as_number(c, types[c]) for c in cols]
+    found = df.select(*[F.percentile_approx(x, probs, 10000) for x in numbers]).first()
     buckets = []
-    for c in cols:
-        x = _as_number(c, types[c])
-        found = df.select(F.percentile_approx(x, probs, 10000)).first()[0] or []
-        bounds = F.array(*[F.lit(float(v)) for v in found]) if found else F.array().cast("array<double>")
+    for x, bounds_found in zip(numbers, found):
+        values = bounds_found or []
+        bounds = F.array(*[F.lit(float(v)) for v in values]) if values else F.array().cast("array<double>")
         buckets.append(F.coalesce(F.size(F.filter(bounds, lambda b: b < x)), F.lit(0)).cast("long"))
     z = F.lit(0).cast("long")
     k = len(cols)

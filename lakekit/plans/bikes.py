@@ -62,31 +62,30 @@ def bike_stalled_bins(spark: SparkSession, base: str) -> DataFrame:
 def speed_series(r: DataFrame, start: str, end: str, step_seconds: int = 3600) -> DataFrame:
     """Dense per-bike series on one fixed axis; bins without a speed hold 0.0.
 
-    Hourly means are aggregated first; each bike then holds at most one entry per axis
-    bin, so the per-bike map is bounded by the axis length.
+    Bin means are aggregated first. Every bike is then crossed with the axis positions
+    by exploding a sequence (bikes x axis rows, the size of the output itself), joined
+    to its means and gathered back in axis order; each bike holds exactly one entry
+    per axis position, so the per-bike list is bounded by the axis length.
     """
     lo = F.lit(start).cast("timestamp")
     hi = F.lit(end).cast("timestamp")
+    step = step_seconds * 1_000_000
+    n = F.lit(1) + ((micros(hi) - micros(lo)) / F.lit(step)).cast("int")
     binned = r.withColumn("_bin", time_bin("event_ts", step_seconds))
-    hourly = (
+    means = (
         binned.filter((F.col("_bin") >= lo) & (F.col("_bin") <= hi))
-        .groupBy("bike_id", "_bin")
+        .groupBy("bike_id", ((micros("_bin") - micros(lo)) / F.lit(step)).cast("int").alias("_i"))
         .agg(F.avg("speed").alias("_avg"))
-        .filter(F.col("_avg").isNotNull())
     )
-    per_bike = hourly.groupBy("bike_id").agg(
-        F.map_from_entries(F.collect_list(F.struct("_bin", "_avg"))).alias("_m")
+    axis = r.select("bike_id").distinct().withColumn("_i", F.explode(F.sequence(F.lit(0), n - 1)))
+    dense = axis.join(means, ["bike_id", "_i"], "left").select(
+        "bike_id", "_i", F.coalesce("_avg", F.lit(0.0)).alias("_v")
     )
-    bikes = r.select("bike_id").distinct()
-    axis = F.sequence(lo, hi, F.make_dt_interval(secs=F.lit(step_seconds)))
-    return (
-        bikes.join(per_bike, "bike_id", "left")
-        .withColumn("hours", axis)
-        .withColumn(
-            "avg_speed",
-            F.transform("hours", lambda h: F.coalesce(F.col("_m")[h], F.lit(0.0))),
-        )
-        .select("bike_id", "hours", "avg_speed")
+    gathered = dense.groupBy("bike_id").agg(F.array_sort(F.collect_list(F.struct("_i", "_v"))).alias("_s"))
+    return gathered.select(
+        "bike_id",
+        F.transform("_s", lambda x: F.timestamp_micros(micros(lo) + x["_i"].cast("long") * F.lit(step))).alias("hours"),
+        F.transform("_s", lambda x: x["_v"]).alias("avg_speed"),
     )
 
 

@@ -25,6 +25,7 @@ class VersionedTable:
         self.spark = spark
         self.root = root.rstrip("/")
         self.commits_path = f"{self.root}/_commits"
+        self._known: int | None = None
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
@@ -36,8 +37,11 @@ class VersionedTable:
             return self.spark.createDataFrame([], COMMIT_SCHEMA)
 
     def current_version(self) -> int | None:
-        row = self.history().agg(F.max("version").alias("v")).first()
-        return None if row is None or row.v is None else int(row.v)
+        """The newest committed version; looked up once, then tracked by this writer."""
+        if self._known is None:
+            row = self.history().agg(F.max("version").alias("v")).first()
+            self._known = None if row is None or row.v is None else int(row.v)
+        return self._known
 
     def exists(self) -> bool:
         return self.current_version() is not None
@@ -74,4 +78,5 @@ class VersionedTable:
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
+        self._known = version
         return version
