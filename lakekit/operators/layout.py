@@ -5,11 +5,10 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
-from lakekit.operators.windows import sequence_rows
 from lakekit.sources.tables import list_files
 
 MB = 1024 * 1024
@@ -47,49 +46,49 @@ def compact(
 
     Only the partitions selected by ``where`` are rewritten (all when None), into the
     new location ``target``; the source files are never changed, so readers of the
-    source see the old layout and readers of the new layout see whole new files. Each
-    rewritten partition is cut into runs of rows sized from its bytes per row, so all
-    its files but at most one reach the target size. Returns files and rows before and
-    after.
+    source see the old layout and readers of the new layout see whole new files.
+
+    Each row gets a stable position inside its partition without sorting: the row
+    counts of the partition's files in path order give each file an offset, and the
+    row's index in its file (``_metadata.row_index``) is added. Positions are cut into
+    runs of ``rows_per_file`` (from the partition's bytes per row), so every file of a
+    partition holds a full run except at most the last. Returns files and rows before
+    and after.
     """
     table = spark.read.parquet(source)
     chosen = table if where is None else table.filter(where)
     part = list(partition_cols)
-    sized = chosen.withColumn("_file_size", F.col("_metadata.file_size")).withColumn(
-        "_file", F.col("_metadata.file_path")
-    )
-    per_file = sized.groupBy(*part, "_file").agg(F.first("_file_size").alias("bytes"), F.count(F.lit(1)).alias("rows"))
-    per_part = per_file.groupBy(*part).agg(F.sum("bytes").alias("p_bytes"), F.sum("rows").alias("p_rows"))
-    per_part = per_part.withColumn(
-        "rows_per_file",
-        F.greatest(F.lit(1), F.floor(F.col("p_rows") * F.lit(target_bytes) / F.col("p_bytes"))).cast("bigint"),
-    )
-    shuffle_key = F.xxhash64(*[F.col(c) for c in table.columns])
-    numbered = sequence_rows(chosen.select(*table.columns), [*[F.col(c) for c in part], shuffle_key], name="_row")
-    first_row = numbered.groupBy(*part).agg(F.min("_row").alias("_first"))
-    placed = (
-        numbered.join(first_row, part) if part else numbered.withColumn("_first", F.lit(1))
-    )
-    placed = placed.join(F.broadcast(per_part.select(*part, "rows_per_file")), part) if part else placed.withColumn(
-        "rows_per_file", F.lit(per_part.select("rows_per_file").first()[0])
-    )
-    placed = placed.withColumn("_chunk", F.floor((F.col("_row") - F.col("_first")) / F.col("rows_per_file")))
-    chunks = per_part.select(F.sum(F.ceil(F.col("p_rows") / F.col("rows_per_file")))).first()[0] or 1
-    out = placed.repartition(int(chunks), *[F.col(c) for c in part], F.col("_chunk")).drop(
-        "_row", "_first", "rows_per_file", "_chunk"
+    located = chosen.withColumn("_file", F.col("_metadata.file_path")).withColumn(
+        "_index", F.col("_metadata.row_index")
+    ).withColumn("_bytes", F.col("_metadata.file_size"))
+    per_file = located.groupBy(*part, "_file").agg(F.first("_bytes").alias("bytes"), F.count(F.lit(1)).alias("rows"))
+    earlier = Window.partitionBy(*part).orderBy("_file").rowsBetween(Window.unboundedPreceding, -1) if part else Window.orderBy("_file").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(*part) if part else Window.partitionBy(F.lit(0))
+    files = per_file.select(
+        *part,
+        "_file",
+        F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("_offset"),
+        F.greatest(
+            F.lit(1), F.floor(F.sum("rows").over(whole) * F.lit(target_bytes) / F.sum("bytes").over(whole))
+        ).cast("bigint").alias("_per_file"),
+        F.ceil(F.sum("rows").over(whole) / F.greatest(F.lit(1), F.floor(F.sum("rows").over(whole) * F.lit(target_bytes) / F.sum("bytes").over(whole)))).alias("_chunks"),
+    ).cache()
+    chunks = files.select(*part, "_chunks").distinct().select(F.sum("_chunks")).first()[0] or 1
+    placed = located.join(files.select("_file", "_offset", "_per_file"), "_file").withColumn(
+        "_chunk", F.floor((F.col("_offset") + F.col("_index")) / F.col("_per_file"))
     )
+    out = placed.repartition(int(chunks), *[F.col(c) for c in part], F.col("_chunk")).select(*table.columns)
     writer = out.write.mode("overwrite")
     if part:
         writer = writer.partitionBy(*part)
     writer.parquet(target)
     before = per_file.agg(F.count(F.lit(1)).alias("files"), F.sum("rows").alias("rows")).first()
-    after_files = _data_files(spark, target).count()
-    after_rows = spark.read.parquet(target).count()
+    files.unpersist()
     return {
         "files_before": before.files,
         "rows_before": before.rows,
-        "files_after": after_files,
-        "rows_after": after_rows,
+        "files_after": _data_files(spark, target).count(),
+        "rows_after": spark.read.parquet(target).count(),
     }
 
 

@@ -34,7 +34,10 @@ def sequence_rows(
 
     Rows are range-partitioned on the order and sorted within each partition; a row's
     number is its position in its partition plus the row count of all earlier
-    partitions. The per-partition counts are one row per partition.
+    partitions. The per-partition counts are one row per partition. The partitioned,
+    numbered rows are checkpointed once, so positions and counts come from the same
+    materialised data (range bounds are sampled and would differ between two
+    evaluations).
     """
     n = partitions or max(shuffle_partitions(df.sparkSession), 1)
     order_cols = [_c(o) for o in order]
@@ -43,6 +46,7 @@ def sequence_rows(
         .sortWithinPartitions(*order_cols)
         .withColumn("_pid", F.spark_partition_id())
         .withColumn("_pos", F.monotonically_increasing_id())
+        .checkpoint()
     )
     counts = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
