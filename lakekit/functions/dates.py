@@ -116,3 +116,13 @@ def window_starts(col, size_seconds: int, slide_seconds: int | None = None) -> C
         ),
         lambda s: s + F.make_dt_interval(secs=F.lit(size_seconds)) > _c(col),
     )
+
+
+def days_between(start, end) -> Column:
+    """``DATEDIFF(day, start, end)``: calendar days from start to end (Spark swaps the arguments)."""
+    return F.datediff(_c(end), _c(start))
+
+
+def add_span(col, seconds: int) -> Column:
+    """``ts + 5m``, ``addhours``: a timestamp moved by a fixed number of seconds."""
+    return _c(col) + F.make_dt_interval(secs=F.lit(seconds))

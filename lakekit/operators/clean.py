@@ -12,7 +12,7 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 
 def _c(col) -> Column:
@@ -133,3 +133,32 @@ def convert(
         *[f"_conv_{k}" for k in conversions]
     )
     return accepted, rejected
+
+
+def conform(df: DataFrame, schema: StructType | str, defaults: Mapping[str, object] | None = None) -> DataFrame:
+    """Shape rows to a declared table: its columns in its order and types.
+
+    Columns the input lacks take their default (NULL when none is given); values are
+    converted with ``try_cast``, so a value that does not fit becomes NULL.
+    """
+    target = df.sparkSession.createDataFrame([], schema).schema if isinstance(schema, str) else schema
+    defaults = defaults or {}
+    cols = []
+    for f in target.fields:
+        if f.name in df.columns:
+            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+        else:
+            cols.append(F.lit(defaults.get(f.name)).cast(f.dataType).alias(f.name))
+    return df.select(*cols)
+
+
+def manage_fields(
+    df: DataFrame,
+    add: Mapping[str, Column] | None = None,
+    remove: Sequence[str] = (),
+    rename: Mapping[str, str] | None = None,
+) -> DataFrame:
+    """Add computed columns, drop columns and rename columns in one step."""
+    out = df.withColumns(dict(add or {})) if add else df
+    out = out.drop(*remove) if remove else out
+    return out.withColumnsRenamed(dict(rename or {})) if rename else out

@@ -202,3 +202,61 @@ def retention_purge(spark: SparkSession, root: str, ts: str, days: int, now: str
     cutoff = F.lit(now).cast("timestamp") - F.make_dt_interval(days=F.lit(days))
     table.commit(table.read().filter(F.col(ts) > cutoff), f"retention {days} days")
     return table.read()
+
+
+def distribute(
+    df: DataFrame, n: int | None = None, by: Sequence[str] = (), salt: int | None = None, shrink: bool = False
+) -> DataFrame:
+    """Redistribute rows: round-robin, by key, by key plus a salt, or shrink without a shuffle."""
+    if shrink:
+        return df.coalesce(n)
+    if salt:
+        salted = df.withColumn("_salt", F.pmod(F.xxhash64(*[F.col(c) for c in df.columns]), F.lit(salt)))
+        return salted.repartition(n, *by, "_salt").drop("_salt") if n else salted.repartition(*by, "_salt").drop("_salt")
+    if by:
+        return df.repartition(n, *by) if n else df.repartition(*by)
+    return df.repartition(n)
+
+
+class cached:
+    """Reuse a DataFrame across several outputs, then release it.
+
+    ``with cached(df) as d: ...`` persists on entry and unpersists on exit.
+    """
+
+    def __init__(self, df: DataFrame, level=None):
+        self.df = df
+        self.level = level
+
+    def __enter__(self) -> DataFrame:
+        return self.df.persist(self.level) if self.level is not None else self.df.persist()
+
+    def __exit__(self, *exc) -> None:
+        self.df.unpersist()
+
+
+def file_report(df: DataFrame, cols: Sequence[str], max_files: int = 1000, min_mean_bytes: int = 128 * MB) -> DataFrame:
+    """Rows, bytes and min/max per file, with a flag on the table's file layout.
+
+    ``too_many_files`` marks more than ``max_files`` files; ``small_files`` a mean file
+    size under ``min_mean_bytes``.
+    """
+    stats = df.withColumn("_bytes", F.col("_metadata.file_size"))
+    aggs = [F.count(F.lit(1)).alias("rows"), F.first("_bytes").alias("bytes")]
+    for c in cols:
+        aggs += [F.min(c).alias(f"min_{c}"), F.max(c).alias(f"max_{c}")]
+    per_file = stats.groupBy(F.col("_metadata.file_path").alias("file")).agg(*aggs)
+    files = per_file.select(F.count(F.lit(1))).scalar()
+    mean = per_file.select(F.avg("bytes")).scalar()
+    return per_file.withColumn("too_many_files", files > max_files).withColumn("small_files", mean < min_mean_bytes)
+
+
+def stale_files(files: DataFrame, live: DataFrame, now: str, hours: int = 168) -> DataFrame:
+    """The vacuum dry run: listed files no table version references and older than
+    ``hours``. Nothing is deleted.
+
+    ``files`` has (path, modificationTime) as from ``list_files``; ``live`` has the
+    referenced ``path`` values.
+    """
+    cutoff = F.lit(now).cast("timestamp") - F.make_dt_interval(hours=F.lit(hours))
+    return files.join(live.select("path").distinct(), "path", "left_anti").filter(F.col("modificationTime") < cutoff)

@@ -50,6 +50,57 @@ class ControlTable:
         self.spark.createDataFrame([row], CONTROL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
+def incremental_id_load(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    control: str,
+    table_name: str,
+    keys: Sequence[str],
+    id_col: str,
+) -> dict:
+    """Load rows whose increasing id is above the stored mark (inserts only).
+
+    The upper id is fixed first and stored after the write, like ``incremental_load``;
+    an id mark cannot see updates of rows already loaded.
+    """
+    ctl = IdControlTable(spark, control)
+    table = VersionedTable(spark, target)
+    last = ctl.mark(table_name)
+    src = spark.read.parquet(source)
+    upper = src.select(F.max(id_col)).first()[0]
+    if upper is None or (last is not None and upper <= last):
+        return {"rows": 0, "mark": last}
+    col = F.col(id_col)
+    batch = src.filter(col <= F.lit(upper))
+    if last is not None:
+        batch = batch.filter(col > F.lit(last))
+    new = table.read().unionByName(batch.join(table.read().select(*keys), list(keys), "left_anti")) if table.exists() else batch
+    version = table.commit(new, f"id load of {table_name}")
+    ctl.advance(table_name, upper, version)
+    return {"version": version, "mark": upper}
+
+
+class IdControlTable(ControlTable):
+    """Control log for id marks: (table_name, last_id, updated_at, target_version)."""
+
+    schema = "table_name STRING, last_id BIGINT, updated_at TIMESTAMP, target_version BIGINT"
+
+    def rows(self) -> DataFrame:
+        try:
+            return self.spark.read.schema(self.schema).parquet(self.path)
+        except AnalysisException:
+            return self.spark.createDataFrame([], self.schema)
+
+    def mark(self, table: str):
+        rows = self.rows().filter(F.col("table_name") == table).orderBy(F.col("updated_at").desc()).limit(1).collect()
+        return rows[0].last_id if rows else None
+
+    def advance(self, table: str, mark, version: int) -> None:
+        row = (table, int(mark), dt.datetime.now(dt.timezone.utc), version)
+        self.spark.createDataFrame([row], self.schema).coalesce(1).write.mode("append").parquet(self.path)
+
+
 def incremental_load(
     spark: SparkSession,
     source: str,

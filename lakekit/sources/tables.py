@@ -39,6 +39,11 @@ def stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
+def inline(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
+    """A literal table (``VALUES``/``datatable``) with a declared schema."""
+    return spark.createDataFrame(rows, schema)
+
+
 def range_table(spark: SparkSession, n: int, columns: Mapping[str, object]) -> DataFrame:
     """Ids 0..n-1 with derived columns given as SQL expressions or Columns."""
     exprs = {k: (F.expr(v) if isinstance(v, str) else v) for k, v in columns.items()}
@@ -174,3 +179,15 @@ def union_all(dfs: Iterable[DataFrame], allow_missing: bool = False) -> DataFram
     for df in it:
         out = out.unionByName(df, allowMissingColumns=allow_missing)
     return out
+
+
+def create_table_as(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
+    """``CREATE TABLE name USING fmt LOCATION path AS <query>``: a catalog table from a query."""
+    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
+    return df.sparkSession.read.table(name)
+
+
+def parse_struct(df: DataFrame, col: str, schema: StructType | str, keep: list[str] | None = None) -> DataFrame:
+    """JSON text to a struct with a declared schema, flattened into columns."""
+    parsed = df.withColumn("_parsed", F.from_json(F.col(col).cast("string"), schema))
+    return parsed.select(*(keep or []), "_parsed.*")

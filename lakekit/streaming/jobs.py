@@ -390,3 +390,62 @@ def route_stream(
 
     stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, glob=glob, max_files=max_files))
     return run_batches(stream, handle, checkpoint, trigger)
+
+
+# --- decoding, sessions and whole-result modes ---------------------------------------
+
+
+def decode(stream: DataFrame, body: str, schema: str, keep: Sequence[str] = ()) -> DataFrame:
+    """Binary or text message bodies from any broker to typed, flattened columns."""
+    parsed = stream.withColumn("_msg", F.from_json(F.col(body).cast("string"), schema))
+    return parsed.select(*keep, "_msg.*")
+
+
+def session_stats_stream(stream: DataFrame, key: str, ts: str, gap: str, delay: str) -> DataFrame:
+    """Sessions closed by more than ``gap`` idle time, emitted once final (append mode)."""
+    return (
+        stream.withWatermark(ts, delay)
+        .groupBy(key, F.session_window(ts, gap).alias("session"))
+        .agg(F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed"))
+        .select(key, F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"), "readings", "avg_speed")
+    )
+
+
+def enrich_stream(stream: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Stream-static left join: every event keeps its row, unknown keys get NULLs."""
+    return stream.join(dim, key, "left")
+
+
+def write_aggregate(aggregated: DataFrame, target: str, checkpoint: str, mode: str = "update", trigger: str = "available_now"):
+    """Write a streaming aggregate in ``update`` mode (changed groups only) or ``complete``
+    mode (the whole result each trigger); each micro-batch lands in its own folder."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(batch, target, batch_id)
+
+    from lakekit.streaming.runner import start
+
+    query = start(aggregated.writeStream.outputMode(mode).foreachBatch(handle), checkpoint, trigger)
+    if trigger == "available_now":
+        query.awaitTermination()
+    return query
+
+
+def aggregate_policy_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    partial: Callable[[DataFrame], DataFrame],
+    glob: str | None = None,
+    max_files: int | None = None,
+    trigger: str = "available_now",
+):
+    """An aggregating ingest policy: each batch's partial aggregate is appended as is;
+    the same group may get one row per batch (fold them with ``lakekit.operators.mv``)."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(partial(batch), target, batch_id)
+
+    stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, glob=glob, max_files=max_files))
+    return run_batches(stream, handle, checkpoint, trigger)
