@@ -36,24 +36,39 @@ def salted_join(
 ) -> DataFrame:
     """Equi-join where a few keys hold much of ``big``.
 
-    Rows of hot keys are spread over ``salts`` buckets by a hash of the whole row; the
-    matching ``other`` rows are copied once per bucket. Other keys keep bucket 0 and are
-    not copied. Both sides are hash-partitioned on (key, bucket) into at least ``salts``
-    partitions, so one hot key is processed by ``salts`` tasks. The hot-key list is
-    bounded by ``1 / hot_share`` entries and broadcast.
+    Rows of hot keys are spread over ``salts`` salt values by a hash of the whole row;
+    the matching ``other`` rows are copied once per salt value. Other keys keep salt 0
+    and are not copied. Both sides are hash-partitioned on (key, salt) into at least
+    ``salts`` partitions. Each hot key's salt values are chosen so that their shuffle
+    partitions (Murmur3 of (key, salt), as Spark computes them) are all different, so a
+    hot key is processed by ``salts`` separate tasks. The hot-key list is bounded by
+    ``1 / hot_share`` keys and broadcast.
     """
-    hot = F.broadcast(hot_keys(big, key, hot_share).withColumn("_hot", F.lit(True)))
     n = max(partitions or shuffle_partitions(big.sparkSession), salts)
-    b = big.join(hot, key, "left").withColumn(
-        "_salt",
-        F.when(F.col("_hot"), F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts))).otherwise(0),
+    hot = hot_keys(big, key, hot_share)
+    candidates = hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(4 * n - 1)))).withColumn(
+        "_part", F.pmod(F.hash(F.col(key), F.col("_salt")), F.lit(n))
+    )
+    first_per_part = candidates.groupBy(key, "_part").agg(F.min("_salt").alias("_salt"))
+    chosen = first_per_part.groupBy(key).agg(
+        F.slice(F.array_sort(F.collect_list("_salt")), 1, salts).alias("_salts")
     )
-    o = other.join(hot, key, "left").withColumn(
+    chosen = F.broadcast(chosen)
+    b = big.join(chosen, key, "left").withColumn(
         "_salt",
-        F.explode(F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))),
+        F.when(
+            F.col("_salts").isNotNull(),
+            F.element_at(
+                F.col("_salts"),
+                (F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.size("_salts")) + 1).cast("int"),
+            ),
+        ).otherwise(F.lit(0)),
+    )
+    o = other.join(chosen, key, "left").withColumn(
+        "_salt", F.explode(F.coalesce(F.col("_salts"), F.array(F.lit(0))))
     )
-    b = b.drop("_hot").repartition(n, key, "_salt")
-    o = o.drop("_hot").repartition(n, key, "_salt")
+    b = b.drop("_salts").repartition(n, key, "_salt")
+    o = o.drop("_salts").repartition(n, key, "_salt")
     return b.join(o, [key, "_salt"], how).drop("_salt")
 
 
