@@ -19,7 +19,7 @@ from lakekit.operators.windows import (
     top_k_per_group,
     trailing_stats,
 )
-from lakekit.session import use_utc
+from lakekit.session import shared, use_utc
 from lakekit.sources.tables import read_table
 
 SERIES_START = "2025-01-01 00:00:00"  # first hourly bin of the speed series axis
@@ -36,13 +36,21 @@ def telemetry(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "bike_telemetry")
 
 
-def readings(df: DataFrame) -> DataFrame:
-    """One row per ``msg_id``, from its earliest delivery (copies carry equal content)."""
+def readings(df: DataFrame, cols: list[str] | None = None) -> DataFrame:
+    """One row per ``msg_id``, from its earliest delivery.
+
+    With ``cols`` only those columns (plus ``msg_id``) are kept, and they are selected
+    before the reduction so the scan reads nothing else.
+    """
+    if cols is not None:
+        keep = ["msg_id", *[c for c in cols if c != "msg_id"]]
+        df = df.select(*dict.fromkeys([*keep, "ingest_ts"]))
+        return first_delivery(df, "msg_id", "ingest_ts").select(*keep)
     return first_delivery(df, "msg_id", "ingest_ts")
 
 
-def bike_readings(spark: SparkSession, base: str) -> DataFrame:
-    return readings(telemetry(spark, base))
+def bike_readings(spark: SparkSession, base: str, cols: list[str] | None = None) -> DataFrame:
+    return readings(telemetry(spark, base), cols)
 
 
 def stalled_bins(r: DataFrame, bin_seconds: int = 600, more_than: int = 1) -> DataFrame:
@@ -56,7 +64,7 @@ def stalled_bins(r: DataFrame, bin_seconds: int = 600, more_than: int = 1) -> Da
 
 
 def bike_stalled_bins(spark: SparkSession, base: str) -> DataFrame:
-    return stalled_bins(bike_readings(spark, base))
+    return stalled_bins(bike_readings(spark, base, ["bike_id", "event_ts", "status", "speed"]))
 
 
 def speed_series(r: DataFrame, start: str, end: str, step_seconds: int = 3600) -> DataFrame:
@@ -90,7 +98,7 @@ def speed_series(r: DataFrame, start: str, end: str, step_seconds: int = 3600) -
 
 
 def bike_speed_series(spark: SparkSession, base: str) -> DataFrame:
-    return speed_series(bike_readings(spark, base), SERIES_START, SERIES_END)
+    return speed_series(shared(bike_readings(spark, base, ["bike_id", "event_ts", "speed"])), SERIES_START, SERIES_END)
 
 
 def gap_report(r: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
@@ -121,7 +129,7 @@ def gap_report(r: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFram
 
 
 def bike_gap_report(spark: SparkSession, base: str) -> DataFrame:
-    return gap_report(bike_readings(spark, base))
+    return gap_report(shared(bike_readings(spark, base, ["bike_id", "event_ts"])))
 
 
 def top_per_hour(r: DataFrame, k: int = 3) -> DataFrame:
@@ -135,7 +143,7 @@ def top_per_hour(r: DataFrame, k: int = 3) -> DataFrame:
 
 
 def bike_top_per_hour(spark: SparkSession, base: str) -> DataFrame:
-    return top_per_hour(bike_readings(spark, base))
+    return top_per_hour(bike_readings(spark, base, ["bike_id", "event_ts"]))
 
 
 FAST_READINGS_SQL = """
@@ -161,7 +169,7 @@ def fast_readings(r: DataFrame, speed_limit: float) -> DataFrame:
 
 
 def bike_fast_readings(spark: SparkSession, base: str) -> DataFrame:
-    bike_readings(spark, base).createOrReplaceTempView("bike_readings")
+    bike_readings(spark, base, ["bike_id", "event_ts", "speed"]).createOrReplaceTempView("bike_readings")
     register_fast_readings(spark, "bike_readings")
     return spark.sql(f"SELECT * FROM fast_readings({FAST_SPEED_LIMIT})")
 
@@ -181,7 +189,7 @@ def last_readings(r: DataFrame, models: DataFrame, k: int = 3) -> DataFrame:
 
 def bike_last_three(spark: SparkSession, base: str) -> DataFrame:
     models = read_table(spark, base, "bike_models")
-    return last_readings(bike_readings(spark, base), models)
+    return last_readings(bike_readings(spark, base, ["bike_id", "event_ts", "speed"]), models)
 
 
 def skew_report(df: DataFrame, key: str, factor: float = 5.0) -> DataFrame:
@@ -210,7 +218,7 @@ def sliding_stats(r: DataFrame, span_seconds: int = 600) -> DataFrame:
 
 
 def bike_sliding_stats(spark: SparkSession, base: str) -> DataFrame:
-    return sliding_stats(bike_readings(spark, base))
+    return sliding_stats(shared(bike_readings(spark, base, ["bike_id", "event_ts", "speed"])))
 
 
 def session_stats(r: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataFrame:
@@ -233,7 +241,7 @@ def session_stats(r: DataFrame, gap_minutes: int = SESSION_GAP_MINUTES) -> DataF
 
 
 def bike_session_stats(spark: SparkSession, base: str) -> DataFrame:
-    return session_stats(bike_readings(spark, base))
+    return session_stats(bike_readings(spark, base, ["bike_id", "event_ts", "speed"]))
 
 
 def enrich(r: DataFrame, models: DataFrame) -> DataFrame:
@@ -244,7 +252,7 @@ def enrich(r: DataFrame, models: DataFrame) -> DataFrame:
 
 
 def bike_stream_enrich(spark: SparkSession, base: str) -> DataFrame:
-    return enrich(bike_readings(spark, base), read_table(spark, base, "bike_models"))
+    return enrich(bike_readings(spark, base, ["bike_id", "event_ts", "speed"]), read_table(spark, base, "bike_models"))
 
 
 POSITION_COLUMNS = ["bike_id", "msg_id", "event_ts", "latitude", "longitude", "status", "battery_pct"]
@@ -347,9 +355,9 @@ def hopping_stats(
 
 
 def bike_tumbling_stats_batch(spark: SparkSession, base: str) -> DataFrame:
-    return tumbling_stats(bike_readings(spark, base))
+    return tumbling_stats(bike_readings(spark, base, ["bike_id", "event_ts", "speed", "ingest_ts"]))
 
 
 def bike_hopping_stats_batch(spark: SparkSession, base: str) -> DataFrame:
-    return hopping_stats(bike_readings(spark, base))
+    return hopping_stats(bike_readings(spark, base, ["bike_id", "event_ts", "speed", "ingest_ts"]))
 

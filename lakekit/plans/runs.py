@@ -15,7 +15,7 @@ from lakekit.operators.monitor import (
     sla_report,
     string_columns,
 )
-from lakekit.session import use_utc
+from lakekit.session import shared, use_utc
 from lakekit.sources.tables import read_table
 
 NOW = "2025-04-01 00:00:00"
@@ -48,7 +48,7 @@ def run_recent_failures(spark: SparkSession, base: str) -> DataFrame:
 
 
 def run_sla_report(spark: SparkSession, base: str) -> DataFrame:
-    return sla_report(run_latest_status(spark, base))
+    return sla_report(shared(run_latest_status(spark, base)))
 
 
 def run_activity_breakdown(spark: SparkSession, base: str) -> DataFrame:

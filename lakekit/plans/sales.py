@@ -40,7 +40,7 @@ from lakekit.operators.quality import (
     stage_counts,
 )
 from lakekit.operators.windows import fill_direction
-from lakekit.session import use_utc, work_dir
+from lakekit.session import shared, use_utc, work_dir
 from lakekit.sources.tables import read_table
 
 SALE_COLUMNS = [
@@ -299,7 +299,7 @@ def fill_states(df: DataFrame) -> DataFrame:
 
 
 def sales_fill_forward_state(spark: SparkSession, base: str) -> DataFrame:
-    return fill_states(distinct_sales(spark, base).filter(F.col("customer_id").isNotNull()))
+    return fill_states(shared(distinct_sales(spark, base).filter(F.col("customer_id").isNotNull())))
 
 
 def sales_column_profile(spark: SparkSession, base: str) -> DataFrame:
@@ -409,8 +409,8 @@ def customer_sales_salted_join(spark: SparkSession, base: str) -> DataFrame:
     customers = latest_per_key(batch1, ["customer_id"], ["updated_at", "name"]).select(
         "customer_id", "name", "segment"
     )
-    facts = distinct_sales(spark, base).select(
-        "sale_id", "customer_id", "amount", "updated_at", "ingested_at"
+    facts = shared(
+        distinct_sales(spark, base).select("sale_id", "customer_id", "amount", "updated_at", "ingested_at")
     )
     return salted_join(facts.filter(F.col("customer_id").isNotNull()), customers, "customer_id").select(
         "sale_id", "customer_id", "amount", "updated_at", "ingested_at", "name", "segment"

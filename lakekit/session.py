@@ -42,3 +42,14 @@ def work_dir(spark: SparkSession, name: str) -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def shared(df):
+    """Materialise a result that several branches of one plan read.
+
+    Spark does not reuse a shuffle when the branches prune different columns, so an
+    expensive input (a deduplication, a reduction to latest states) would be
+    recomputed per branch. A reliable checkpoint into the shared checkpoint folder
+    computes it once and survives lost executors.
+    """
+    return df.checkpoint()
