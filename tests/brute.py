@@ -1,4 +1,4 @@
-"""Plain-Python reference implementations, applied row by row in load order."""
+"""Plain-Python versions of the dimension loads, applied row by row in load order."""
 
 from __future__ import annotations
 

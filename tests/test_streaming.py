@@ -113,7 +113,7 @@ def test_latest_position_never_goes_back(spark, work):
 
 
 def feed_rows():
-    """The change feed of the reference example plus a re-read and a re-insert (made up)."""
+    """A small change feed with a delete, a re-read and a re-insert (made up)."""
     ts = _t
     return [
         (1, "Alice", "Active", None, None, "insert", 0, ts(0)),
