@@ -102,38 +102,60 @@ def _as_number(col: str, data_type) -> Column:
     raise TypeError(f"cannot cluster on column {col} of type {data_type.simpleString()}")
 
 
-def z_value(df: DataFrame, cols: Sequence[str], bits: int = ZORDER_BITS) -> Column:
-    """Interleaved bits of each column's quantile bucket.
+def z_order_buckets(df: DataFrame, cols: Sequence[str], bits: int = ZORDER_BITS) -> tuple[DataFrame, list[str]]:
+    """Add one quantile-bucket column (0 .. 2**bits - 1) per clustering column.
 
     Columns are bucketed by approximate quantiles first, so a column with a wide range
-    does not dominate. The ``2**bits - 1`` boundaries per column are bounded metadata
-    brought to the driver once and inlined as literals.
+    does not dominate. The boundaries (at most ``2**bits - 1`` per column) are bounded
+    metadata computed in one pass; ``Bucketizer`` then finds each value's bucket by
+    binary search in the JVM. NULLs go to bucket 0.
     """
+    from pyspark.ml.feature import Bucketizer
+
     if not 1 <= len(cols) <= ZORDER_MAX_COLUMNS:
         raise ValueError(f"Z-order takes 1 to {ZORDER_MAX_COLUMNS} columns")
     types = dict((f.name, f.dataType) for f in df.schema.fields)
     n = 2**bits
     probs = [i / n for i in range(1, n)]
-    numbers = [_as_number(c, types[c]) for c in cols]
-    found = df.select(*[F.percentile_approx(x, probs, 10000) for x in numbers]).first()
-    buckets = []
-    for x, bounds_found in zip(numbers, found):
-        values = bounds_found or []
-        bounds = F.array(*[F.lit(float(v)) for v in values]) if values else F.array().cast("array<double>")
-        buckets.append(F.coalesce(F.size(F.filter(bounds, lambda b: b < x)), F.lit(0)).cast("long"))
+    numbers = {f"_zn{i}": _as_number(c, types[c]) for i, c in enumerate(cols)}
+    found = df.select(*[F.percentile_approx(x, probs, 10000) for x in numbers.values()]).first()
+    splits = []
+    for bounds in found:
+        inner = sorted({float(v) for v in (bounds or [])})
+        splits.append([float("-inf"), *inner, float("inf")])
+    buckets = [f"_zb{i}" for i in range(len(cols))]
+    bucketizer = Bucketizer(
+        splitsArray=splits, inputCols=list(numbers), outputCols=buckets, handleInvalid="keep"
+    )
+    out = bucketizer.transform(df.withColumns(numbers)).drop(*numbers)
+    limits = {b: len(sp) - 2 for b, sp in zip(buckets, splits)}
+    out = out.withColumns(
+        {b: F.when(F.col(b) > limit, F.lit(0)).otherwise(F.col(b)).cast("long") for b, limit in limits.items()}
+    )
+    return out, buckets
+
+
+def z_value(buckets: Sequence[str], bits: int = ZORDER_BITS) -> Column:
+    """Interleave the bits of the bucket columns into one sort key."""
     z = F.lit(0).cast("long")
-    k = len(cols)
+    k = len(buckets)
     for b in range(bits):
         for i, bucket in enumerate(buckets):
-            bit = F.shiftright(bucket, b).bitwiseAND(F.lit(1))
+            bit = F.shiftright(F.col(bucket), b).bitwiseAND(F.lit(1))
             z = z.bitwiseOR(F.shiftleft(bit, b * k + i))
     return z
 
 
 def zorder(df: DataFrame, cols: Sequence[str], target: str, files: int) -> None:
     """Write ``df`` range-partitioned and sorted on the Z-value of ``cols``."""
-    z = z_value(df, cols)
-    out = df.withColumn("_z", z).repartitionByRange(files, "_z").sortWithinPartitions("_z").drop("_z")
+    with_buckets, buckets = z_order_buckets(df, cols)
+    out = (
+        with_buckets.withColumn("_z", z_value(buckets))
+        .drop(*buckets)
+        .repartitionByRange(files, "_z")
+        .sortWithinPartitions("_z")
+        .drop("_z")
+    )
     out.write.mode("overwrite").parquet(target)
 
 

@@ -284,8 +284,21 @@ def scd1_table(staging: DataFrame) -> DataFrame:
     return table
 
 
+def scd1_load(spark: SparkSession, source: str, target: str, only_batches: Sequence[int] | None = None) -> DataFrame:
+    """Entry point: apply staging batches to the type-1 table stored at ``target``,
+    committing the table after each batch."""
+    use_utc(spark)
+    staging = spark.read.parquet(source)
+    table = VersionedTable(spark, target)
+    for bid in only_batches or batch_ids(staging):
+        current = table.read() if table.exists() else spark.createDataFrame([], SCD1_SCHEMA)
+        new = scd1_apply(current, staging.filter(F.col("batch_id") == bid), KEY, ATTRIBUTES, tiebreak=ATTRIBUTES)
+        table.commit(new, f"scd1 batch {bid}")
+    return table.read()
+
+
 def customer_scd1_load(spark: SparkSession, base: str) -> DataFrame:
-    return scd1_table(batches(spark, base))
+    return scd1_load(spark, f"{base.rstrip('/')}/customer_batches.parquet", work_dir(spark, "scd1"))
 
 
 SCD3_SCHEMA = ", ".join(

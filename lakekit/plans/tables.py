@@ -71,12 +71,32 @@ def zorder_report(spark: SparkSession, before: str, after: str, probe: dict) ->
     return out
 
 
-def sales_zorder_layout(spark: SparkSession, base: str) -> DataFrame:
+def clustered_sales(spark: SparkSession, source: str, root: str) -> dict:
+    """Entry point: rewrite the sales table Z-ordered on customer and update time.
+
+    Writes the clustered copy under ``<root>/sales`` and a report of files read by a
+    point filter on each clustering column, before (the same rows in arrival order,
+    same file count) and after, under ``<root>/report``.
+    """
     use_utc(spark)
-    target = f"{work_dir(spark, 'zorder')}/sales"
-    source = table_path(base, "sale_records")
-    layout.zorder(spark.read.parquet(source), ZORDER_COLUMNS, target, ZORDER_FILES)
-    return spark.read.parquet(target).select(*SALE_COLUMNS)
+    sales = spark.read.parquet(source)
+    before, after = f"{root}/unclustered", f"{root}/sales"
+    sales.repartition(ZORDER_FILES).write.mode("overwrite").parquet(before)
+    layout.zorder(sales, ZORDER_COLUMNS, after, ZORDER_FILES)
+    probe = sales.filter(F.col("customer_id").isNotNull()).agg(
+        F.max_by("customer_id", "updated_at").alias("customer_id"), F.max("updated_at").alias("updated_at")
+    ).first()
+    report = zorder_report(spark, before, after, {c: probe[c] for c in ZORDER_COLUMNS})
+    spark.createDataFrame([tuple(report.values())], ", ".join(f"{k} BIGINT" for k in report)).write.mode(
+        "overwrite"
+    ).parquet(f"{root}/report")
+    return report
+
+
+def sales_zorder_layout(spark: SparkSession, base: str) -> DataFrame:
+    root = work_dir(spark, "zorder")
+    clustered_sales(spark, table_path(base, "sale_records"), root)
+    return spark.read.parquet(f"{root}/sales").select(*SALE_COLUMNS)
 
 
 def sales_copy_with_metrics(spark: SparkSession, base: str) -> DataFrame:
