@@ -54,6 +54,17 @@ def bike_hopping_stats(spark: SparkSession, base: str) -> DataFrame:
     return _windows(spark, base, "hopping", 600, 300).drop("max_speed")
 
 
+def bike_sliding_stats(spark: SparkSession, base: str) -> DataFrame:
+    """Trailing 10-minute statistics per reading, emitted by a stream and drained at the end."""
+    use_utc(spark)
+    root = work_dir(spark, "sliding")
+    jobs.sliding_stats_stream(
+        spark, base, f"{root}/sliding", f"{root}/checkpoints/sliding", glob=_glob("bike_telemetry")
+    )
+    jobs.drain_sliding_stats(spark, f"{root}/sliding")
+    return jobs.sliding_stats(spark, f"{root}/sliding")
+
+
 def bike_latest_position(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = work_dir(spark, "latest-position")

@@ -449,3 +449,85 @@ def aggregate_policy_stream(
 
     stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, glob=glob, max_files=max_files))
     return run_batches(stream, handle, checkpoint, trigger)
+
+
+# --- per-reading trailing statistics -------------------------------------------------
+
+SLIDING_BUFFER = "msg_id STRING, bike_id STRING, event_ts TIMESTAMP, speed DOUBLE, emitted BOOLEAN"
+
+
+def _trailing(rows: DataFrame, span_s: int) -> DataFrame:
+    from lakekit.operators.windows import trailing_stats
+
+    return trailing_stats(
+        rows, ["bike_id"], "event_ts", span_s,
+        {"readings_10m": F.count(F.lit(1)), "avg_speed_10m": F.avg("speed")},
+    )
+
+
+def sliding_stats_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    span_s: int = 600,
+    delay_s: int = 7 * 86400,
+    glob: str | None = None,
+    max_files: int | None = None,
+    trigger: str = "available_now",
+):
+    """Per reading, count and mean speed of the bike's readings in [t - span, t], as a stream.
+
+    Readings are buffered per bike. The watermark is the greatest event time seen minus
+    ``delay_s``; a reading is emitted (appended to ``<target>/emitted``) once the
+    watermark reaches it, since every reading of its window has arrived by then, and
+    buffered readings older than the watermark minus the span are evicted. Readings
+    later than the delay are counted with whatever part of their window is still held.
+    ``drain_sliding_stats`` emits what is still buffered when the input has ended.
+    """
+    buffer_root, out_root, seen_root = f"{target}/buffer", f"{target}/emitted", f"{target}/progress"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived = first_delivery(batch.select("msg_id", "bike_id", "event_ts", "speed", "ingest_ts"), "msg_id", "ingest_ts")
+        prior = latest_state(spark, buffer_root, before=batch_id)
+        fresh = arrived.select("msg_id", "bike_id", "event_ts", "speed", F.lit(False).alias("emitted"))
+        if prior is not None:
+            fresh = fresh.join(prior.select("msg_id"), "msg_id", "left_anti")
+            buffered = prior.unionByName(fresh)
+        else:
+            buffered = fresh
+        progress = latest_state(spark, seen_root, before=batch_id)
+        seen = batch.select(F.max("event_ts").alias("seen_upto"))
+        if progress is not None:
+            seen = seen.unionByName(progress).agg(F.max("seen_upto").alias("seen_upto"))
+        seen = seen.checkpoint()
+        watermark = seen.select(F.col("seen_upto") - F.make_dt_interval(secs=F.lit(delay_s))).scalar()
+        buffered = buffered.checkpoint()
+        ready = ~F.col("emitted") & (F.col("event_ts") <= watermark)
+        stats = _trailing(buffered.withColumn("_ready", ready), span_s).filter(F.col("_ready"))
+        write_batch(stats.select("msg_id", "bike_id", "event_ts", "readings_10m", "avg_speed_10m"), out_root, batch_id)
+        keep = F.col("event_ts") >= watermark - F.make_dt_interval(secs=F.lit(span_s))
+        kept = buffered.withColumn("emitted", F.col("emitted") | F.coalesce(ready, F.lit(False))).filter(keep)
+        write_batch(kept, buffer_root, batch_id)
+        write_batch(seen, seen_root, batch_id)
+
+    stream = file_stream(spark, source, TELEMETRY_SCHEMA, glob=glob, max_files=max_files)
+    return run_batches(stream, handle, checkpoint, trigger)
+
+
+def drain_sliding_stats(spark: SparkSession, target: str, span_s: int = 600) -> None:
+    """Emit every reading still buffered once the input has ended (a rerun rewrites the
+    same final folder)."""
+    buffered = latest_state(spark, f"{target}/buffer")
+    if buffered is None:
+        return
+    stats = _trailing(buffered, span_s).filter(~F.col("emitted"))
+    stats.select("msg_id", "bike_id", "event_ts", "readings_10m", "avg_speed_10m").write.mode("overwrite").parquet(
+        f"{target}/emitted/batch_id=999999999"
+    )
+
+
+def sliding_stats(spark: SparkSession, target: str) -> DataFrame:
+    return spark.read.schema(
+        "msg_id STRING, bike_id STRING, event_ts TIMESTAMP, readings_10m BIGINT, avg_speed_10m DOUBLE"
+    ).parquet(f"{target}/emitted").select("msg_id", "bike_id", "event_ts", "readings_10m", "avg_speed_10m")

@@ -146,3 +146,20 @@ def test_feed_stream_with_replayed_old_changes_equals_batch_apply(spark, work):
     want = cdc.apply_feed(spark.createDataFrame(rows, schema), ["customer_id"], values)
     assert sorted(got.collect()) == sorted(want.collect())
     assert sorted(r.customer_id for r in got.collect()) == [2, 3, 4]
+
+
+@pytest.mark.parametrize("delay_s", [1200, 7 * 86400])
+def test_sliding_stream_equals_batch_trailing_stats(spark, work, delay_s):
+    rows = telemetry_rows()
+    landing = f"{work}/landing"
+    stage_files(spark, landing, rows, 5)
+    out = f"{work}/sliding"
+    jobs.sliding_stats_stream(spark, landing, out, f"{work}/ckpt", delay_s=delay_s, max_files=1)
+    jobs.drain_sliding_stats(spark, out)
+    got = jobs.sliding_stats(spark, out)
+    want = bikes.sliding_stats(bikes.readings(spark.createDataFrame(rows, jobs.TELEMETRY_SCHEMA)))
+    cols = ["msg_id", "readings_10m", "avg_speed_10m"]
+    assert _rounded(got, cols) == _rounded(want, cols)
+    assert got.count() == got.select("msg_id").distinct().count()
+    if delay_s == 1200:
+        assert read_batches(spark, f"{out}/emitted").select("batch_id").distinct().count() > 2
