@@ -134,6 +134,25 @@ def classify_messages(batch: DataFrame) -> DataFrame:
     )
 
 
+def rejected_flag(batch: DataFrame) -> DataFrame:
+    """Each delivered message with whether the sensor mapping rejects it."""
+    parsed = map_json(batch, "body", sensors.SENSOR_MAPPING)
+    return parsed.select(
+        "landing_file", "partition_id", "offset", "enqueued_at", F.col("reject_reason").isNotNull().alias("rejected")
+    )
+
+
+def sensor_file_manifest(spark: SparkSession, base: str) -> DataFrame:
+    """Per landing file, recorded once: deliveries, distinct messages, rejected messages."""
+    use_utc(spark)
+    root = work_dir(spark, "manifest")
+    jobs.file_manifest_stream(
+        spark, base, f"{root}/files", f"{root}/checkpoints/manifest", rejected_flag, glob=_glob("device_messages")
+    )
+    jobs.drain_file_manifest(spark, f"{root}/files")
+    return jobs.file_manifest(spark, f"{root}/files")
+
+
 def sensor_stream_route(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = work_dir(spark, "route")

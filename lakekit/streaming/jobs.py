@@ -531,3 +531,93 @@ def sliding_stats(spark: SparkSession, target: str) -> DataFrame:
     return spark.read.schema(
         "msg_id STRING, bike_id STRING, event_ts TIMESTAMP, readings_10m BIGINT, avg_speed_10m DOUBLE"
     ).parquet(f"{target}/emitted").select("msg_id", "bike_id", "event_ts", "readings_10m", "avg_speed_10m")
+
+
+# --- landing-file manifests ----------------------------------------------------------
+
+MANIFEST_STATE = (
+    "landing_file STRING, partition_id INT, offset BIGINT, rejected BOOLEAN, deliveries BIGINT, "
+    "first_enqueued TIMESTAMP, last_enqueued TIMESTAMP"
+)
+
+
+def _manifest_rows(state: DataFrame) -> DataFrame:
+    return state.groupBy("landing_file").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("rejected").alias("rejected"),
+        F.min("first_enqueued").alias("first_enqueued"),
+        F.max("last_enqueued").alias("last_enqueued"),
+    )
+
+
+def file_manifest_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    classify: Callable[[DataFrame], DataFrame],
+    quiet_s: int = 600,
+    glob: str | None = None,
+    max_files: int | None = None,
+    trigger: str = "available_now",
+):
+    """Record, once per landing file, what it held and how much of it was rejected.
+
+    ``classify`` adds a boolean ``rejected`` per message. Open files keep one state row
+    per distinct message (partition, offset) with its delivery count. A file is closed
+    once arrivals have moved ``quiet_s`` past its last message: its manifest row is
+    appended to ``<target>/manifest`` and its state dropped. Files already in the
+    manifest are never processed again. ``drain_file_manifest`` closes the open files
+    when the input has ended.
+    """
+    state_root, manifest_root, seen_root = f"{target}/open", f"{target}/manifest", f"{target}/progress"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        rows = classify(batch)
+        done = read_batches(spark, manifest_root, before=batch_id)
+        if done is not None:
+            rows = rows.join(done.select("landing_file"), "landing_file", "left_anti")
+        partial = rows.groupBy("landing_file", "partition_id", "offset").agg(
+            F.bool_or("rejected").alias("rejected"),
+            F.count(F.lit(1)).alias("deliveries"),
+            F.min("enqueued_at").alias("first_enqueued"),
+            F.max("enqueued_at").alias("last_enqueued"),
+        )
+        prior = latest_state(spark, state_root, before=batch_id)
+        if prior is not None:
+            partial = prior.unionByName(partial).groupBy("landing_file", "partition_id", "offset").agg(
+                F.bool_or("rejected").alias("rejected"),
+                F.sum("deliveries").alias("deliveries"),
+                F.min("first_enqueued").alias("first_enqueued"),
+                F.max("last_enqueued").alias("last_enqueued"),
+            )
+        progress = latest_state(spark, seen_root, before=batch_id)
+        seen = batch.select(F.max("enqueued_at").alias("seen_upto"))
+        if progress is not None:
+            seen = seen.unionByName(progress).agg(F.max("seen_upto").alias("seen_upto"))
+        seen = seen.checkpoint()
+        upto = seen.select("seen_upto").scalar()
+        state = partial.checkpoint()
+        file_last = state.groupBy("landing_file").agg(F.max("last_enqueued").alias("_file_last"))
+        closing = file_last.filter(F.col("_file_last") + F.make_dt_interval(secs=F.lit(quiet_s)) < upto)
+        closed = state.join(closing.select("landing_file"), "landing_file", "left_semi")
+        write_batch(_manifest_rows(closed), manifest_root, batch_id)
+        write_batch(state.join(closing.select("landing_file"), "landing_file", "left_anti"), state_root, batch_id)
+        write_batch(seen, seen_root, batch_id)
+
+    stream = file_stream(spark, source, MESSAGE_SCHEMA, glob=glob, max_files=max_files)
+    return run_batches(stream, handle, checkpoint, trigger)
+
+
+def drain_file_manifest(spark: SparkSession, target: str) -> None:
+    """Close every file still open once the input has ended (a rerun rewrites the same folder)."""
+    state = latest_state(spark, f"{target}/open")
+    if state is None:
+        return
+    _manifest_rows(state).write.mode("overwrite").parquet(f"{target}/manifest/batch_id=999999999")
+
+
+def file_manifest(spark: SparkSession, target: str) -> DataFrame:
+    cols = ["landing_file", "deliveries", "messages", "rejected", "first_enqueued", "last_enqueued"]
+    return spark.read.parquet(f"{target}/manifest").select(*cols)

@@ -163,3 +163,34 @@ def test_sliding_stream_equals_batch_trailing_stats(spark, work, delay_s):
     assert got.count() == got.select("msg_id").distinct().count()
     if delay_s == 1200:
         assert read_batches(spark, f"{out}/emitted").select("batch_id").distinct().count() > 2
+
+
+def test_file_manifest_stream_records_each_file_once(spark, work):
+    from lakekit.plans import sensors, streams
+
+    t0 = dt.datetime(2025, 1, 1)
+    rows = []
+    for i in range(40):
+        at = t0 + dt.timedelta(minutes=3 * i)
+        name = f"landing/{(3 * i) // 10:03d}.json"
+        body = "{broken" if i % 7 == 0 else f'{{"id": {i % 4}, "ts": "2025-01-01T00:00:00Z", "payload": {{"temp": 20.5}}, "status": "OK"}}'
+        rows.append((i % 3, i, at, name, body))
+        if i % 5 == 0:
+            rows.append((i % 3, i, at, name, body))
+    landing = f"{work}/landing"
+    chunks = [rows[:15], rows[15:30], rows[30:]]
+    for k, chunk in enumerate(chunks):
+        path = f"{landing}/p{k}"
+        spark.createDataFrame(chunk, jobs.MESSAGE_SCHEMA).coalesce(1).write.parquet(path)
+        for root, _, files in os.walk(path):
+            for f in files:
+                os.utime(os.path.join(root, f), (1_700_000_000 + k * 10,) * 2)
+    out = f"{work}/files"
+    jobs.file_manifest_stream(spark, landing, out, f"{work}/ckpt", streams.rejected_flag, max_files=1)
+    closed_before_drain = jobs.file_manifest(spark, out).count()
+    jobs.drain_file_manifest(spark, out)
+    got = jobs.file_manifest(spark, out)
+    want = sensors.file_manifest(spark.createDataFrame(rows, jobs.MESSAGE_SCHEMA))
+    assert sorted(got.collect()) == sorted(want.collect())
+    assert got.count() == got.select("landing_file").distinct().count()
+    assert 0 < closed_before_drain < got.count()
