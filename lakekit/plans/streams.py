@@ -166,3 +166,22 @@ def sensor_stream_route(spark: SparkSession, base: str) -> DataFrame:
         p = p.select("partition_id", "offset", "sink", "device_id", "reading_ts", "temperature")
         out = p if out is None else out.unionByName(p)
     return out
+
+
+SALES_STREAM_SCHEMA = (
+    "sale_id BIGINT, sale_date STRING, customer_id BIGINT, product_id BIGINT, quantity INT, amount DOUBLE, "
+    "state STRING, region STRING, channel STRING, updated_at TIMESTAMP, ingested_at TIMESTAMP, source_file STRING"
+)
+
+
+def sales_channel_counts_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Running sales count and amount per channel, kept by Spark's streaming state and
+    emitted in update mode (only the channels a micro-batch changed)."""
+    use_utc(spark)
+    root = work_dir(spark, "channel-counts")
+    stream = jobs.file_stream(spark, base, SALES_STREAM_SCHEMA, glob=_glob("sale_records"))
+    counts = stream.groupBy("channel").agg(
+        F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("total_amount")
+    )
+    jobs.write_aggregate(counts, f"{root}/counts", f"{root}/checkpoints/counts", mode="update")
+    return jobs.latest_aggregate(spark, f"{root}/counts", ["channel"]).select("channel", "sales", "total_amount")

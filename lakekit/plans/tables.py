@@ -107,3 +107,14 @@ def sales_copy_with_metrics(spark: SparkSession, base: str) -> DataFrame:
         [(metrics["rows_read"], metrics["rows_written"], metrics["bytes_read"], metrics["bytes_written"])],
         "rows_read BIGINT, rows_written BIGINT, bytes_read BIGINT, bytes_written BIGINT",
     )
+
+
+def sales_file_report(spark: SparkSession, base: str) -> DataFrame:
+    """Rows, bytes and key ranges per data file of the stored sales table, with flags for
+    too many files or too small a mean file size."""
+    use_utc(spark)
+    report = layout.file_report(spark.read.parquet(table_path(base, "sale_records")), ["customer_id", "updated_at"])
+    return report.withColumn("file", F.regexp_extract("file", r"([^/]+)$", 1)).select(
+        "file", "rows", "bytes", "min_customer_id", "max_customer_id", "min_updated_at", "max_updated_at",
+        "too_many_files", "small_files",
+    )

@@ -621,3 +621,14 @@ def drain_file_manifest(spark: SparkSession, target: str) -> None:
 def file_manifest(spark: SparkSession, target: str) -> DataFrame:
     cols = ["landing_file", "deliveries", "messages", "rejected", "first_enqueued", "last_enqueued"]
     return spark.read.parquet(f"{target}/manifest").select(*cols)
+
+
+def latest_aggregate(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:
+    """The current result of an update-mode aggregate: per group, its newest emitted row."""
+    emitted = spark.read.parquet(target)
+    newest = emitted.groupBy(*keys).agg(F.max(BATCH_COLUMN).alias("_newest"))
+    return (
+        emitted.join(newest, list(keys))
+        .filter(F.col(BATCH_COLUMN) == F.col("_newest"))
+        .drop(BATCH_COLUMN, "_newest")
+    )

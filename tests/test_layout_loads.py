@@ -156,3 +156,17 @@ def test_maintained_aggregate_equals_rebuild_for_any_split(spark, sales_path, tm
         return sorted((r[0], r[1], round(r[2], 6), r[3], r[4]) for r in df.collect())
 
     assert norm(fresh) == norm(full) == norm(stored)
+
+
+def test_file_report_of_the_stored_table(spark):
+    from lakekit.plans import tables
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    path = os.path.join(base, "sale_records.parquet")
+    rows = tables.sales_file_report(spark, base).collect()
+    sales = spark.read.parquet(path)
+    assert len(rows) == 1
+    r = rows[0]
+    assert r.file == "sale_records.parquet" and r.rows == sales.count() and r.bytes == os.path.getsize(path)
+    assert (r.min_customer_id, r.max_updated_at) == sales.select(F.min("customer_id"), F.max("updated_at")).first()
+    assert r.small_files and not r.too_many_files
