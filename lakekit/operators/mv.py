@@ -73,10 +73,7 @@ class MaintainedAggregate:
         self.position = position
 
     def folded_upto(self):
-        commits = self.table.history().orderBy(F.col("version").desc()).limit(1).collect()
-        if not commits:
-            return None
-        mark = commits[0].metrics.get("position")
+        mark = self.table.last_metrics().get("position")
         return None if mark in (None, "") else mark
 
     def rebuild(self, rows: DataFrame) -> None:

@@ -107,8 +107,7 @@ def replicate(
     log = spark.read.parquet(log_source).filter(F.col("operation") != cdc.OP_BEFORE)
     if table.exists():
         state = table.read()
-        commits = table.history().orderBy(F.col("version").desc()).limit(1).collect()
-        after = _position_literal(commits[0].metrics if commits else None)
+        after = _position_literal(table.last_metrics())
     else:
         seed = snapshot(spark.read.parquet(sales_source))
         state = seed.withColumn("_pos", F.lit(None).cast("struct<start_lsn:binary,seqval:binary,operation:int>")).withColumn(

@@ -26,6 +26,7 @@ class VersionedTable:
         self.root = root.rstrip("/")
         self.commits_path = f"{self.root}/_commits"
         self._known: int | None = None
+        self._last_metrics: dict | None = None
 
     def version_path(self, version: int) -> str:
         return f"{self.root}/v{version:08d}"
@@ -43,6 +44,13 @@ class VersionedTable:
             self._known = None if row is None or row.v is None else int(row.v)
         return self._known
 
+    def last_metrics(self) -> dict:
+        """Metrics recorded with the newest commit (tracked by this writer after a commit)."""
+        if self._last_metrics is None:
+            rows = self.history().orderBy(F.col("version").desc()).limit(1).collect()
+            self._last_metrics = dict(rows[0].metrics or {}) if rows else {}
+        return self._last_metrics
+
     def exists(self) -> bool:
         return self.current_version() is not None
 
@@ -79,4 +87,5 @@ class VersionedTable:
             self.commits_path
         )
         self._known = version
+        self._last_metrics = {k: str(v) for k, v in (metrics or {}).items()}
         return version

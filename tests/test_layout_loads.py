@@ -170,3 +170,20 @@ def test_file_report_of_the_stored_table(spark):
     assert r.file == "sale_records.parquet" and r.rows == sales.count() and r.bytes == os.path.getsize(path)
     assert (r.min_customer_id, r.max_updated_at) == sales.select(F.min("customer_id"), F.max("updated_at")).first()
     assert r.small_files and not r.too_many_files
+
+
+def test_replication_in_ranges_equals_one_pass(spark, tmp_path):
+    from lakekit.plans import sales_cdc
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
+    sales, log = os.path.join(base, "sale_records.parquet"), os.path.join(base, "sale_change_log.parquet")
+    split = str(tmp_path / "split")
+    first = sales_cdc.replicate(spark, sales, log, split, until="2025-02-01 00:00:00")
+    again = sales_cdc.replicate(spark, sales, log, split, until="2025-02-01 00:00:00")
+    sales_cdc.replicate(spark, sales, log, split, until="2025-03-01 00:00:00")
+    sales_cdc.replicate(spark, sales, log, split)
+    whole = str(tmp_path / "whole")
+    sales_cdc.replicate(spark, sales, log, whole)
+    assert first["inserts"] + first["updates"] + first["deletes"] > 0
+    assert again == {"deletes": 0, "inserts": 0, "updates": 0}
+    assert sorted(sales_cdc.replica(spark, split).collect()) == sorted(sales_cdc.replica(spark, whole).collect())
