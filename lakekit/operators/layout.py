@@ -78,7 +78,7 @@ def compact(
         "_chunk", F.floor((F.col("_offset") + F.col("_index")) / F.col("_per_file"))
     )
     out = placed.repartition(int(chunks), *[F.col(c) for c in part], F.col("_chunk")).select(*table.columns)
-    writer = out.write.mode("overwrite")
+    writer = out.write.mode("errorifexists")
     if part:
         writer = writer.partitionBy(*part)
     writer.parquet(target)
@@ -156,7 +156,7 @@ def zorder(df: DataFrame, cols: Sequence[str], target: str, files: int) -> None:
         .sortWithinPartitions("_z")
         .drop("_z")
     )
-    out.write.mode("overwrite").parquet(target)
+    out.write.mode("errorifexists").parquet(target)
 
 
 def bucket_of(col: str, buckets: int) -> Column:
@@ -168,13 +168,13 @@ def write_sorted_buckets(df: DataFrame, key: str, sort_by: str, buckets: int, ta
     """Hash-distribute by ``key`` into ``buckets`` folders, each file sorted by ``sort_by``."""
     out = df.withColumn("bucket", bucket_of(key, buckets))
     out.repartition(buckets, "bucket").sortWithinPartitions("bucket", sort_by).write.mode(
-        "overwrite"
+        "errorifexists"
     ).partitionBy("bucket").parquet(target)
 
 
 def save_bucketed_table(df: DataFrame, name: str, key: str, sort_by: str, buckets: int) -> None:
     """The catalog form: a bucketed, sorted table that later joins on ``key`` reuse."""
-    df.write.mode("overwrite").bucketBy(buckets, key).sortBy(sort_by).saveAsTable(name)
+    df.write.mode("errorifexists").bucketBy(buckets, key).sortBy(sort_by).saveAsTable(name)
 
 
 DATE_FOLDERS = ("year", "month", "day")

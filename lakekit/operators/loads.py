@@ -20,9 +20,14 @@ CONTROL_SCHEMA = "table_name STRING, last_watermark TIMESTAMP, updated_at TIMEST
 
 
 def full_reload(spark: SparkSession, source: DataFrame, target: str, now: str) -> DataFrame:
-    """Replace the target's rows and schema with the source, stamped with ``load_date``."""
-    source.withColumn("load_date", F.lit(now).cast("timestamp")).write.mode("overwrite").parquet(target)
-    return spark.read.parquet(target)
+    """Replace the target's rows and schema with the source, stamped with ``load_date``.
+
+    The target is a versioned table: the reload commits a new version, so readers see
+    only the new rows and columns, and the old version's files are left in place.
+    """
+    table = VersionedTable(spark, target)
+    table.commit(source.withColumn("load_date", F.lit(now).cast("timestamp")), "full reload")
+    return table.read()
 
 
 class ControlTable:
@@ -223,7 +228,7 @@ def copy_with_metrics(
     if where is not None:
         rows = rows.filter(where)
     rows = rows.observe(write_obs, F.count(F.lit(1)).alias("rows"))
-    rows.write.mode("overwrite").parquet(sink)
+    rows.write.mode("errorifexists").parquet(sink)
 
     def size(path: str) -> int:
         files = list_files(spark, path).filter(~F.regexp_extract("path", r"([^/]+)$", 1).rlike(r"^[._]"))

@@ -42,6 +42,7 @@ from lakekit.operators.quality import (
 from lakekit.operators.windows import fill_direction
 from lakekit.session import shared, use_utc, work_dir
 from lakekit.sources.tables import read_table
+from lakekit.sources.versioned import VersionedTable
 
 SALE_COLUMNS = [
     "sale_id", "sale_date", "customer_id", "product_id", "quantity", "amount",
@@ -323,7 +324,8 @@ def medallion(spark: SparkSession, source: str, silver_path: str, gold_path: str
 
     Silver: the mean amount over all raw rows (taken before anything is removed) fills
     NULL amounts of the distinct rows, and year, month and day of valid sale dates are
-    added. Gold: sale count and mean amount per (customer_id, state), overwritten.
+    added. Gold: sale count and mean amount per (customer_id, state). Both are versioned
+    tables; each run commits a new version that replaces what readers see.
     """
     use_utc(spark)
     raw = spark.read.parquet(source)
@@ -331,14 +333,16 @@ def medallion(spark: SparkSession, source: str, silver_path: str, gold_path: str
     silver = impute_mean(raw.distinct(), "amount", source=raw).withColumns(
         {"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)}
     )
-    silver.write.mode("overwrite").parquet(silver_path)
+    silver_table = VersionedTable(spark, silver_path)
+    silver_table.commit(silver, "medallion silver")
     gold = (
-        spark.read.parquet(silver_path)
+        silver_table.read()
         .groupBy("customer_id", "state")
         .agg(F.count(F.lit(1)).alias("total_sales"), F.avg("amount").alias("avg_amount"))
     )
-    gold.write.mode("overwrite").parquet(gold_path)
-    return spark.read.parquet(gold_path)
+    gold_table = VersionedTable(spark, gold_path)
+    gold_table.commit(gold, "medallion gold")
+    return gold_table.read()
 
 
 def sales_medallion_batch(spark: SparkSession, base: str) -> DataFrame:
@@ -373,8 +377,8 @@ def convert_sales(spark: SparkSession, source: str, target: str, rejects: str) -
     """Entry point: write accepted rows and rejected rows (with the failing column)."""
     use_utc(spark)
     accepted, rejected = conform_sales(spark.read.parquet(source))
-    accepted.write.mode("overwrite").parquet(target)
-    rejected.write.mode("overwrite").parquet(rejects)
+    accepted.write.mode("errorifexists").parquet(target)
+    rejected.write.mode("errorifexists").parquet(rejects)
     return {
         "accepted": spark.read.parquet(target).count(),
         "rejected": spark.read.parquet(rejects).count(),

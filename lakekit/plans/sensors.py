@@ -59,11 +59,11 @@ def ingest_json(spark: SparkSession, source: str, target: str, rejects: str, tab
     use_utc(spark)
     parsed = parse_messages(spark.read.parquet(source)).checkpoint()
     good, bad = split_rejects(parsed, READING_COLUMNS, REJECT_COLUMNS)
-    good.write.mode("overwrite").parquet(target)
+    good.write.mode("errorifexists").parquet(target)
     bad.withColumn("table", F.lit(table)).select(
         "enqueued_at", "landing_file", "table", F.col("reject_reason").alias("reason"),
         F.col("body").alias("raw_body"), "partition_id", "offset",
-    ).write.mode("overwrite").parquet(rejects)
+    ).write.mode("errorifexists").parquet(rejects)
     return {"accepted": spark.read.parquet(target).count(), "rejected": spark.read.parquet(rejects).count()}
 
 

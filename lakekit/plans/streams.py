@@ -80,7 +80,7 @@ def bike_serving_view(spark: SparkSession, base: str) -> DataFrame:
     readings = ingested_readings(spark, base, root)
     batch_layer = f"{root}/batch_layer"
     history = bikes.hourly_counts(jobs.read_table_batches(spark, readings))
-    history.filter(F.col("hour_start") < F.lit(SERVING_CUTOFF).cast("timestamp")).write.mode("overwrite").parquet(batch_layer)
+    history.filter(F.col("hour_start") < F.lit(SERVING_CUTOFF).cast("timestamp")).write.mode("errorifexists").parquet(batch_layer)
     speed_layer = f"{root}/speed_layer"
     jobs.speed_layer_stream(spark, readings, speed_layer, f"{root}/checkpoints/speed", SERVING_CUTOFF)
     return jobs.serving_view(spark, batch_layer, speed_layer, SERVING_CUTOFF)

@@ -81,7 +81,7 @@ def clustered_sales(spark: SparkSession, source: str, root: str) -> dict:
     use_utc(spark)
     sales = spark.read.parquet(source)
     before, after = f"{root}/unclustered", f"{root}/sales"
-    sales.repartition(ZORDER_FILES).write.mode("overwrite").parquet(before)
+    sales.repartition(ZORDER_FILES).write.mode("errorifexists").parquet(before)
     layout.zorder(sales, ZORDER_COLUMNS, after, ZORDER_FILES)
     probe = sales.filter(F.col("customer_id").isNotNull()).agg(
         F.max_by("customer_id", "updated_at").alias("customer_id"), F.max("updated_at").alias("updated_at")

@@ -35,7 +35,7 @@ def read_named(spark: SparkSession, name: str) -> DataFrame:
 
 def stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """Write an intermediate result and read it back, cutting the lineage."""
-    df.write.mode("overwrite").format(fmt).save(path)
+    df.write.mode("errorifexists").format(fmt).save(path)
     return df.sparkSession.read.schema(df.schema).format(fmt).load(path)
 
 
@@ -183,7 +183,7 @@ def union_all(dfs: Iterable[DataFrame], allow_missing: bool = False) -> DataFram
 
 def create_table_as(df: DataFrame, name: str, path: str, fmt: str = "parquet") -> DataFrame:
     """``CREATE TABLE name USING fmt LOCATION path AS <query>``: a catalog table from a query."""
-    df.write.mode("overwrite").format(fmt).option("path", path).saveAsTable(name)
+    df.write.mode("errorifexists").format(fmt).option("path", path).saveAsTable(name)
     return df.sparkSession.read.table(name)
 
 

@@ -1,25 +1,29 @@
 """Tables that change by whole versions.
 
 Parquet has no MERGE, UPDATE or DELETE, so a job that changes a table writes the new
-state into a fresh version folder and only then appends a row to the table's commit
-log. Readers take the newest committed version, so they see the old state or the new
-one, never a mix; a run that dies before its commit leaves an orphan folder that the
-retry overwrites. One writer per table is assumed.
+state into a fresh, uniquely named version folder and only then appends a row (version
+and folder) to the table's commit log. Readers take the newest committed version, so
+they see the old state or the new one, never a mix. Nothing is deleted: a run that dies
+before its commit leaves a folder no commit names, and the retry writes a new one.
+One writer per table is assumed.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.utils import AnalysisException
 
-COMMIT_SCHEMA = "version BIGINT, committed_at TIMESTAMP, operation STRING, metrics MAP<STRING, STRING>"
+COMMIT_SCHEMA = (
+    "version BIGINT, committed_at TIMESTAMP, operation STRING, metrics MAP<STRING, STRING>, location STRING"
+)
 
 
 class VersionedTable:
-    """A table stored as ``<root>/v<version>`` folders plus a ``<root>/_commits`` log."""
+    """A table stored as ``<root>/v<version>-<token>`` folders plus a ``<root>/_commits`` log."""
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -27,9 +31,16 @@ class VersionedTable:
         self.commits_path = f"{self.root}/_commits"
         self._known: int | None = None
         self._last_metrics: dict | None = None
+        self._locations: dict[int, str] = {}
 
     def version_path(self, version: int) -> str:
-        return f"{self.root}/v{version:08d}"
+        """The folder holding committed ``version``."""
+        if version not in self._locations:
+            rows = self.history().filter(F.col("version") == version).select("location").collect()
+            if not rows:
+                raise FileNotFoundError(f"version {version} is not committed under {self.root}")
+            self._locations[version] = rows[0].location
+        return self._locations[version]
 
     def history(self) -> DataFrame:
         try:
@@ -73,19 +84,22 @@ class VersionedTable:
         """Write ``df`` as the next version, then record it in the commit log."""
         current = self.current_version()
         version = 1 if current is None else current + 1
-        writer = df.write.mode("overwrite")
+        location = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
+        writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(self.version_path(version))
+        writer.parquet(location)
         row = (
             version,
             dt.datetime.now(dt.timezone.utc),
             operation,
             {k: str(v) for k, v in (metrics or {}).items()},
+            location,
         )
         self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
         self._known = version
         self._last_metrics = {k: str(v) for k, v in (metrics or {}).items()}
+        self._locations[version] = location
         return version

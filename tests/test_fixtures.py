@@ -12,6 +12,7 @@ from lakekit.operators.clean import exact_duplicates
 from lakekit.operators.protect import ColumnsWithheld, effective_rights, rights_of, select_as, visible_rows
 from lakekit.plans.sales import medallion
 from lakekit.sources.json_mapping import Mapping, map_json, split_rejects
+from lakekit.sources.versioned import VersionedTable
 
 RAW_SALES = [
     (1, "2025-10-01", 101, 1, 150.00, None),
@@ -30,7 +31,7 @@ def test_medallion_imputes_before_dedup(spark, tmp_path):
     src = str(tmp_path / "raw")
     spark.createDataFrame(RAW_SALES, RAW_SCHEMA).write.parquet(src)
     gold = medallion(spark, src, str(tmp_path / "silver"), str(tmp_path / "gold"))
-    silver = spark.read.parquet(str(tmp_path / "silver"))
+    silver = VersionedTable(spark, str(tmp_path / "silver")).read()
     assert silver.count() == 7
     assert silver.filter("sale_id = 6").first().amount == pytest.approx(551.49 / 7)
     got = {(r.customer_id, r.state): (r.total_sales, round(r.avg_amount, 6)) for r in gold.collect()}
