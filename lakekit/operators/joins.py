@@ -15,6 +15,15 @@ from pyspark.sql import functions as F
 from lakekit.session import shuffle_partitions
 
 
+def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
+    """Hint a broadcast only after counting that ``df`` has at most ``max_rows`` rows.
+
+    Beyond the bound the plain DataFrame is returned and the join is left to a shuffle
+    (and adaptive execution's runtime sizes).
+    """
+    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df
+
+
 def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     """Keys holding more than ``share`` of the rows (NULL excluded).
 

@@ -109,7 +109,12 @@ def test_plans_use_no_python_udf_or_cartesian_product(spark):
     from jobs import job
 
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
-    for name in ["sales_fill_forward_state", "bike_gap_report", "sales_visibility_summary", "customer_sales_salted_join"]:
+    names = [
+        "sales_fill_forward_state", "bike_gap_report", "sales_visibility_summary", "customer_sales_salted_join",
+        "sales_rows_for_user", "customer_column_access", "bike_speed_series", "sales_amount_histogram",
+        "run_sla_report", "customer_merge_sync", "sales_star_denormalize", "bike_last_three",
+    ]
+    for name in names:
         plan = job(name)(spark, base)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
