@@ -187,3 +187,22 @@ def test_replication_in_ranges_equals_one_pass(spark, tmp_path):
     assert first["inserts"] + first["updates"] + first["deletes"] > 0
     assert again == {"deletes": 0, "inserts": 0, "updates": 0}
     assert sorted(sales_cdc.replica(spark, split).collect()) == sorted(sales_cdc.replica(spark, whole).collect())
+
+
+def test_incremental_mark_moves_only_after_the_target_write(spark, sales_path, tmp_path, monkeypatch):
+    args = dict(
+        source=sales_path, target=str(tmp_path / "t"), control=str(tmp_path / "ctl"), table_name="sales",
+        keys=["sale_id"], order=SALE_VERSION_ORDER, mark_col="updated_at",
+    )
+
+    def failing_commit(self, df, operation, metrics=None, partition_by=None):
+        raise OSError("storage unavailable")
+
+    with monkeypatch.context() as m:
+        m.setattr(VersionedTable, "commit", failing_commit)
+        with pytest.raises(OSError):
+            loads.incremental_load(spark, **args)
+    assert loads.ControlTable(spark, args["control"]).mark("sales") is None
+    loads.incremental_load(spark, **args)
+    assert loads.ControlTable(spark, args["control"]).mark("sales") is not None
+    assert VersionedTable(spark, args["target"]).read().count() == spark.read.parquet(sales_path).select("sale_id").distinct().count()
