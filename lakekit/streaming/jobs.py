@@ -54,17 +54,26 @@ def ingest_telemetry(
     max_files: int | None = None,
     trigger: str = "available_now",
     interval: str = "1 minute",
+    redelivery_horizon_s: int | None = None,
 ):
     """Typed, deduplicated telemetry: one row per ``msg_id`` from its first delivery.
 
     Each micro-batch keeps a message's delivery with the least ``ingest_ts``, drops
-    messages already in the target, lower-cases and trims ``status`` and appends.
+    messages already in the target (an anti-join reading only the ``msg_id`` column),
+    lower-cases and trims ``status`` and appends. With ``redelivery_horizon_s`` only
+    target rows ingested within that horizon before the batch are checked; the filter
+    on ``ingest_ts`` reaches the Parquet scan, so files of older micro-batches are
+    skipped by their statistics. Without it every earlier message is checked (exact
+    for any redelivery delay).
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = first_delivery(batch, "msg_id", "ingest_ts").withColumn("status", normalize_label("status"))
         seen = read_batches(spark, target, before=batch_id)
         if seen is not None:
+            if redelivery_horizon_s is not None:
+                since = batch.select(F.min("ingest_ts")).scalar() - F.make_dt_interval(secs=F.lit(redelivery_horizon_s))
+                seen = seen.filter(F.col("ingest_ts") >= since)
             firsts = firsts.join(seen.select("msg_id"), "msg_id", "left_anti")
         write_batch(firsts.select(*TELEMETRY_COLUMNS), target, batch_id)
 

@@ -76,6 +76,15 @@ def test_ingest_over_batches_and_restart_equals_batch_readings(spark, work):
     assert read_batches(spark, target).select("batch_id").distinct().count() >= 4
 
 
+def test_ingest_with_a_redelivery_horizon(spark, work):
+    rows = telemetry_rows()
+    landing, target = f"{work}/landing", f"{work}/readings"
+    stage_files(spark, landing, rows, 4)
+    jobs.ingest_telemetry(spark, landing, target, f"{work}/ckpt", max_files=1, redelivery_horizon_s=3600)
+    got = jobs.read_table_batches(spark, target)
+    assert got.count() == got.select("msg_id").distinct().count() == len({r[0] for r in rows})
+
+
 def test_windowed_stream_equals_batch_windows(spark, work):
     rows = telemetry_rows()
     landing = f"{work}/landing"
