@@ -1,4 +1,8 @@
-"""Worked examples: inputs and stated or derived results of the documented scenarios."""
+"""Worked examples: inputs and stated or derived results of the documented scenarios.
+
+The people, e-mail addresses, card and phone numbers and orders below are made up for
+the tests.
+"""
 
 import datetime as dt
 import os
@@ -167,6 +171,7 @@ def test_random_mask_in_range_and_stable(spark):
 
 
 def test_json_mapping(spark):
+    # Made-up sensor messages, some deliberately malformed (wrong case, text, broken JSON).
     bodies = [
         '{"id": 1, "ts": "2024-01-01T12:00:00Z", "payload": {"temp": 22.5, "loc": "RoomA"}}',
         '{"id": 2, "ts": "2024-01-01T12:01:00Z", "payload": {"temp": 23.0, "loc": "RoomB"}}',

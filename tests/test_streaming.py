@@ -177,6 +177,7 @@ def test_sliding_stream_equals_batch_trailing_stats(spark, work, delay_s):
 def test_file_manifest_stream_records_each_file_once(spark, work):
     from lakekit.plans import sensors, streams
 
+    # Made-up broker messages; every seventh body is deliberately broken JSON.
     t0 = dt.datetime(2025, 1, 1)
     rows = []
     for i in range(40):
