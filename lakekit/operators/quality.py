@@ -46,18 +46,26 @@ def as_text(col: str, data_type) -> Column:
     return F.col(col).cast("string")
 
 
-def column_profile(df: DataFrame, joint: Sequence[Sequence[str]] = ()) -> DataFrame:
+def column_profile(
+    df: DataFrame, joint: Sequence[Sequence[str]] = (), exact: bool = True, rsd: float = 0.01
+) -> DataFrame:
     """Rows, NULLs, distinct non-NULL values, minimum and maximum per column, in one scan.
 
     Minimum and maximum follow each column's own type order and are written as text.
     Each column group in ``joint`` adds a row counting distinct tuples with no NULL.
+    Exact distinct counts shuffle every distinct value; with ``exact=False`` they are
+    HyperLogLog estimates (relative error ``rsd``) combined map-side.
     """
+
+    def distinct(c):
+        return F.count_distinct(c) if exact else F.approx_count_distinct(c, rsd)
+
     aggs = [F.count(F.lit(1)).alias("_rows")]
     for f in df.schema.fields:
         c = F.col(f.name)
         aggs += [
             F.count(c).alias(f"{f.name}__n"),
-            F.count_distinct(c).alias(f"{f.name}__d"),
+            distinct(c).alias(f"{f.name}__d"),
             F.min(c).alias(f"{f.name}__min"),
             F.max(c).alias(f"{f.name}__max"),
         ]
@@ -68,7 +76,7 @@ def column_profile(df: DataFrame, joint: Sequence[Sequence[str]] = ()) -> DataFr
             all_set = all_set & F.col(g).isNotNull()
         aggs += [
             F.count_if(all_set).alias(f"{tag}__n"),
-            F.count_distinct(F.when(all_set, F.struct(*group))).alias(f"{tag}__d"),
+            distinct(F.when(all_set, F.struct(*group))).alias(f"{tag}__d"),
         ]
     wide = df.agg(*aggs)
     rows = []
