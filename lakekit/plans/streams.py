@@ -174,6 +174,23 @@ SALES_STREAM_SCHEMA = (
 )
 
 
+def bike_session_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Bike sessions (closed after more than 30 idle minutes) emitted by a stream once the
+    watermark, 10 minutes behind the greatest event time, has passed their end."""
+    root = work_dir(spark, "session-stream")
+    readings = jobs.file_stream(spark, ingested_readings(spark, base, root), jobs.TELEMETRY_SCHEMA)
+    sessions = jobs.session_stats_stream(readings, "bike_id", "event_ts", "30 minutes", "10 minutes")
+    target = f"{root}/sessions"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        jobs.write_batch(batch, target, batch_id)
+
+    jobs.run_batches(sessions, handle, f"{root}/checkpoints/sessions")
+    return jobs.read_table_batches(spark, target).select(
+        "bike_id", "session_start", F.col("last_event").alias("session_end"), "readings", "avg_speed", "moving"
+    )
+
+
 def sales_channel_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     """Running sales count and amount per channel, kept by Spark's streaming state and
     emitted in update mode (only the channels a micro-batch changed)."""

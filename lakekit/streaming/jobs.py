@@ -410,13 +410,28 @@ def decode(stream: DataFrame, body: str, schema: str, keep: Sequence[str] = ())
     return parsed.select(*keep, "_msg.*")
 
 
-def session_stats_stream(stream: DataFrame, key: str, ts: str, gap: str, delay: str) -> DataFrame:
-    """Sessions closed by more than ``gap`` idle time, emitted once final (append mode)."""
+def session_stats_stream(stream: DataFrame, key: str, ts: str, gap: str, delay: str | None) -> DataFrame:
+    """Sessions closed by more than ``gap`` idle time, emitted once final (append mode).
+
+    ``session_end`` is the session window's end (last event plus the gap). Spark keeps
+    each open session in its state store and releases it once the watermark (greatest
+    event time minus ``delay``) passes the window's end; later events are dropped.
+    With ``delay=None`` the stream already carries its watermark.
+    """
+    marked = stream if delay is None else stream.withWatermark(ts, delay)
     return (
-        stream.withWatermark(ts, delay)
+        marked
         .groupBy(key, F.session_window(ts, gap).alias("session"))
-        .agg(F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed"))
-        .select(key, F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"), "readings", "avg_speed")
+        .agg(
+            F.count(F.lit(1)).alias("readings"),
+            F.avg("speed").alias("avg_speed"),
+            F.max(ts).alias("last_event"),
+            F.count_if(F.col("speed") > 0).alias("moving"),
+        )
+        .select(
+            key, F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
+            "last_event", "readings", "avg_speed", "moving",
+        )
     )
 
 
