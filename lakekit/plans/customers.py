@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.hashing import row_hash, version_key
 from lakekit.operators import cdc
-from lakekit.operators.clean import earliest_per_key, latest_per_key
+from lakekit.operators.clean import conform, earliest_per_key, fill, latest_per_key, manage_fields
 from lakekit.operators.joins import as_of_join, differs, reconcile
 from lakekit.operators.merge import (
     MATCHED,
@@ -324,3 +324,31 @@ def customer_scd3_load(spark: SparkSession, base: str) -> DataFrame:
         KEY, "current_city", "previous_city", "city_change_date",
         "current_state", "previous_state", "state_change_date",
     )
+
+
+# Declared silver customer table: personal identifiers (phone, card, tax id) are not part
+# of it; ``country`` is absent from the staging extracts and takes its default.
+SILVER_CUSTOMER_SCHEMA = (
+    "customer_id BIGINT, customer_name STRING, email STRING, city STRING, state STRING, "
+    "segment STRING, country STRING, load_batch INT, updated_at TIMESTAMP"
+)
+SILVER_DEFAULTS = {"country": "BR"}
+UNKNOWN_SEGMENT = "desconhecido"
+
+
+def conformed_batches(staging: DataFrame) -> DataFrame:
+    """Staging rows shaped to the declared silver customer table.
+
+    Fields are renamed and dropped, columns are converted to the declared types in the
+    declared order, absent columns take their defaults, and a missing segment is filled.
+    """
+    shaped = manage_fields(
+        staging,
+        remove=["phone", "card_number", "tax_id", "extracted_at"],
+        rename={"name": "customer_name", "batch_id": "load_batch"},
+    )
+    return fill(conform(shaped, SILVER_CUSTOMER_SCHEMA, SILVER_DEFAULTS), {"segment": UNKNOWN_SEGMENT})
+
+
+def customer_conformed_batches(spark: SparkSession, base: str) -> DataFrame:
+    return conformed_batches(batches(spark, base))
