@@ -91,16 +91,16 @@ def scd2_apply(
         "is_current", nxt.isNull()
     )
     first_open = opened.groupBy(key).agg(F.min("valid_from").alias("_close_at"))
-    closing = dim.filter(F.col("is_current")).join(first_open, key, "inner")
-    closed = closing.withColumn("valid_to", F.col("_close_at")).withColumn(
-        "is_current", F.lit(False)
-    ).drop("_close_at")
-    untouched = dim.join(
-        first_open.select(key, F.lit(True).alias("_hit")), key, "left"
-    ).filter(~(F.col("is_current") & F.col("_hit").isNotNull())).drop("_hit")
+    closes = F.col("is_current") & F.col("_close_at").isNotNull()
+    kept = dim.join(first_open, key, "left").withColumns(
+        {
+            "valid_to": F.when(closes, F.col("_close_at")).otherwise(F.col("valid_to")),
+            "is_current": F.col("is_current") & ~closes,
+        }
+    )
     keyed = opened.withColumn(surrogate, new_keys(dim, surrogate))
     cols = dim.columns
-    return untouched.select(*cols).unionByName(closed.select(*cols)).unionByName(keyed.select(*cols))
+    return kept.select(*cols).unionByName(keyed.select(*cols))
 
 
 def new_keys(existing: DataFrame, surrogate: str) -> Column:
