@@ -204,3 +204,74 @@ def test_file_manifest_stream_records_each_file_once(spark, work):
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.count() == got.select("landing_file").distinct().count()
     assert 0 < closed_before_drain < got.count()
+
+
+def policy_messages(spark, landing):
+    """Made-up broker messages in two files: one positive, one negative temperature each."""
+    t0 = dt.datetime(2025, 1, 1)
+    for k in range(2):
+        rows = [
+            (0, 2 * k, t0 + dt.timedelta(minutes=k), "f", '{"id": 1, "ts": "2025-01-01T10:00:00Z", "payload": {"temp": 100.5}, "status": "OK"}'),
+            (0, 2 * k + 1, t0 + dt.timedelta(minutes=k), "f", '{"id": 2, "ts": "2025-01-01T10:05:00Z", "payload": {"temp": -5.0}, "status": "ERROR"}'),
+        ]
+        path = f"{landing}/p{k}"
+        spark.createDataFrame(rows, jobs.MESSAGE_SCHEMA).coalesce(1).write.parquet(path)
+        for root, _, files in os.walk(path):
+            for f in files:
+                os.utime(os.path.join(root, f), (1_700_000_000 + k * 10,) * 2)
+
+
+def test_update_policy_options(spark, work):
+    from lakekit.plans import streams
+
+    landing = f"{work}/landing"
+    policy_messages(spark, landing)
+    args = (f"{work}/raw", f"{work}/derived", f"{work}/failures", f"{work}/ckpt")
+    jobs.update_policy_stream(spark, landing, *args, streams.positive_readings, streams.POLICY_SCHEMA, max_files=1)
+    derived = spark.read.parquet(f"{work}/derived").select("event_id", "value").collect()
+    assert sorted(derived) == [("0-0", 100.5), ("0-2", 100.5)]
+    assert spark.read.parquet(f"{work}/raw").count() == 4
+
+    def wrong_schema(batch):
+        return streams.positive_readings(batch).withColumnRenamed("value", "temperature")
+
+    strict = (f"{work}/raw2", f"{work}/derived2", f"{work}/failures2", f"{work}/ckpt2")
+    with pytest.raises(Exception, match="differs"):
+        jobs.update_policy_stream(spark, landing, *strict, wrong_schema, streams.POLICY_SCHEMA, max_files=1)
+    assert read_batches(spark, f"{work}/raw2") is None
+
+    loose = (f"{work}/raw3", f"{work}/derived3", f"{work}/failures3", f"{work}/ckpt3")
+    jobs.update_policy_stream(spark, landing, *loose, wrong_schema, streams.POLICY_SCHEMA, transactional=False, max_files=1)
+    assert spark.read.parquet(f"{work}/raw3").count() == 4
+    # Every micro-batch (the two files, and a no-data batch that moves the watermark) records its failure.
+    assert spark.read.parquet(f"{work}/failures3").count() >= 2
+
+    off = (f"{work}/raw4", f"{work}/derived4", f"{work}/failures4", f"{work}/ckpt4")
+    jobs.update_policy_stream(spark, landing, *off, streams.positive_readings, streams.POLICY_SCHEMA, enabled=False, max_files=1)
+    assert spark.read.parquet(f"{work}/raw4").count() == 4 and read_batches(spark, f"{work}/derived4") is None
+
+    no_raw = (f"{work}/raw5", f"{work}/derived5", f"{work}/failures5", f"{work}/ckpt5")
+    jobs.update_policy_stream(spark, landing, *no_raw, streams.positive_readings, streams.POLICY_SCHEMA, keep_raw=False, max_files=1)
+    assert read_batches(spark, f"{work}/raw5") is None and spark.read.parquet(f"{work}/derived5").count() == 2
+
+
+def test_aggregate_policy_appends_partials_per_batch(spark, work):
+    from lakekit.operators import mv
+    from lakekit.plans import sensors
+
+    landing = f"{work}/landing"
+    policy_messages(spark, landing)
+    def partial(batch):
+        return sensors.policy_partials(sensors.accepted_readings(batch))
+
+    jobs.aggregate_policy_stream(spark, landing, f"{work}/partials", f"{work}/ckpt", partial, max_files=1)
+    partials = spark.read.parquet(f"{work}/partials")
+    assert partials.count() == 4
+    folded = mv.fold(
+        partials.select("device_id", "bin_start", F.col("readings"), F.col("temp_sum").alias("total"),
+                        F.col("temp_min").alias("min_value"), F.col("temp_max").alias("max_value")).limit(0),
+        partials.select("device_id", "bin_start", "readings", F.col("temp_sum").alias("total"),
+                        F.col("temp_min").alias("min_value"), F.col("temp_max").alias("max_value")),
+        ["device_id", "bin_start"],
+    )
+    assert sorted((r.device_id, r.readings) for r in folded.collect()) == [(1, 2), (2, 2)]
