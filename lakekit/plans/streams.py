@@ -72,7 +72,7 @@ def bike_latest_position(spark: SparkSession, base: str) -> DataFrame:
         spark, base, f"{root}/positions", f"{root}/checkpoints/positions", jobs.TELEMETRY_SCHEMA,
         "bike_id", ["event_ts", "msg_id"], bikes.POSITION_COLUMNS, glob=_glob("bike_telemetry"),
     )
-    return jobs.latest_state(spark, f"{root}/positions").select(*bikes.POSITION_COLUMNS)
+    return jobs.upserted(spark, f"{root}/positions", "bike_id", ["event_ts", "msg_id"], bikes.POSITION_COLUMNS)
 
 
 def bike_serving_view(spark: SparkSession, base: str) -> DataFrame:

@@ -195,25 +195,32 @@ def upsert_latest_stream(
 ):
     """Keep the latest row per key, upserted each micro-batch.
 
-    A row replaces the stored one only when it is greater in ``order``, so an older
-    reading never replaces a newer one whatever the arrival order.
+    Each micro-batch writes only its own latest row per key (work proportional to the
+    batch, not the table); the table is the greatest row per key in ``order`` over all
+    micro-batches (``latest_rows``), so an older reading never replaces a newer one
+    whatever the arrival order, and a replayed batch rewrites only its own folder.
     """
     cols = list(columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rank = F.struct(*[F.col(c) for c in order])
-        row = F.struct(*[F.col(c) for c in cols])
-        incoming = batch.select(*cols)
-        prior = latest_state(spark, target, before=batch_id)
-        if prior is not None:
-            incoming = prior.select(*cols).unionByName(incoming)
-        latest = incoming.groupBy(key).agg(F.max_by(row, rank).alias("r")).select("r.*")
-        write_batch(latest, target, batch_id)
+        write_batch(latest_rows(batch.select(*cols), key, order), target, batch_id)
 
     stream = file_stream(spark, source, schema, glob=glob, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger)
 
 
+def latest_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Per key, the row greatest in ``order`` (combined map-side)."""
+    rank = F.struct(*[F.col(c) for c in order])
+    row = F.struct(*[F.col(c) for c in rows.columns])
+    return rows.groupBy(key).agg(F.max_by(row, rank).alias("r")).select("r.*")
+
+
+def upserted(spark: SparkSession, target: str, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The upserted table: newest row per key over every micro-batch's changes."""
+    return latest_rows(spark.read.parquet(target).select(*columns), key, order)
+
+
 # --- change feed apply ---------------------------------------------------------------
 
 
@@ -231,10 +238,11 @@ def apply_feed_stream(
     """Keep a table upserted and deleted from a change-feed stream.
 
     Each micro-batch reduces its changes to the deciding change per key (pre-images
-    ignored, repeats once, delete < insert < post-image within a version) and merges it
-    with the stored state, where deleted keys are remembered with their version: a
-    change only wins over a stored one it orders after, so a replayed older change
-    cannot revive a key or undo a newer state.
+    ignored, repeats once, delete < insert < post-image within a version) and writes
+    only those (work proportional to the batch). The table is, per key, the change that
+    orders last over every micro-batch (``applied_feed``); deletes are kept as
+    tombstones with their version, so a replayed older change cannot revive a key or
+    undo a newer state, and a replayed batch rewrites only its own folder.
     """
     values = list(values)
 
@@ -243,20 +251,22 @@ def apply_feed_stream(
         ranked = changes.select(
             key, *values, "_change_type", "_commit_version", cdc.kind_rank().alias("_rank")
         )
-        prior = latest_state(spark, target, before=batch_id)
-        if prior is not None:
-            ranked = prior.unionByName(ranked)
-        order = F.struct("_commit_version", "_rank", *[F.col(v) for v in values])
-        row = F.struct(*[F.col(v) for v in values], "_change_type", "_commit_version", "_rank")
-        state = ranked.groupBy(key).agg(F.max_by(row, order).alias("r")).select(key, "r.*")
-        write_batch(state, target, batch_id)
+        write_batch(_deciding(ranked, key, values), target, batch_id)
 
     stream = file_stream(spark, source, FEED_SCHEMA, glob=glob, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger)
 
 
+def _deciding(ranked: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    order = F.struct("_commit_version", "_rank", *[F.col(v) for v in values])
+    row = F.struct(*[F.col(v) for v in values], "_change_type", "_commit_version", "_rank")
+    return ranked.groupBy(key).agg(F.max_by(row, order).alias("r")).select(key, "r.*")
+
+
 def applied_feed(spark: SparkSession, target: str, key: str, values: Sequence[str]) -> DataFrame:
-    state = latest_state(spark, target)
+    """The table the feed stream maintains: live keys with their deciding version."""
+    changes = spark.read.parquet(target).select(key, *values, "_change_type", "_commit_version", "_rank")
+    state = _deciding(changes, key, list(values))
     return state.filter(F.col("_change_type") != cdc.DELETE).select(
         key, *values, F.col("_commit_version").alias("version")
     )

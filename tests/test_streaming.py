@@ -116,7 +116,7 @@ def test_latest_position_never_goes_back(spark, work):
         spark, landing, f"{work}/pos", f"{work}/ckpt", jobs.TELEMETRY_SCHEMA, "bike_id",
         ["event_ts", "msg_id"], bikes.POSITION_COLUMNS, max_files=1,
     )
-    got = jobs.latest_state(spark, f"{work}/pos").select(*bikes.POSITION_COLUMNS)
+    got = jobs.upserted(spark, f"{work}/pos", "bike_id", ["event_ts", "msg_id"], bikes.POSITION_COLUMNS)
     want = bikes.latest_position(spark.createDataFrame(rows, jobs.TELEMETRY_SCHEMA))
     assert sorted(got.collect()) == sorted(want.collect())
 
