@@ -60,8 +60,9 @@ def read_files(
 ) -> DataFrame:
     """Read landing files of one format with a declared schema (no inference).
 
-    CSV files carry a header row and mark NULL as ``CSV_NULL``; CSV and JSON timestamps
-    use ``TEXT_TIMESTAMP_FORMAT``.
+    CSV files carry a header row, quote values in the RFC 4180 way (a quote inside a
+    value is doubled) and mark NULL as ``CSV_NULL``; CSV and JSON timestamps use
+    ``TEXT_TIMESTAMP_FORMAT``.
     With ``keep_file_name`` each row carries the name of the file it came from.
     """
     reader = spark.read.schema(schema).format(fmt)

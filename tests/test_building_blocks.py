@@ -107,3 +107,30 @@ def test_versioned_table_readers_see_committed_versions(spark, tmp_path):
     assert table.read().count() == 5 and table.read(1).count() == 3
     assert VersionedTable(spark, str(tmp_path / "v")).current_version() == 2
     assert os.path.isdir(table.version_path(1))
+
+
+def test_sources_round_trip(spark, tmp_path):
+    df = tables.inline(
+        spark,
+        [(1, 'a, "quoted"', dt.datetime(2025, 1, 1, 0, 0, 0, 123456)), (2, "", None), (3, None, dt.datetime(2025, 1, 2))],
+        "id BIGINT, s STRING, ts TIMESTAMP",
+    )
+    root = str(tmp_path)
+    df.write.option("header", "true").option("timestampFormat", tables.TEXT_TIMESTAMP_FORMAT).option(
+        "nullValue", tables.CSV_NULL
+    ).option("escape", '"').csv(f"{root}/csv")
+    df.write.option("timestampFormat", tables.TEXT_TIMESTAMP_FORMAT).json(f"{root}/json")
+    for fmt in ("csv", "json"):
+        back = tables.read_files(spark, f"{root}/{fmt}", fmt, df.schema, keep_file_name=True)
+        assert sorted(back.drop("file_name").collect(), key=str) == sorted(df.collect(), key=str)
+        assert back.filter(F.col("file_name").endswith(fmt)).count() == 3
+    staged = tables.stage(df, f"{root}/staged")
+    assert sorted(staged.collect(), key=str) == sorted(df.collect(), key=str)
+    linked = tables.link_external(spark, "linked_rows", f"{root}/staged")
+    assert spark.sql("SELECT count(*) FROM linked_rows").first()[0] == linked.count() == 3
+    made = tables.create_table_as(df.filter("id > 1"), "made_rows", f"{root}/made")
+    assert made.count() == 2
+    ids = tables.range_table(spark, 5, {"twice": "id * 2", "even": F.col("id") % 2 == 0})
+    assert [r.twice for r in ids.collect()] == [0, 2, 4, 6, 8]
+    listing = tables.list_files(spark, f"{root}/staged").filter(F.col("path").endswith(".parquet"))
+    assert listing.count() >= 1 and listing.agg(F.sum("length")).first()[0] > 0
