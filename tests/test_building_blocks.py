@@ -134,3 +134,13 @@ def test_sources_round_trip(spark, tmp_path):
     assert [r.twice for r in ids.collect()] == [0, 2, 4, 6, 8]
     listing = tables.list_files(spark, f"{root}/staged").filter(F.col("path").endswith(".parquet"))
     assert listing.count() >= 1 and listing.agg(F.sum("length")).first()[0] > 0
+
+
+def test_null_helpers(spark):
+    from lakekit.operators.clean import fill, replace_values, require
+
+    df = tables.inline(spark, [(1, None, "SP"), (2, "x", None), (3, "y", "rj")], "id INT, a STRING, st STRING")
+    assert [r.a for r in fill(df, {"a": "-"}).orderBy("id").collect()] == ["-", "x", "y"]
+    assert [r.id for r in require(df, ["a", "st"]).collect()] == [3]
+    replaced = df.select("id", replace_values("st", {None: "NA", "rj": "RJ"}).alias("st")).orderBy("id").collect()
+    assert [r.st for r in replaced] == ["SP", "NA", "RJ"]
