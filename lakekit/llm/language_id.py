@@ -16,6 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.llm.stored import stored
 from lakekit.llm.text_blocks import TextBlock, annotate, text_slices
 
 #: Letters in lower case, every other ASCII character a space.
@@ -97,7 +98,8 @@ def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_co
         for lang, (found, n) in sums.items():
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(found), pa.string()), pa.array(found.astype(np.int64)), pa.array(n.astype(np.int64))], ["lang", "gram", "n"])
 
-    counts = picked.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n")).checkpoint()
+    counts = picked.mapInArrow(count, "lang string, gram long, n long").groupBy("lang", "gram").agg(F.sum("n").alias("n"))
+    counts = stored(counts, "ngrams")
     totals = counts.groupBy("lang").agg(F.sum("n").alias("total"))
     common = counts.join(totals, "lang").filter(F.col("n") >= F.col("total") * least_share)
     rows = common.groupBy("lang", "total").agg(F.collect_list("gram").alias("grams")).orderBy(F.desc("total"), "lang").collect()

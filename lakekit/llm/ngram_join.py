@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakekit.llm.components import connected_components
+from lakekit.llm.stored import stored
 from lakekit.llm.text_blocks import SPACE, TextBlock, mix, text_slices, windows
 
 WIDTH, PERCENT = 5, 80
@@ -126,7 +127,7 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
     id_type = picked.schema["id"].dataType.simpleString()
     columns = f"id {id_type}, n long, sum_a long, sum_b long, bits array<long>, keys array<long>"
-    sketches = picked.mapInArrow(_sketch, columns).checkpoint()
+    sketches = stored(picked.mapInArrow(_sketch, columns), "sketches")
 
     # Equal sets are one node, named by its smallest id.
     same = ["n", "sum_a", "sum_b"]
@@ -135,23 +136,23 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT))).cast("int")
     postings = nodes.select("id", "n", band.alias("band"), F.explode("keys").alias("key"))
     shared_keys = postings.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("key")
-    tiles = postings.join(shared_keys, "key").checkpoint()
-    bits = nodes.select("id", "n", "bits").join(tiles.select("id").distinct(), "id", "left_semi").checkpoint()
-    sets = picked.join(bits.select("id"), "id", "left_semi").mapInArrow(_sets, f"id {id_type}, grams binary").dropDuplicates(["id"]).checkpoint()
+    tiles = stored(postings.join(shared_keys, "key"), "tiles")
+    bits = stored(nodes.select("id", "n", "bits").join(tiles.select("id").distinct(), "id", "left_semi"), "bitmaps")
+    sets = stored(picked.join(bits.select("id"), "id", "left_semi").mapInArrow(_sets, f"id {id_type}, grams binary").dropDuplicates(["id"]), "ngram-sets")
 
     def decide(pairs: DataFrame) -> DataFrame:
         """The pairs that the bounds admit, with ``linked`` decided exactly."""
         able = pairs.join(bits.alias("x"), F.col("a") == F.col("x.id")).join(bits.alias("y"), F.col("b") == F.col("y.id")).filter(_may_link("x", "y")).select("a", "b")
         first = able.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
         whole = first.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
-        return whole.mapInArrow(_verify, f"a {id_type}, b {id_type}, linked boolean").checkpoint()
+        return stored(whole.mapInArrow(_verify, f"a {id_type}, b {id_type}, linked boolean"), "pairs")
 
     decided = docs.sparkSession.createDataFrame([], f"a {id_type}, b {id_type}, linked boolean")
     parts = docs.sparkSession.createDataFrame([], f"id {id_type}, component {id_type}")
     for turn in range(LEADER_ROUNDS + 1):
         placed = tiles.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
         mixed = placed.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi").select("key")
-        placed = placed.join(mixed, "key").checkpoint()
+        placed = stored(placed.join(mixed, "key"), "mixed-tiles")
         if placed.isEmpty():
             break
         reach = F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band")

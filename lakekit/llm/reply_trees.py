@@ -10,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakekit.llm.stored import stored
+
 #: One turn is OPEN role CLOSE text END. Texts and roles are escaped so that no "<" is left
 #: in them, and with it none of these strings.
 OPEN, CLOSE, END = "<turn>", "<says>", "<end>"
@@ -32,15 +34,15 @@ def leaf_paths(messages: DataFrame) -> DataFrame:
     """
     nodes = messages.select("tree", "node", "parent")
     known = nodes.select("tree", F.col("node").alias("parent"))
-    links = nodes.join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("above")).checkpoint()
+    links = stored(nodes.join(known, ["tree", "parent"]).select("tree", "node", F.col("parent").alias("above")), "replies")
     leaves = nodes.select("tree", "node").join(links.select("tree", F.col("above").alias("node")), ["tree", "node"], "left_anti")
-    jumps = [links]
+    jumps, most = [links], links.count().bit_length()
     while not jumps[-1].isEmpty():
-        if len(jumps) > 40:
+        if len(jumps) > most:
             raise ValueError("replies form a circle")
         last = jumps[-1]
         further = last.select("tree", F.col("node").alias("above"), F.col("above").alias("top"))
-        jumps.append(last.join(further, ["tree", "above"]).select("tree", "node", F.col("top").alias("above")).checkpoint())
+        jumps.append(stored(last.join(further, ["tree", "above"]).select("tree", "node", F.col("top").alias("above")), "replies"))
     paths = leaves.select("tree", F.col("node").alias("leaf"), "node", F.lit(0).cast("long").alias("distance"))
     for k in reversed(range(len(jumps) - 1)):
         here = F.struct("node", "distance")
