@@ -8,8 +8,9 @@ exact intersection of the sorted sets.
 
 Two sets of similarity 0.8 share no tile with a chance of 5 in 10 billion (30 tiles each,
 agreeing with 0.8 ** 3); more similar ones far less. Large groups of copies cost little:
-equal sets are one node, texts are first compared with one leader per tile, and then only
-texts that aren't connected yet are compared with each other.
+equal sets are one node, texts are first compared with the most central text of each tile,
+and then only texts that aren't connected yet are compared with each other. Tiles of many
+texts are split into squares that several tasks share.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ from lakekit.llm.text_blocks import SPACE, TextBlock, mix, text_slices, windows
 WIDTH, PERCENT = 5, 80
 TILES, MINIMA = 30, 3
 BITMAP_WORDS = 16
-LEADER_ROUNDS = 3
+#: Texts on either side of a square.
+SIDE = 512
 _ORDERS = mix(np.arange(1, TILES * MINIMA + 1, dtype=np.uint64)).astype(np.uint32) | np.uint32(1)
 
 
@@ -116,6 +119,66 @@ def _may_link(a: str, b: str) -> F.Column:
     return (100 * F.least(n_a, n_b) >= PERCENT * F.greatest(n_a, n_b)) & ((100 + PERCENT) * overlap_at_most >= PERCENT * (n_a + n_b))
 
 
+def _square_pairs(square: np.ndarray, rows: dict[str, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Row numbers of the pairs to decide among the rows of one square.
+
+    Pairs are taken whose parts differ, whose bounds admit a link and that share no earlier
+    tile, so that no pair is taken twice. A square off the diagonal compares two sides.
+    """
+    parts, n, side = rows["part"][square], rows["n"][square], rows["side"][square]
+    values, counts = np.unique(parts, return_counts=True)
+    if len(values) < 2:
+        return square[:0], square[:0]
+    few = np.flatnonzero(parts != values[counts.argmax()])  # every pair of unequal parts has one of these
+    bits, found = rows["bits"][square], []
+    crossed = side.min() != side.max()
+    for start in range(0, len(few), 64):
+        a = few[start : start + 64]
+        differing = np.bitwise_count(bits[a][:, None] ^ bits[None]).sum(axis=2, dtype=np.int64)
+        total = n[a][:, None] + n
+        able = (100 + PERCENT) * (total - differing) >= 2 * PERCENT * total
+        able &= 100 * np.minimum(n[a][:, None], n) >= PERCENT * np.maximum(n[a][:, None], n)
+        able &= parts[a][:, None] != parts
+        if crossed:
+            able &= side[a][:, None] != side
+        x, y = np.nonzero(able)
+        found.append(np.stack([a[x], y]))
+    x, y = np.concatenate(found, axis=1)
+    lone = parts != values[counts.argmax()]
+    once = ~lone[y] | (x < y)  # pairs of two such rows appear in both orders
+    x, y = square[x[once]], square[y[once]]
+    first = (rows["keys"][x] == rows["keys"][y]).argmax(axis=1) == rows["tile"][x]
+    return x[first], y[first]
+
+
+def _tile_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs to decide from rows that are sorted by square; squares may span batches."""
+    waiting: list[pa.RecordBatch] = []
+
+    def flush(last: bool) -> Iterator[pa.RecordBatch]:
+        table = pa.Table.from_batches(waiting).combine_chunks()
+        squares = table["square"].to_numpy()
+        cuts = np.flatnonzero(squares[1:] != squares[:-1]) + 1
+        done = len(squares) if last else int(cuts[-1]) if len(cuts) else 0
+        waiting[:] = table.slice(done).to_batches()
+        table = table.slice(0, done)
+        if not done:
+            return
+        rows = {c: table[c].to_numpy() for c in ("part", "n", "side", "tile")}
+        rows |= {c: np.stack(table[c].to_numpy()).view(np.uint64) for c in ("bits", "keys")}
+        pairs = [_square_pairs(s, rows) for s in np.split(np.arange(done), cuts[cuts < done]) if len(s) > 1]
+        if pairs:
+            ids, (x, y) = table["id"].combine_chunks(), (np.concatenate(side) for side in zip(*pairs))
+            a, b = ids.take(pa.array(x)), ids.take(pa.array(y))
+            yield pa.RecordBatch.from_arrays([pc.min_element_wise(a, b), pc.max_element_wise(a, b)], ["a", "b"])
+
+    for batch in batches:
+        waiting.append(batch)
+        yield from flush(last=False)
+    if waiting:
+        yield from flush(last=True)
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: id, ``n_shingles`` and ``component_id``.
 
@@ -124,47 +187,50 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     nothing. Ids should be unique integers: rows without one get no component, and different
     texts under one id count as linked. Other columns are ignored.
     """
-    picked = docs.select(F.col(id_col).alias("id"), F.col(text_col).cast("string").alias("text"))
-    id_type = picked.schema["id"].dataType.simpleString()
-    columns = f"id {id_type}, n long, sum_a long, sum_b long, bits array<long>, keys array<long>"
+    picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
+    columns = "id long, n long, sum_a long, sum_b long, bits array<long>, keys array<long>"
     sketches = stored(picked.mapInArrow(_sketch, columns), "sketches")
 
     # Equal sets are one node, named by its smallest id.
     same = ["n", "sum_a", "sum_b"]
     groups = sketches.filter("n > 0").groupBy(*same).agg(F.min("id").alias("node"))
-    nodes = sketches.join(groups.select(F.col("node").alias("id"), *same), ["id", *same], "left_semi").dropDuplicates(["id", *same])
+    nodes = sketches.join(groups.select(F.col("node").alias("id"), *same), ["id", *same], "left_semi").dropDuplicates(["id"])
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT))).cast("int")
-    postings = nodes.select("id", "n", band.alias("band"), F.explode("keys").alias("key"))
-    shared_keys = postings.groupBy("key").agg(F.min("id").alias("lo"), F.max("id").alias("hi")).filter("lo < hi").select("key")
-    tiles = stored(postings.join(shared_keys, "key"), "tiles")
-    bits = stored(nodes.select("id", "n", "bits").join(tiles.select("id").distinct(), "id", "left_semi"), "bitmaps")
-    sets = stored(picked.join(bits.select("id"), "id", "left_semi").mapInArrow(_sets, f"id {id_type}, grams binary").dropDuplicates(["id"]), "ngram-sets")
+    postings = nodes.select("id", "n", band.alias("band"), F.posexplode("keys").alias("tile", "key"))
+    met = postings.groupBy("key").agg(F.count("*").alias("texts")).filter("texts > 1")
+    tiles = stored(postings.join(met, "key"), "tiles")
+    centrality = tiles.groupBy("id").agg(F.sum("texts").alias("weight"))
+    met_nodes = stored(nodes.select("id", "n", "bits", "keys").join(centrality, "id"), "nodes")
+    sets = picked.join(met_nodes.select("id"), "id", "left_semi").mapInArrow(_sets, "id long, grams binary")
+    sets = stored(sets.dropDuplicates(["id"]), "ngram-sets")
 
     def decide(pairs: DataFrame) -> DataFrame:
-        """The pairs that the bounds admit, with ``linked`` decided exactly."""
-        able = pairs.join(bits.alias("x"), F.col("a") == F.col("x.id")).join(bits.alias("y"), F.col("b") == F.col("y.id")).filter(_may_link("x", "y")).select("a", "b")
-        first = able.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
+        """The links among pairs (a, b), by exact intersection."""
+        first = pairs.join(sets.select(F.col("id").alias("a"), F.col("grams").alias("grams_a")), "a")
         whole = first.join(sets.select(F.col("id").alias("b"), F.col("grams").alias("grams_b")), "b")
-        return stored(whole.mapInArrow(_verify, f"a {id_type}, b {id_type}, linked boolean"), "pairs")
-
-    decided = docs.sparkSession.createDataFrame([], f"a {id_type}, b {id_type}, linked boolean")
-    parts = docs.sparkSession.createDataFrame([], f"id {id_type}, component {id_type}")
-    for turn in range(LEADER_ROUNDS + 1):
-        placed = tiles.join(parts, "id", "left").withColumn("part", F.coalesce("component", "id")).drop("component")
-        mixed = placed.groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi").select("key")
-        placed = stored(placed.join(mixed, "key"), "mixed-tiles")
-        if placed.isEmpty():
-            break
-        reach = F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band")
-        if turn < LEADER_ROUNDS:  # one leader for each tile and band, another in each round
-            rank = F.xxhash64("id", F.lit(turn))
-            others = placed.groupBy("key", "band").agg(F.min_by(F.struct("id", "part"), rank).alias("l")).select("key", reach, F.col("l.id").alias("other"), F.col("l.part").alias("other_part"))
-        else:
-            others = placed.select("key", reach, F.col("id").alias("other"), F.col("part").alias("other_part"))
-        pairs = placed.join(others, ["key", "band"]).filter("part <> other_part")
-        pairs = pairs.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
-        decided = decided.union(decide(pairs.join(decided, ["a", "b"], "left_anti")))
-        parts = connected_components(decided.filter("linked"), "a", "b")
+        return stored(whole.mapInArrow(_verify, "a long, b long, linked boolean").filter("linked").select("a", "b"), "links")
+
+    # Each text and the most central one of its tiles, in its own or a neighbouring size band.
+    weighed = tiles.join(met_nodes.select("id", "weight"), "id")
+    leaders = weighed.groupBy("key", "band").agg(F.max(F.struct("weight", "id")).alias("l"))
+    reach = F.explode(F.array(F.col("band") - 1, "band", F.col("band") + 1)).alias("band")
+    led = tiles.join(leaders.select("key", reach, F.col("l.id").alias("other")), ["key", "band"]).filter("id <> other")
+    led = led.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b")).distinct()
+    able = led.join(met_nodes.alias("x"), F.col("a") == F.col("x.id")).join(met_nodes.alias("y"), F.col("b") == F.col("y.id")).filter(_may_link("x", "y"))
+    links = decide(able.select("a", "b"))
+
+    # All texts of a tile that are in different components still.
+    parts = connected_components(links, "a", "b")
+    placed = met_nodes.join(parts, "id", "left").select("id", "n", "bits", "keys", F.coalesce("component", "id").alias("part"))
+    mixed = tiles.join(placed.select("id", "part"), "id").groupBy("key").agg(F.min("part").alias("lo"), F.max("part").alias("hi")).filter("lo < hi")
+    sides = F.ceil(F.col("texts") / SIDE).cast("int")
+    own = F.pmod(F.xxhash64("id"), sides).cast("int")
+    dealt = tiles.join(mixed, "key").select("id", "key", "tile", own.alias("side"), F.explode(F.sequence(F.lit(0), sides - 1)).alias("against"))
+    square = F.xxhash64("key", F.least("side", "against"), F.greatest("side", "against"))
+    rows = dealt.select("id", "tile", "side", square.alias("square")).join(placed, "id").repartition("square").sortWithinPartitions("square")
+    links = links.union(decide(rows.mapInArrow(_tile_pairs, "a long, b long")))
+    parts = connected_components(links, "a", "b")
+
     found = groups.join(parts.withColumnRenamed("id", "node"), "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
     out = sketches.select("id", *same).join(found, same, "left")
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))

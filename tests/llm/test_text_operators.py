@@ -97,6 +97,19 @@ def test_near_duplicates_equal_all_pairs(spark, sample):
     assert got == jaccard_components(texts)
 
 
+def test_large_tiles_are_split(spark, monkeypatch):
+    rng, base = random.Random(8), [f"t{i}" for i in range(60)]
+    texts = []
+    for _ in range(90):
+        copy = list(base)
+        for _ in range(rng.randrange(4)):
+            copy[rng.randrange(60)] = f"n{rng.randrange(40)}"
+        texts.append(" ".join(copy))
+    monkeypatch.setattr(ngram_join, "SIDE", 7)
+    got = {r.doc_id: (r.n_shingles, r.component_id) for r in ngram_join.near_duplicates(frame(spark, texts)).collect()}
+    assert got == jaccard_components(texts) and len({c for _, c in got.values()}) > 5
+
+
 def test_near_duplicates_of_nothing(spark):
     assert ngram_join.near_duplicates(frame(spark, ["a"]).limit(0)).count() == 0
 
