@@ -72,12 +72,15 @@ def compact(
             F.lit(1), F.floor(F.sum("rows").over(whole) * F.lit(target_bytes) / F.sum("bytes").over(whole))
         ).cast("bigint").alias("_per_file"),
         F.ceil(F.sum("rows").over(whole) / F.greatest(F.lit(1), F.floor(F.sum("rows").over(whole) * F.lit(target_bytes) / F.sum("bytes").over(whole)))).alias("_chunks"),
-    ).cache()
-    chunks = files.select(*part, "_chunks").distinct().select(F.sum("_chunks")).first()[0] or 1
-    placed = located.join(files.select("_file", "_offset", "_per_file"), "_file").withColumn(
-        "_chunk", F.floor((F.col("_offset") + F.col("_index")) / F.col("_per_file"))
     )
-    out = placed.repartition(int(chunks), *[F.col(c) for c in part], F.col("_chunk")).select(*table.columns)
+    # Runs are numbered through all partitions, and each goes to the task of its number.
+    opens = F.when(F.row_number().over(Window.partitionBy(*part).orderBy("_file")) == 1, F.col("_chunks")).otherwise(0)
+    through = Window.orderBy(*part, "_file").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    files = files.withColumn("_opens", opens).withColumn("_base", F.sum("_opens").over(through) - F.col("_chunks")).cache()
+    chunks = files.select(F.sum("_opens")).first()[0] or 1
+    placed = located.join(files.select("_file", "_offset", "_per_file", "_base"), "_file")
+    run = F.col("_base") + F.floor((F.col("_offset") + F.col("_index")) / F.col("_per_file"))
+    out = placed.repartitionById(int(chunks), run.cast("int")).select(*table.columns)
     writer = out.write.mode("errorifexists")
     if part:
         writer = writer.partitionBy(*part)

@@ -201,7 +201,13 @@ def reload_window(
     carried = current.filter(F.col(day_col).cast("string").isin(days) & ~in_slice)
     fresh = source.filter(in_slice).withColumn(day_col, F.to_date(ts))
     rewritten = carried.unionByName(fresh.select(*current.columns)).checkpoint()
+    day = F.col(day_col).cast("string")
+    held = {r[0] for r in current.filter(day.isin(days)).select(day).distinct().collect()}
+    filled = {r[0] for r in rewritten.select(day).distinct().collect()}
     rewritten.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(day_col).parquet(target)
+    # Dynamic overwrite leaves days alone that got no rows; theirs are replaced by none.
+    for emptied in sorted(held - filled):
+        current.drop(day_col).limit(0).write.mode("overwrite").parquet(f"{target}/{day_col}={emptied}")
     return spark.read.parquet(target)
 
 

@@ -3,11 +3,13 @@
 The state holds mergeable partials only (row count, sum, minimum, maximum), never a
 mean, so any split of the input folds to the same answer as one pass. Min and max
 cannot be retracted: an append-only source is assumed, as for materialized views over
-ingested data. Progress is tracked by arrival position, not event time.
+ingested data. Progress is tracked by row identity, so a row that arrives late, or in a file
+with older times, is folded in once like any other.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -64,38 +66,50 @@ def build(rows: DataFrame, keys: Sequence, value: str, since: Column | None = No
 
 
 class MaintainedAggregate:
-    """A stored partial state plus the arrival position it has folded up to."""
+    """A stored partial state plus the identities of the rows that it holds.
 
-    def __init__(self, spark, root: str, keys: Sequence[str], value: str, position: str):
-        self.table = VersionedTable(spark, root)
+    ``identity`` names the columns that identify a row. The identities of each refresh lie
+    in a folder of their own, which the state's commit names, so state and progress change
+    together.
+    """
+
+    def __init__(self, spark, root: str, keys: Sequence[str], value: str, position: str, identity: Sequence[str]):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.table = VersionedTable(spark, f"{self.root}/state")
         self.keys = list(keys)
         self.value = value
         self.position = position
-
-    def folded_upto(self):
-        mark = self.table.last_metrics().get("position")
-        return None if mark in (None, "") else mark
+        self.identity = list(identity)
+
+    def _folded_parts(self) -> list[str]:
+        return [p for p in str(self.table.last_metrics().get("folded") or "").split(",") if p] if self.table.exists() else []
+
+    def unfolded(self, rows: DataFrame) -> DataFrame:
+        """The rows that the stored state doesn't hold yet."""
+        parts = self._folded_parts()
+        if not parts:
+            return rows
+        held = self.spark.read.parquet(*(f"{self.root}/folded/{p}" for p in parts))
+        return rows.join(held, self.identity, "left_anti")
+
+    def _commit(self, new: DataFrame, base: DataFrame | None, operation: str, parts: list[str]) -> None:
+        part = uuid.uuid4().hex[:12]
+        new.select(*self.identity).write.parquet(f"{self.root}/folded/{part}")
+        delta = partials(new, self.keys, self.value)
+        self.table.commit(delta if base is None else fold(base, delta, self.keys), operation, {"folded": ",".join([*parts, part])})
 
     def rebuild(self, rows: DataFrame) -> None:
         """Create or rebuild from scratch over every row present now."""
-        upper = rows.select(F.max(self.position).cast("string")).first()[0]
-        state = partials(rows.filter(F.col(self.position) <= F.lit(upper).cast("timestamp")), self.keys, self.value)
-        self.table.commit(state, "rebuild", {"position": upper or ""})
+        self._commit(rows, None, "rebuild", [])
 
     def refresh(self, rows: DataFrame, upto: str | None = None) -> int:
-        """Fold in rows that arrived after the stored position, up to a bound fixed now."""
-        after = self.folded_upto()
-        pos = F.col(self.position)
-        bound = rows if upto is None else rows.filter(pos <= F.lit(upto).cast("timestamp"))
-        upper = bound.select(F.max(self.position).cast("string")).first()[0]
-        if upper is None or (after is not None and upper <= after):
+        """Fold in the rows that aren't held yet (those with a position up to ``upto``)."""
+        bound = rows if upto is None else rows.filter(F.col(self.position) <= F.lit(upto).cast("timestamp"))
+        new = self.unfolded(bound).checkpoint()
+        if new.isEmpty():
             return 0
-        new = rows.filter(pos <= F.lit(upper).cast("timestamp"))
-        if after is not None:
-            new = new.filter(pos > F.lit(after).cast("timestamp"))
-        delta = partials(new, self.keys, self.value)
-        state = fold(self.table.read(), delta, self.keys) if self.table.exists() else delta
-        self.table.commit(state, "refresh", {"position": upper})
+        self._commit(new, self.table.read() if self.table.exists() else None, "refresh", self._folded_parts())
         return 1
 
     def state(self) -> DataFrame:
@@ -103,7 +117,5 @@ class MaintainedAggregate:
 
     def read(self, rows: DataFrame) -> DataFrame:
         """The stored state plus rows not yet folded in (nothing is written)."""
-        after = self.folded_upto()
-        tail = rows if after is None else rows.filter(F.col(self.position) > F.lit(after).cast("timestamp"))
-        delta = partials(tail, self.keys, self.value)
+        delta = partials(self.unfolded(rows), self.keys, self.value)
         return fold(self.state(), delta, self.keys) if self.table.exists() else delta

@@ -118,7 +118,9 @@ def replicate(
     bounded = log if until is None else log.filter(F.col("tran_end_time") <= F.lit(until).cast("timestamp"))
     top = bounded.select(F.max(pos).alias("p")).first().p
     if top is None:
-        return {"applied": 0}
+        if not table.exists():
+            table.commit(state, "snapshot", {})
+        return {"deletes": 0, "inserts": 0, "updates": 0}
     upper = F.struct(F.lit(top.start_lsn).alias("start_lsn"), F.lit(top.seqval).alias("seqval"), F.lit(top.operation).alias("operation"))
     batch = log.filter(pos <= upper)
     if after is not None:

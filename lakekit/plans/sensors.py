@@ -140,7 +140,7 @@ def hourly_rows(r: DataFrame) -> DataFrame:
 
 def sensor_hourly_mv(spark: SparkSession, base: str) -> DataFrame:
     rows = hourly_rows(readings(spark, base)).checkpoint()
-    agg = mv.MaintainedAggregate(spark, work_dir(spark, "hourly-mv"), HOURLY_KEYS, "temperature", "enqueued_at")
+    agg = mv.MaintainedAggregate(spark, work_dir(spark, "hourly-mv"), HOURLY_KEYS, "temperature", "enqueued_at", MESSAGE_KEY)
     agg.refresh(rows, upto=MV_SPLIT)
     state = agg.read(rows)
     return mv.finalize(mv.reaggregate(state, ["device_id", "hour_start"]), ["device_id", "hour_start"])
@@ -155,7 +155,7 @@ def sensor_mv_backfill(spark: SparkSession, base: str) -> DataFrame:
 def sensor_mv_reaggregate(spark: SparkSession, base: str) -> DataFrame:
     """Daily per-location temperatures answered from the stored hourly state."""
     rows = hourly_rows(readings(spark, base)).checkpoint()
-    agg = mv.MaintainedAggregate(spark, work_dir(spark, "hourly-mv"), HOURLY_KEYS, "temperature", "enqueued_at")
+    agg = mv.MaintainedAggregate(spark, work_dir(spark, "hourly-mv"), HOURLY_KEYS, "temperature", "enqueued_at", MESSAGE_KEY)
     agg.rebuild(rows)
     daily = mv.reaggregate(agg.state(), ["location", F.to_date("hour_start").alias("day")])
     return mv.finalize(daily, ["location", "day"])

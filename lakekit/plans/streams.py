@@ -22,15 +22,17 @@ POLICY_SCHEMA = "event_id STRING, reading_ts TIMESTAMP, device_id INT, value DOU
 ROUTE_SINKS = ["readings", "alerts", "rejects"]
 
 
-def _glob(name: str) -> str:
-    return f"{name}.parquet"
+def _source(base: str, name: str) -> str:
+    """A table as a stream's source, be it one file or a folder of files. The braces make it
+    a pattern, which a stream needs to accept a single file."""
+    return f"{base}/{{{name}}}.parquet"
 
 
 def ingested_readings(spark: SparkSession, base: str, root: str) -> str:
     """Stream the telemetry table into a deduplicated readings table; return its path."""
     use_utc(spark)
     target = f"{root}/readings"
-    jobs.ingest_telemetry(spark, base, target, f"{root}/checkpoints/ingest", glob=_glob("bike_telemetry"))
+    jobs.ingest_telemetry(spark, _source(base, "bike_telemetry"), target, f"{root}/checkpoints/ingest")
     return target
 
 
@@ -55,13 +57,12 @@ def bike_hopping_stats(spark: SparkSession, base: str) -> DataFrame:
 
 
 def bike_sliding_stats(spark: SparkSession, base: str) -> DataFrame:
-    """Trailing 10-minute statistics per reading, emitted by a stream and drained at the end."""
+    """Trailing 10-minute statistics per reading, kept up to date by a stream."""
     use_utc(spark)
     root = work_dir(spark, "sliding")
     jobs.sliding_stats_stream(
-        spark, base, f"{root}/sliding", f"{root}/checkpoints/sliding", glob=_glob("bike_telemetry")
+        spark, _source(base, "bike_telemetry"), f"{root}/sliding", f"{root}/checkpoints/sliding"
     )
-    jobs.drain_sliding_stats(spark, f"{root}/sliding")
     return jobs.sliding_stats(spark, f"{root}/sliding")
 
 
@@ -69,8 +70,8 @@ def bike_latest_position(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = work_dir(spark, "latest-position")
     jobs.upsert_latest_stream(
-        spark, base, f"{root}/positions", f"{root}/checkpoints/positions", jobs.TELEMETRY_SCHEMA,
-        "bike_id", ["event_ts", "msg_id"], bikes.POSITION_COLUMNS, glob=_glob("bike_telemetry"),
+        spark, _source(base, "bike_telemetry"), f"{root}/positions", f"{root}/checkpoints/positions", jobs.TELEMETRY_SCHEMA,
+        "bike_id", ["event_ts", "msg_id"], bikes.POSITION_COLUMNS,
     )
     return jobs.upserted(spark, f"{root}/positions", "bike_id", ["event_ts", "msg_id"], bikes.POSITION_COLUMNS)
 
@@ -90,8 +91,7 @@ def customer_feed_stream_apply(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = work_dir(spark, "feed-apply")
     jobs.apply_feed_stream(
-        spark, base, f"{root}/customers", f"{root}/checkpoints/feed", "customer_id", FEED_VALUES,
-        glob=_glob("customer_change_feed"),
+        spark, _source(base, "customer_change_feed"), f"{root}/customers", f"{root}/checkpoints/feed", "customer_id", FEED_VALUES,
     )
     return jobs.applied_feed(spark, f"{root}/customers", "customer_id", FEED_VALUES)
 
@@ -109,8 +109,8 @@ def sensor_update_policy(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = work_dir(spark, "update-policy")
     jobs.update_policy_stream(
-        spark, base, f"{root}/raw", f"{root}/derived", f"{root}/failures", f"{root}/checkpoints/policy",
-        positive_readings, POLICY_SCHEMA, glob=_glob("device_messages"),
+        spark, _source(base, "device_messages"), f"{root}/raw", f"{root}/derived", f"{root}/failures", f"{root}/checkpoints/policy",
+        positive_readings, POLICY_SCHEMA,
     )
     return spark.read.schema(POLICY_SCHEMA).parquet(f"{root}/derived").drop("batch_id")
 
@@ -143,13 +143,12 @@ def rejected_flag(batch: DataFrame) -> DataFrame:
 
 
 def sensor_file_manifest(spark: SparkSession, base: str) -> DataFrame:
-    """Per landing file, recorded once: deliveries, distinct messages, rejected messages."""
+    """Per landing file: deliveries, distinct messages, rejected messages."""
     use_utc(spark)
     root = work_dir(spark, "manifest")
     jobs.file_manifest_stream(
-        spark, base, f"{root}/files", f"{root}/checkpoints/manifest", rejected_flag, glob=_glob("device_messages")
+        spark, _source(base, "device_messages"), f"{root}/files", f"{root}/checkpoints/manifest", rejected_flag
     )
-    jobs.drain_file_manifest(spark, f"{root}/files")
     return jobs.file_manifest(spark, f"{root}/files")
 
 
@@ -157,7 +156,7 @@ def sensor_stream_route(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     root = work_dir(spark, "route")
     sinks = {name: f"{root}/{name}" for name in ROUTE_SINKS}
-    jobs.route_stream(spark, base, sinks, f"{root}/checkpoints/route", classify_messages, glob=_glob("device_messages"))
+    jobs.route_stream(spark, _source(base, "device_messages"), sinks, f"{root}/checkpoints/route", classify_messages)
     parts = [read_batches(spark, path) for path in sinks.values()]
     out = None
     for p in parts:
@@ -175,18 +174,16 @@ SALES_STREAM_SCHEMA = (
 
 
 def bike_session_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Bike sessions (closed after more than 30 idle minutes) emitted by a stream once the
-    watermark, 10 minutes behind the greatest event time, has passed their end."""
+    """Bike sessions (closed after more than 30 idle minutes), kept by Spark's session windows.
+
+    The stream has no watermark and writes its whole result each time, so late readings
+    still join their session and sessions that are open at the end are there too.
+    """
     root = work_dir(spark, "session-stream")
     readings = jobs.file_stream(spark, ingested_readings(spark, base, root), jobs.TELEMETRY_SCHEMA)
-    sessions = jobs.session_stats_stream(readings, "bike_id", "event_ts", "30 minutes", "10 minutes")
-    target = f"{root}/sessions"
-
-    def handle(batch: DataFrame, batch_id: int) -> None:
-        jobs.write_batch(batch, target, batch_id)
-
-    jobs.run_batches(sessions, handle, f"{root}/checkpoints/sessions")
-    return jobs.read_table_batches(spark, target).select(
+    sessions = jobs.session_stats_stream(readings, "bike_id", "event_ts", "30 minutes")
+    jobs.write_aggregate(sessions, f"{root}/sessions", f"{root}/checkpoints/sessions", mode="complete")
+    return jobs.newest_result(spark, f"{root}/sessions").select(
         "bike_id", "session_start", F.col("last_event").alias("session_end"), "readings", "avg_speed", "moving"
     )
 
@@ -196,7 +193,7 @@ def sales_channel_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     emitted in update mode (only the channels a micro-batch changed)."""
     use_utc(spark)
     root = work_dir(spark, "channel-counts")
-    stream = jobs.file_stream(spark, base, SALES_STREAM_SCHEMA, glob=_glob("sale_records"))
+    stream = jobs.file_stream(spark, _source(base, "sale_records"), SALES_STREAM_SCHEMA)
     counts = stream.groupBy("channel").agg(
         F.count(F.lit(1)).alias("sales"), F.sum("amount").alias("total_amount")
     )

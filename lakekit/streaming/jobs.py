@@ -2,10 +2,9 @@
 
 Each job takes source and target locations and run parameters, keeps its progress in a
 checkpoint folder, and writes through idempotent micro-batch sinks (see ``runner``), so
-stopping and restarting at any point neither loses nor repeats input. State that must
-survive between micro-batches (open windows, latest rows per key) is stored as one
-folder per batch id; a micro-batch reads the newest state written before it, so a
-replayed batch recomputes from the same input.
+stopping and restarting at any point neither loses nor repeats input. A micro-batch
+appends what it adds (partial counts, changed rows); readers fold the parts. Results so
+depend on the input alone, not on how it was cut into micro-batches or ordered.
 """
 
 from __future__ import annotations
@@ -19,6 +18,7 @@ from lakekit.functions.dates import hour_start, window_starts
 from lakekit.functions.text import normalize_label
 from lakekit.operators import cdc
 from lakekit.operators.clean import first_delivery
+from lakekit.operators.windows import trailing_stats
 from lakekit.streaming.runner import BATCH_COLUMN, file_stream, read_batches, run_batches, write_batch
 
 TELEMETRY_SCHEMA = (
@@ -33,15 +33,6 @@ FEED_SCHEMA = (
 MESSAGE_SCHEMA = "partition_id INT, offset BIGINT, enqueued_at TIMESTAMP, landing_file STRING, body STRING"
 
 
-def latest_state(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The state folder written by the newest micro-batch (before ``before``)."""
-    states = read_batches(spark, root, before=before)
-    if states is None:
-        return None
-    newest = states.select(F.max(BATCH_COLUMN)).scalar()
-    return states.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
-
-
 # --- telemetry ingestion ----------------------------------------------------------------
 
 
@@ -50,34 +41,26 @@ def ingest_telemetry(
     source: str,
     target: str,
     checkpoint: str,
-    glob: str | None = None,
     max_files: int | None = None,
     trigger: str = "available_now",
     interval: str = "1 minute",
-    redelivery_horizon_s: int | None = None,
 ):
     """Typed, deduplicated telemetry: one row per ``msg_id`` from its first delivery.
 
     Each micro-batch keeps a message's delivery with the least ``ingest_ts``, drops
     messages already in the target (an anti-join reading only the ``msg_id`` column),
-    lower-cases and trims ``status`` and appends. With ``redelivery_horizon_s`` only
-    target rows ingested within that horizon before the batch are checked; the filter
-    on ``ingest_ts`` reaches the Parquet scan, so files of older micro-batches are
-    skipped by their statistics. Without it every earlier message is checked (exact
-    for any redelivery delay).
+    lower-cases and trims ``status`` and appends. Every earlier message is checked, so a
+    redelivery may come at any delay.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         firsts = first_delivery(batch, "msg_id", "ingest_ts").withColumn("status", normalize_label("status"))
         seen = read_batches(spark, target, before=batch_id)
         if seen is not None:
-            if redelivery_horizon_s is not None:
-                since = batch.select(F.min("ingest_ts")).scalar() - F.make_dt_interval(secs=F.lit(redelivery_horizon_s))
-                seen = seen.filter(F.col("ingest_ts") >= since)
             firsts = firsts.join(seen.select("msg_id"), "msg_id", "left_anti")
         write_batch(firsts.select(*TELEMETRY_COLUMNS), target, batch_id)
 
-    stream = file_stream(spark, source, TELEMETRY_SCHEMA, glob=glob, max_files=max_files)
+    stream = file_stream(spark, source, TELEMETRY_SCHEMA, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger, interval)
 
 
@@ -107,15 +90,6 @@ def window_partials(rows: DataFrame, size_s: int, slide_s: int, lateness_s: int)
     )
 
 
-def fold_partials(a: DataFrame, b: DataFrame) -> DataFrame:
-    return a.unionByName(b).groupBy("bike_id", "window_start", "window_end").agg(
-        F.sum("readings").alias("readings"),
-        F.sum("speed_sum").alias("speed_sum"),
-        F.sum("speed_n").alias("speed_n"),
-        F.max("max_speed").alias("max_speed"),
-    )
-
-
 def windowed_stats_stream(
     spark: SparkSession,
     source: str,
@@ -127,54 +101,30 @@ def windowed_stats_stream(
     max_files: int | None = None,
     trigger: str = "available_now",
 ):
-    """Per-bike window statistics from a stream of readings in arrival order.
+    """Per-bike window statistics from a stream of deduplicated readings.
 
-    A reading counts in a window when ``ingest_ts <= window_end + lateness``. Open
-    windows are kept as partial sums; once the greatest ingest time seen passes a
-    window's end plus the lateness, no later reading can count, so the window is
-    appended to ``<target>/final`` and its state is released.
+    A reading counts in a window when ``ingest_ts <= window_end + lateness``; that depends
+    on the reading alone. Each micro-batch appends its partial sums, and
+    ``windowed_stats`` adds them up per window.
     """
-    open_root, final_root, seen_root = f"{target}/open", f"{target}/final", f"{target}/progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        new = window_partials(batch, size_s, slide_s, lateness_s)
-        prior = latest_state(spark, open_root, before=batch_id)
-        merged = new if prior is None else fold_partials(prior, new)
-        progress = latest_state(spark, seen_root, before=batch_id)
-        seen = batch.select(F.max("ingest_ts").alias("seen_upto"))
-        if progress is not None:
-            seen = seen.unionByName(progress).agg(F.max("seen_upto").alias("seen_upto"))
-        seen = seen.checkpoint()
-        upto = seen.select("seen_upto").scalar()
-        closes = F.col("window_end") + F.make_dt_interval(secs=F.lit(lateness_s)) < upto
-        merged = merged.checkpoint()
-        write_batch(merged.filter(closes), final_root, batch_id)
-        write_batch(merged.filter(~closes | upto.isNull()), open_root, batch_id)
-        write_batch(seen, seen_root, batch_id)
+        write_batch(window_partials(batch, size_s, slide_s, lateness_s), target, batch_id)
 
     stream = file_stream(spark, source, TELEMETRY_SCHEMA, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger)
 
 
 def windowed_stats(spark: SparkSession, target: str) -> DataFrame:
-    """Closed windows plus those still open, with their statistics."""
-    final = read_batches(spark, f"{target}/final", schema=PARTIAL_SCHEMA)
-    parts = [] if final is None else [final.select(*_partial_cols())]
-    open_state = latest_state(spark, f"{target}/open")
-    if open_state is not None:
-        parts.append(open_state.select(*_partial_cols()))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out.select(
-        "bike_id", "window_start", "window_end", "readings",
-        F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n")).alias("avg_speed"),
-        "max_speed",
+    """One row per bike and window over all micro-batches so far."""
+    folded = spark.read.schema(PARTIAL_SCHEMA).parquet(target).groupBy("bike_id", "window_start", "window_end").agg(
+        F.sum("readings").alias("readings"),
+        F.sum("speed_sum").alias("speed_sum"),
+        F.sum("speed_n").alias("speed_n"),
+        F.max("max_speed").alias("max_speed"),
     )
-
-
-def _partial_cols():
-    return [c.split()[0] for c in PARTIAL_SCHEMA.split(", ")]
+    avg_speed = F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n"))
+    return folded.select("bike_id", "window_start", "window_end", "readings", avg_speed.alias("avg_speed"), "max_speed")
 
 
 # --- latest row per key --------------------------------------------------------------
@@ -189,7 +139,6 @@ def upsert_latest_stream(
     key: str,
     order: Sequence[str],
     columns: Sequence[str],
-    glob: str | None = None,
     max_files: int | None = None,
     trigger: str = "available_now",
 ):
@@ -205,7 +154,7 @@ def upsert_latest_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(latest_rows(batch.select(*cols), key, order), target, batch_id)
 
-    stream = file_stream(spark, source, schema, glob=glob, max_files=max_files)
+    stream = file_stream(spark, source, schema, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger)
 
 
@@ -231,7 +180,6 @@ def apply_feed_stream(
     checkpoint: str,
     key: str,
     values: Sequence[str],
-    glob: str | None = None,
     max_files: int | None = None,
     trigger: str = "available_now",
 ):
@@ -253,7 +201,7 @@ def apply_feed_stream(
         )
         write_batch(_deciding(ranked, key, values), target, batch_id)
 
-    stream = file_stream(spark, source, FEED_SCHEMA, glob=glob, max_files=max_files)
+    stream = file_stream(spark, source, FEED_SCHEMA, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger)
 
 
@@ -316,13 +264,14 @@ def serving_view(spark: SparkSession, batch_layer: str, speed_layer: str, cutoff
 # --- ingest-time policies and routing ------------------------------------------------
 
 
-def deduplicated_messages(stream: DataFrame, delay: str = "2 hours") -> DataFrame:
-    """Drop redelivered broker messages (same partition, offset and arrival time).
+def deduplicated_messages(stream: DataFrame) -> DataFrame:
+    """Drop redelivered broker messages (same partition and offset), however late they come.
 
-    The arrival time is part of the key, so state is released once the watermark on
-    it passes.
+    Spark's state store keeps every message's identity, since a watermark would drop late
+    messages with the copies. Large streams should use the RocksDB state store, which holds
+    this state on disk.
     """
-    return stream.withWatermark("enqueued_at", delay).dropDuplicates(["partition_id", "offset", "enqueued_at"])
+    return stream.dropDuplicates(["partition_id", "offset"])
 
 
 class PolicyError(RuntimeError):
@@ -341,7 +290,6 @@ def update_policy_stream(
     enabled: bool = True,
     transactional: bool = True,
     keep_raw: bool = True,
-    glob: str | None = None,
     max_files: int | None = None,
     trigger: str = "available_now",
 ):
@@ -375,11 +323,11 @@ def update_policy_stream(
                 write_batch(batch, raw_target, batch_id)
             try:
                 write_batch(derive_checked(batch), derived_target, batch_id)
-            except PolicyError as err:
+            except Exception as err:  # a wrong schema as well as a row that can't be derived
                 failure = spark.createDataFrame([(batch_id, str(err))], "batch BIGINT, error STRING")
                 write_batch(failure, failures_target, batch_id)
 
-    stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, glob=glob, max_files=max_files))
+    stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files))
     return run_batches(stream, handle, checkpoint, trigger)
 
 
@@ -389,7 +337,6 @@ def route_stream(
     sinks: dict[str, str],
     checkpoint: str,
     classify: Callable[[DataFrame], DataFrame],
-    glob: str | None = None,
     max_files: int | None = None,
     trigger: str = "available_now",
 ):
@@ -407,7 +354,7 @@ def route_stream(
         finally:
             routed.unpersist()
 
-    stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, glob=glob, max_files=max_files))
+    stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files))
     return run_batches(stream, handle, checkpoint, trigger)
 
 
@@ -420,13 +367,12 @@ def decode(stream: DataFrame, body: str, schema: str, keep: Sequence[str] = ())
     return parsed.select(*keep, "_msg.*")
 
 
-def session_stats_stream(stream: DataFrame, key: str, ts: str, gap: str, delay: str | None) -> DataFrame:
-    """Sessions closed by more than ``gap`` idle time, emitted once final (append mode).
+def session_stats_stream(stream: DataFrame, key: str, ts: str, gap: str, delay: str | None = None) -> DataFrame:
+    """Sessions closed by more than ``gap`` idle time, from Spark's session windows.
 
-    ``session_end`` is the session window's end (last event plus the gap). Spark keeps
-    each open session in its state store and releases it once the watermark (greatest
-    event time minus ``delay``) passes the window's end; later events are dropped.
-    With ``delay=None`` the stream already carries its watermark.
+    ``session_end`` is the session window's end (last event plus the gap). With ``delay``,
+    events further behind the greatest event time are dropped and a session can be emitted
+    once (append mode); without it every event counts (complete mode).
     """
     marked = stream if delay is None else stream.withWatermark(ts, delay)
     return (
@@ -471,7 +417,6 @@ def aggregate_policy_stream(
     target: str,
     checkpoint: str,
     partial: Callable[[DataFrame], DataFrame],
-    glob: str | None = None,
     max_files: int | None = None,
     trigger: str = "available_now",
 ):
@@ -481,22 +426,13 @@ def aggregate_policy_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial(batch), target, batch_id)
 
-    stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, glob=glob, max_files=max_files))
+    stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files))
     return run_batches(stream, handle, checkpoint, trigger)
 
 
 # --- per-reading trailing statistics -------------------------------------------------
 
-SLIDING_BUFFER = "msg_id STRING, bike_id STRING, event_ts TIMESTAMP, speed DOUBLE, emitted BOOLEAN"
-
-
-def _trailing(rows: DataFrame, span_s: int) -> DataFrame:
-    from lakekit.operators.windows import trailing_stats
-
-    return trailing_stats(
-        rows, ["bike_id"], "event_ts", span_s,
-        {"readings_10m": F.count(F.lit(1)), "avg_speed_10m": F.avg("speed")},
-    )
+SLIDING_SCHEMA = "msg_id STRING, bike_id STRING, event_ts TIMESTAMP, readings_10m BIGINT, avg_speed_10m DOUBLE"
 
 
 def sliding_stats_stream(
@@ -505,85 +441,54 @@ def sliding_stats_stream(
     target: str,
     checkpoint: str,
     span_s: int = 600,
-    delay_s: int = 7 * 86400,
-    glob: str | None = None,
     max_files: int | None = None,
     trigger: str = "available_now",
 ):
     """Per reading, count and mean speed of the bike's readings in [t - span, t], as a stream.
 
-    Readings are buffered per bike. The watermark is the greatest event time seen minus
-    ``delay_s``; a reading is emitted (appended to ``<target>/emitted``) once the
-    watermark reaches it, since every reading of its window has arrived by then, and
-    buffered readings older than the watermark minus the span are evicted. Readings
-    later than the delay are counted with whatever part of their window is still held.
-    ``drain_sliding_stats`` emits what is still buffered when the input has ended.
+    A late reading changes the statistics of those up to ``span_s`` after it. Each
+    micro-batch therefore stores its new readings, and computes again the readings of its
+    bikes in the time slots it touched; ``sliding_stats`` takes the newest result per
+    reading. There is no lateness bound.
     """
-    buffer_root, out_root, seen_root = f"{target}/buffer", f"{target}/emitted", f"{target}/progress"
+    readings_root, results_root = f"{target}/readings", f"{target}/results"
+    slot = F.floor(F.unix_timestamp("event_ts") / span_s)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         arrived = first_delivery(batch.select("msg_id", "bike_id", "event_ts", "speed", "ingest_ts"), "msg_id", "ingest_ts")
-        prior = latest_state(spark, buffer_root, before=batch_id)
-        fresh = arrived.select("msg_id", "bike_id", "event_ts", "speed", F.lit(False).alias("emitted"))
-        if prior is not None:
-            fresh = fresh.join(prior.select("msg_id"), "msg_id", "left_anti")
-            buffered = prior.unionByName(fresh)
-        else:
-            buffered = fresh
-        progress = latest_state(spark, seen_root, before=batch_id)
-        seen = batch.select(F.max("event_ts").alias("seen_upto"))
-        if progress is not None:
-            seen = seen.unionByName(progress).agg(F.max("seen_upto").alias("seen_upto"))
-        seen = seen.checkpoint()
-        watermark = seen.select(F.col("seen_upto") - F.make_dt_interval(secs=F.lit(delay_s))).scalar()
-        buffered = buffered.checkpoint()
-        ready = ~F.col("emitted") & (F.col("event_ts") <= watermark)
-        stats = _trailing(buffered.withColumn("_ready", ready), span_s).filter(F.col("_ready"))
-        write_batch(stats.select("msg_id", "bike_id", "event_ts", "readings_10m", "avg_speed_10m"), out_root, batch_id)
-        keep = F.col("event_ts") >= watermark - F.make_dt_interval(secs=F.lit(span_s))
-        kept = buffered.withColumn("emitted", F.col("emitted") | F.coalesce(ready, F.lit(False))).filter(keep)
-        write_batch(kept, buffer_root, batch_id)
-        write_batch(seen, seen_root, batch_id)
-
-    stream = file_stream(spark, source, TELEMETRY_SCHEMA, glob=glob, max_files=max_files)
-    return run_batches(stream, handle, checkpoint, trigger)
-
+        arrived = arrived.select("msg_id", "bike_id", "event_ts", "speed").withColumn("slot", slot)
+        known = read_batches(spark, readings_root, before=batch_id)
+        if known is not None:
+            arrived = arrived.join(known.select("msg_id"), "msg_id", "left_anti")
+        write_batch(arrived, readings_root, batch_id)
+        stored = read_batches(spark, readings_root, before=batch_id + 1)
+        new = stored.filter(F.col(BATCH_COLUMN) == batch_id)
+        # A slot's readings are computed again for arrivals in it or the one before, and
+        # need those of the slot before as context.
+        offsets = F.explode(F.array(*(F.struct(F.lit(d).alias("d"), F.lit(d >= 0).alias("again")) for d in (-1, 0, 1)))).alias("o")
+        touched = new.select("bike_id", "slot").distinct().select("bike_id", "slot", offsets)
+        touched = touched.groupBy("bike_id", (F.col("slot") + F.col("o.d")).alias("slot")).agg(F.bool_or("o.again").alias("again"))
+        rows = stored.join(touched, ["bike_id", "slot"]).select("msg_id", "bike_id", "event_ts", "speed", "again")
+        stats = trailing_stats(
+            rows, ["bike_id"], "event_ts", span_s,
+            {"readings_10m": F.count(F.lit(1)), "avg_speed_10m": F.avg("speed")},
+        )
+        stats = stats.filter("again").select("msg_id", "bike_id", "event_ts", "readings_10m", "avg_speed_10m")
+        write_batch(stats, results_root, batch_id)
 
-def drain_sliding_stats(spark: SparkSession, target: str, span_s: int = 600) -> None:
-    """Emit every reading still buffered once the input has ended (a rerun rewrites the
-    same final folder)."""
-    buffered = latest_state(spark, f"{target}/buffer")
-    if buffered is None:
-        return
-    stats = _trailing(buffered, span_s).filter(~F.col("emitted"))
-    stats.select("msg_id", "bike_id", "event_ts", "readings_10m", "avg_speed_10m").write.mode("overwrite").parquet(
-        f"{target}/emitted/batch_id=999999999"
-    )
+    stream = file_stream(spark, source, TELEMETRY_SCHEMA, max_files=max_files)
+    return run_batches(stream, handle, checkpoint, trigger)
 
 
 def sliding_stats(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.schema(
-        "msg_id STRING, bike_id STRING, event_ts TIMESTAMP, readings_10m BIGINT, avg_speed_10m DOUBLE"
-    ).parquet(f"{target}/emitted").select("msg_id", "bike_id", "event_ts", "readings_10m", "avg_speed_10m")
+    """The newest statistics of each reading."""
+    results = spark.read.schema(f"{SLIDING_SCHEMA}, {BATCH_COLUMN} BIGINT").parquet(f"{target}/results")
+    newest = F.max_by(F.struct("bike_id", "event_ts", "readings_10m", "avg_speed_10m"), BATCH_COLUMN)
+    return results.groupBy("msg_id").agg(newest.alias("r")).select("msg_id", "r.*")
 
 
 # --- landing-file manifests ----------------------------------------------------------
 
-MANIFEST_STATE = (
-    "landing_file STRING, partition_id INT, offset BIGINT, rejected BOOLEAN, deliveries BIGINT, "
-    "first_enqueued TIMESTAMP, last_enqueued TIMESTAMP"
-)
-
-
-def _manifest_rows(state: DataFrame) -> DataFrame:
-    return state.groupBy("landing_file").agg(
-        F.sum("deliveries").alias("deliveries"),
-        F.count(F.lit(1)).alias("messages"),
-        F.count_if("rejected").alias("rejected"),
-        F.min("first_enqueued").alias("first_enqueued"),
-        F.max("last_enqueued").alias("last_enqueued"),
-    )
-
 
 def file_manifest_stream(
     spark: SparkSession,
@@ -591,70 +496,51 @@ def file_manifest_stream(
     target: str,
     checkpoint: str,
     classify: Callable[[DataFrame], DataFrame],
-    quiet_s: int = 600,
-    glob: str | None = None,
     max_files: int | None = None,
     trigger: str = "available_now",
 ):
-    """Record, once per landing file, what it held and how much of it was rejected.
-
-    ``classify`` adds a boolean ``rejected`` per message. Open files keep one state row
-    per distinct message (partition, offset) with its delivery count. A file is closed
-    once arrivals have moved ``quiet_s`` past its last message: its manifest row is
-    appended to ``<target>/manifest`` and its state dropped. Files already in the
-    manifest are never processed again. ``drain_file_manifest`` closes the open files
-    when the input has ended.
+    """Record what each landing file held and how much of it was rejected.
+
+    ``classify`` adds a boolean ``rejected`` per message. Each micro-batch appends the
+    deliveries it saw per file and message; ``file_manifest`` folds them, so that messages
+    which arrive late count in their file too.
     """
-    state_root, manifest_root, seen_root = f"{target}/open", f"{target}/manifest", f"{target}/progress"
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        rows = classify(batch)
-        done = read_batches(spark, manifest_root, before=batch_id)
-        if done is not None:
-            rows = rows.join(done.select("landing_file"), "landing_file", "left_anti")
-        partial = rows.groupBy("landing_file", "partition_id", "offset").agg(
+        seen = classify(batch).groupBy("landing_file", "partition_id", "offset").agg(
             F.bool_or("rejected").alias("rejected"),
             F.count(F.lit(1)).alias("deliveries"),
             F.min("enqueued_at").alias("first_enqueued"),
             F.max("enqueued_at").alias("last_enqueued"),
         )
-        prior = latest_state(spark, state_root, before=batch_id)
-        if prior is not None:
-            partial = prior.unionByName(partial).groupBy("landing_file", "partition_id", "offset").agg(
-                F.bool_or("rejected").alias("rejected"),
-                F.sum("deliveries").alias("deliveries"),
-                F.min("first_enqueued").alias("first_enqueued"),
-                F.max("last_enqueued").alias("last_enqueued"),
-            )
-        progress = latest_state(spark, seen_root, before=batch_id)
-        seen = batch.select(F.max("enqueued_at").alias("seen_upto"))
-        if progress is not None:
-            seen = seen.unionByName(progress).agg(F.max("seen_upto").alias("seen_upto"))
-        seen = seen.checkpoint()
-        upto = seen.select("seen_upto").scalar()
-        state = partial.checkpoint()
-        file_last = state.groupBy("landing_file").agg(F.max("last_enqueued").alias("_file_last"))
-        closing = file_last.filter(F.col("_file_last") + F.make_dt_interval(secs=F.lit(quiet_s)) < upto)
-        closed = state.join(closing.select("landing_file"), "landing_file", "left_semi")
-        write_batch(_manifest_rows(closed), manifest_root, batch_id)
-        write_batch(state.join(closing.select("landing_file"), "landing_file", "left_anti"), state_root, batch_id)
-        write_batch(seen, seen_root, batch_id)
-
-    stream = file_stream(spark, source, MESSAGE_SCHEMA, glob=glob, max_files=max_files)
+        write_batch(seen, target, batch_id)
+
+    stream = file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger)
 
 
-def drain_file_manifest(spark: SparkSession, target: str) -> None:
-    """Close every file still open once the input has ended (a rerun rewrites the same folder)."""
-    state = latest_state(spark, f"{target}/open")
-    if state is None:
-        return
-    _manifest_rows(state).write.mode("overwrite").parquet(f"{target}/manifest/batch_id=999999999")
+def file_manifest(spark: SparkSession, target: str) -> DataFrame:
+    """One row per landing file: deliveries, distinct and rejected messages, arrival times."""
+    messages = spark.read.parquet(target).groupBy("landing_file", "partition_id", "offset").agg(
+        F.bool_or("rejected").alias("rejected"),
+        F.sum("deliveries").alias("deliveries"),
+        F.min("first_enqueued").alias("first_enqueued"),
+        F.max("last_enqueued").alias("last_enqueued"),
+    )
+    return messages.groupBy("landing_file").agg(
+        F.sum("deliveries").alias("deliveries"),
+        F.count(F.lit(1)).alias("messages"),
+        F.count_if("rejected").alias("rejected"),
+        F.min("first_enqueued").alias("first_enqueued"),
+        F.max("last_enqueued").alias("last_enqueued"),
+    )
 
 
-def file_manifest(spark: SparkSession, target: str) -> DataFrame:
-    cols = ["landing_file", "deliveries", "messages", "rejected", "first_enqueued", "last_enqueued"]
-    return spark.read.parquet(f"{target}/manifest").select(*cols)
+def newest_result(spark: SparkSession, target: str) -> DataFrame:
+    """The current result of a complete-mode aggregate: what the last micro-batch wrote."""
+    written = spark.read.parquet(target)
+    newest = written.select(F.max(BATCH_COLUMN)).scalar()
+    return written.filter(F.col(BATCH_COLUMN) == newest).drop(BATCH_COLUMN)
 
 
 def latest_aggregate(spark: SparkSession, target: str, keys: Sequence[str]) -> DataFrame:

@@ -9,7 +9,9 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import StructType
 
@@ -21,13 +23,10 @@ def file_stream(
     source: str,
     schema: StructType | str,
     fmt: str = "parquet",
-    glob: str | None = None,
     max_files: int | None = None,
 ) -> DataFrame:
     """A stream over files arriving anywhere under ``source``, read with a declared schema."""
     reader = spark.readStream.schema(schema).format(fmt).option("recursiveFileLookup", "true")
-    if glob:
-        reader = reader.option("pathGlobFilter", glob)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", str(max_files))
     return reader.load(source)
@@ -44,16 +43,14 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> None:
 
 def read_batches(spark: SparkSession, root: str, schema: StructType | str | None = None, before: int | None = None) -> DataFrame | None:
     """Rows written by earlier micro-batches (all, or those before ``before``)."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
     try:
-        reader = spark.read
-        if schema is not None:
-            reader = reader.schema(schema)
         df = reader.parquet(root)
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":  # damaged state must not pass for none
+            raise
         return None
     if before is not None and BATCH_COLUMN in df.columns:
-        from pyspark.sql import functions as F
-
         df = df.filter(F.col(BATCH_COLUMN) < before)
     return df
 

@@ -144,7 +144,8 @@ def test_copy_reports_rows(spark, sales_path, tmp_path):
 @pytest.mark.parametrize("cut", ["2025-01-20 00:00:00", "2025-03-10 12:00:00"])
 def test_maintained_aggregate_equals_rebuild_for_any_split(spark, sales_path, tmp_path, cut):
     sales = spark.read.parquet(sales_path).filter(F.col("amount").isNotNull())
-    agg = mv.MaintainedAggregate(spark, str(tmp_path / cut.replace(":", "")), ["channel"], "amount", "ingested_at")
+    sales = sales.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    agg = mv.MaintainedAggregate(spark, str(tmp_path / cut.replace(":", "")), ["channel"], "amount", "ingested_at", ["row"])
     agg.refresh(sales, upto=cut)
     agg.refresh(sales, upto=cut)
     fresh = mv.finalize(agg.read(sales), ["channel"], "amount")
@@ -206,3 +207,34 @@ def test_incremental_mark_moves_only_after_the_target_write(spark, sales_path, t
     loads.incremental_load(spark, **args)
     assert loads.ControlTable(spark, args["control"]).mark("sales") is not None
     assert VersionedTable(spark, args["target"]).read().count() == spark.read.parquet(sales_path).select("sale_id").distinct().count()
+
+
+def test_late_rows_are_folded_into_an_aggregate_once(spark, tmp_path):
+    columns = "id INT, channel STRING, amount DOUBLE, at TIMESTAMP"
+    first = spark.createDataFrame([(1, "web", 1.0, None), (2, "web", 2.0, None)], columns).withColumn("at", F.lit("2025-01-05").cast("timestamp"))
+    older = spark.createDataFrame([(3, "web", 4.0, None)], columns).withColumn("at", F.lit("2025-01-01").cast("timestamp"))
+    agg = mv.MaintainedAggregate(spark, str(tmp_path / "agg"), ["channel"], "amount", "at", ["id"])
+    assert agg.refresh(first) == 1 and agg.refresh(first) == 0
+    both = first.union(older)
+    assert agg.read(both).first().total == 7.0
+    assert agg.refresh(both) == 1 and agg.refresh(both) == 0
+    assert (agg.state().first().readings, agg.state().first().total) == (3, 7.0)
+
+
+def test_reloading_an_empty_slice_removes_its_rows(spark, tmp_path):
+    target = str(tmp_path / "days")
+    rows = spark.sql("select id, timestamp'2025-01-01 12:00:00' + make_dt_interval(id) as at from range(4)").withColumn("day", F.to_date("at"))
+    rows.write.partitionBy("day").parquet(target)
+    out = loads.reload_window(spark, target, rows.drop("day").filter("id <> 1"), "at", "2025-01-02 00:00:00", "2025-01-03 00:00:00")
+    assert sorted(r.id for r in out.collect()) == [0, 2, 3]
+
+
+def test_replica_of_an_empty_log_is_the_snapshot(spark, tmp_path):
+    from lakekit.plans import sales_cdc
+
+    base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.001")
+    log = str(tmp_path / "log")
+    spark.read.parquet(f"{base}/sale_change_log.parquet").limit(0).write.parquet(log)
+    sales_cdc.replicate(spark, f"{base}/sale_records.parquet", log, str(tmp_path / "replica"))
+    sales = spark.read.parquet(f"{base}/sale_records.parquet")
+    assert sales_cdc.replica(spark, str(tmp_path / "replica")).count() == sales.select("sale_id").distinct().count()

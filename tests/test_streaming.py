@@ -76,15 +76,6 @@ def test_ingest_over_batches_and_restart_equals_batch_readings(spark, work):
     assert read_batches(spark, target).select("batch_id").distinct().count() >= 4
 
 
-def test_ingest_with_a_redelivery_horizon(spark, work):
-    rows = telemetry_rows()
-    landing, target = f"{work}/landing", f"{work}/readings"
-    stage_files(spark, landing, rows, 4)
-    jobs.ingest_telemetry(spark, landing, target, f"{work}/ckpt", max_files=1, redelivery_horizon_s=3600)
-    got = jobs.read_table_batches(spark, target)
-    assert got.count() == got.select("msg_id").distinct().count() == len({r[0] for r in rows})
-
-
 def test_windowed_stream_equals_batch_windows(spark, work):
     rows = telemetry_rows()
     landing = f"{work}/landing"
@@ -101,7 +92,7 @@ def test_windowed_stream_equals_batch_windows(spark, work):
         assert _rounded(got, cols) == _rounded(want, cols)
         late = [r for r in got.collect() if r.bike_id == "BK0" and r.window_start == _t(0)]
         assert late, "the on-time late reading is counted"
-    assert read_batches(spark, f"{work}/w300/final") is not None
+    assert read_batches(spark, f"{work}/w300").select("batch_id").distinct().count() > 1
 
 
 def _rounded(df, cols):
@@ -157,21 +148,20 @@ def test_feed_stream_with_replayed_old_changes_equals_batch_apply(spark, work):
     assert sorted(r.customer_id for r in got.collect()) == [2, 3, 4]
 
 
-@pytest.mark.parametrize("delay_s", [1200, 7 * 86400])
-def test_sliding_stream_equals_batch_trailing_stats(spark, work, delay_s):
+@pytest.mark.parametrize("order", ["arrival", "reversed"])
+def test_sliding_stream_equals_batch_trailing_stats(spark, work, order):
     rows = telemetry_rows()
+    if order == "reversed":
+        rows = rows[::-1]
     landing = f"{work}/landing"
     stage_files(spark, landing, rows, 5)
     out = f"{work}/sliding"
-    jobs.sliding_stats_stream(spark, landing, out, f"{work}/ckpt", delay_s=delay_s, max_files=1)
-    jobs.drain_sliding_stats(spark, out)
+    jobs.sliding_stats_stream(spark, landing, out, f"{work}/ckpt", max_files=1)
     got = jobs.sliding_stats(spark, out)
     want = bikes.sliding_stats(bikes.readings(spark.createDataFrame(rows, jobs.TELEMETRY_SCHEMA)))
     cols = ["msg_id", "readings_10m", "avg_speed_10m"]
     assert _rounded(got, cols) == _rounded(want, cols)
     assert got.count() == got.select("msg_id").distinct().count()
-    if delay_s == 1200:
-        assert read_batches(spark, f"{out}/emitted").select("batch_id").distinct().count() > 2
 
 
 def test_file_manifest_stream_records_each_file_once(spark, work):
@@ -188,7 +178,7 @@ def test_file_manifest_stream_records_each_file_once(spark, work):
         if i % 5 == 0:
             rows.append((i % 3, i, at, name, body))
     landing = f"{work}/landing"
-    chunks = [rows[:15], rows[15:30], rows[30:]]
+    chunks = [rows[1:15], rows[30:], rows[15:30] + rows[:1]]  # a message comes hours after its file
     for k, chunk in enumerate(chunks):
         path = f"{landing}/p{k}"
         spark.createDataFrame(chunk, jobs.MESSAGE_SCHEMA).coalesce(1).write.parquet(path)
@@ -197,13 +187,10 @@ def test_file_manifest_stream_records_each_file_once(spark, work):
                 os.utime(os.path.join(root, f), (1_700_000_000 + k * 10,) * 2)
     out = f"{work}/files"
     jobs.file_manifest_stream(spark, landing, out, f"{work}/ckpt", streams.rejected_flag, max_files=1)
-    closed_before_drain = jobs.file_manifest(spark, out).count()
-    jobs.drain_file_manifest(spark, out)
     got = jobs.file_manifest(spark, out)
     want = sensors.file_manifest(spark.createDataFrame(rows, jobs.MESSAGE_SCHEMA))
     assert sorted(got.collect()) == sorted(want.collect())
     assert got.count() == got.select("landing_file").distinct().count()
-    assert 0 < closed_before_drain < got.count()
 
 
 def policy_messages(spark, landing):
@@ -243,8 +230,7 @@ def test_update_policy_options(spark, work):
     loose = (f"{work}/raw3", f"{work}/derived3", f"{work}/failures3", f"{work}/ckpt3")
     jobs.update_policy_stream(spark, landing, *loose, wrong_schema, streams.POLICY_SCHEMA, transactional=False, max_files=1)
     assert spark.read.parquet(f"{work}/raw3").count() == 4
-    # Every micro-batch (the two files, and a no-data batch that moves the watermark) records its failure.
-    assert spark.read.parquet(f"{work}/failures3").count() >= 2
+    assert spark.read.parquet(f"{work}/failures3").count() == 2
 
     off = (f"{work}/raw4", f"{work}/derived4", f"{work}/failures4", f"{work}/ckpt4")
     jobs.update_policy_stream(spark, landing, *off, streams.positive_readings, streams.POLICY_SCHEMA, enabled=False, max_files=1)
@@ -275,3 +261,54 @@ def test_aggregate_policy_appends_partials_per_batch(spark, work):
         ["device_id", "bin_start"],
     )
     assert sorted((r.device_id, r.readings) for r in folded.collect()) == [(1, 2), (2, 2)]
+
+
+def test_failing_row_of_a_loose_policy_does_not_stop_ingestion(spark, work):
+    from lakekit.plans import streams
+
+    landing = f"{work}/landing"
+    policy_messages(spark, landing)
+
+    def failing(batch):
+        return streams.positive_readings(batch).withColumn("value", F.raise_error(F.lit("bad row")).cast("double"))
+
+    args = (f"{work}/raw", f"{work}/derived", f"{work}/failures", f"{work}/ckpt")
+    jobs.update_policy_stream(spark, landing, *args, failing, streams.POLICY_SCHEMA, transactional=False, max_files=1)
+    assert spark.read.parquet(f"{work}/raw").count() == 4
+    assert spark.read.parquet(f"{work}/failures").filter("error like '%bad row%'").count() == 2
+
+
+def test_late_message_reaches_its_sink(spark, work):
+    # Made-up messages: the second file's is ten hours older than the first's, one is sent twice.
+    t0 = dt.datetime(2025, 1, 2)
+    landing = f"{work}/landing"
+    for k, rows in enumerate([[(0, 1, t0, "f", "x"), (0, 2, t0, "f", "x")], [(0, 3, t0 - dt.timedelta(hours=10), "e", "x"), (0, 1, t0, "f", "x")]]):
+        spark.createDataFrame(rows, jobs.MESSAGE_SCHEMA).coalesce(1).write.parquet(f"{landing}/p{k}")
+        for root, _, files in os.walk(f"{landing}/p{k}"):
+            for f in files:
+                os.utime(os.path.join(root, f), (1_700_000_000 + k * 10,) * 2)
+    jobs.route_stream(spark, landing, {"all": f"{work}/all"}, f"{work}/ckpt", lambda b: b.withColumn("sink", F.lit("all")), max_files=1)
+    assert sorted(r.offset for r in spark.read.parquet(f"{work}/all").collect()) == [1, 2, 3]
+
+
+def test_damaged_state_stops_a_stream(spark, work):
+    os.makedirs(f"{work}/state/batch_id=0")
+    with open(f"{work}/state/batch_id=0/part-0.parquet", "w") as f:
+        f.write("deliberately not a Parquet file")
+    assert read_batches(spark, f"{work}/none") is None
+    with pytest.raises(Exception, match="(?i)parquet|footer|schema"):
+        read_batches(spark, f"{work}/state").count()
+
+
+@pytest.mark.parametrize("name", ["bike_tumbling_stats", "bike_session_stream", "sensor_stream_route", "sales_channel_counts_stream"])
+def test_streams_read_a_table_stored_as_a_folder(spark, sf001, tmp_path, name):
+    from lakekit.plans import streams
+
+    for table in ("bike_telemetry", "device_messages", "sale_records"):
+        spark.read.parquet(f"{sf001}/{table}.parquet").repartition(3).write.parquet(f"{tmp_path}/{table}.parquet")
+
+    def rows(base):
+        table = getattr(streams, name)(spark, str(base))
+        return sorted(str([round(v, 6) if isinstance(v, float) else v for v in r]) for r in table.collect())
+
+    assert rows(tmp_path) == rows(sf001)
