@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 from lakekit.llm import bpe, decontaminate, language_id, ngram_join, quality_classifier, queries
 from lakekit.session import work_dir
 
-#: Texts below this score have hardly an n-gram of any learned language.
-LEAST_LANGUAGE_SCORE = 0.2
+#: Texts below this score have hardly an n-gram of any learned language. Texts of fewer
+#: characters have too few n-grams to say so.
+LEAST_LANGUAGE_SCORE, LEAST_LANGUAGE_CHARS = 0.2, 20
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in a language known from the documents' own labels."""
     named = language_id.identify(docs, language_id.learn(docs))
-    return named.filter((F.col("lang_pred") != language_id.UNKNOWN) & (F.col("score") >= LEAST_LANGUAGE_SCORE)).select(*docs.columns)
+    known = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < LEAST_LANGUAGE_CHARS)
+    return named.filter((F.col("lang_pred") != language_id.UNKNOWN) & known).select(*docs.columns)
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
