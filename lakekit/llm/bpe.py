@@ -28,7 +28,7 @@ from lakekit.llm.text_blocks import text_slices
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 NONE = np.int32(2**31 - 1)
 #: Text per replay: large, since the steps are shared by all words of a block.
-REPLAY_BYTES = 24 << 20
+REPLAY_BYTES = 6 << 20
 
 
 class MergeTable:
