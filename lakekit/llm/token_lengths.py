@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakekit.llm.bpe import SPLIT_PATTERN, parse_ranks
+from lakekit.llm.stored import stored
 from lakekit.llm.text_blocks import text_slices
 
 #: Lengths per band; running sums are made within bands and over band totals.
@@ -48,7 +49,8 @@ def length_histogram(lengths: DataFrame) -> DataFrame:
     document is cut to it, and ``quantile`` is the share of documents up to it. An empty
     table gives no rows.
     """
-    counts = lengths.groupBy("n_tokens").agg(F.count("*").alias("docs")).withColumn("band", F.floor(F.col("n_tokens") / BAND))
+    counts = stored(lengths.groupBy("n_tokens").agg(F.count("*").alias("docs")), "lengths")
+    counts = counts.withColumn("band", F.floor(F.col("n_tokens") / BAND))
     counts = counts.withColumn("tokens", F.col("docs") * F.col("n_tokens"))
     longer = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, -1)
     every = Window.orderBy(F.desc("band")).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
