@@ -2,7 +2,7 @@
 
 An Arrow string column holds its texts back to back in one buffer. The functions here
 find words and lines and fingerprint them with array operations over that buffer, so no
-Python code runs per word. A block holds about a megabyte of text (a longer text is a
+Python code runs per word. A block holds about half a megabyte of text (a longer text is a
 block of its own), which bounds the memory of a task whatever the batch size.
 """
 
@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
 _MULTIPLIER = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _INVERSE = pow(_MULTIPLIER, -1, 1 << 64)
 
@@ -120,6 +120,8 @@ def split_batch(batch: pa.RecordBatch, column: str, size: int = BLOCK_BYTES) ->
 def text_slices(batches: Iterable[pa.RecordBatch], column: str, size: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         yield from split_batch(batch, column, size)
+        del batch
+        pa.default_memory_pool().release_unused()  # a worker outlives its task
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:
