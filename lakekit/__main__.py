@@ -18,9 +18,9 @@ if __package__ in (None, ""):
 
 from pyspark.sql import DataFrame
 
-from lakekit.plans import access, bikes, customers, runs, sales, sales_cdc, sensors, streams, tables
+from lakekit.plans import access, bikes, customers, runs, sales, sales_cdc, sensors, star, streams, tables
 
-MODULES = [streams, bikes, sales, customers, runs, access, sales_cdc, sensors, tables]
+MODULES = [streams, bikes, sales, customers, runs, access, sales_cdc, sensors, tables, star]
 
 
 def jobs() -> dict:

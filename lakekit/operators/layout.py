@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, TimestampNTZType, TimestampType
 
+from lakekit.operators.clean import latest_per_key
 from lakekit.sources.tables import list_files
 
 MB = 1024 * 1024
@@ -276,12 +277,43 @@ def file_report(df: DataFrame, cols: Sequence[str], max_files: int = 1000, min_m
     return per_file.withColumn("too_many_files", files > max_files).withColumn("small_files", mean < min_mean_bytes)
 
 
-def stale_files(files: DataFrame, live: DataFrame, now: str, hours: int = 168) -> DataFrame:
-    """The vacuum dry run: listed files no table version references and older than
-    ``hours``. Nothing is deleted.
+def stale_files(listing: DataFrame, log: DataFrame, now: str, hours: int = 168) -> DataFrame:
+    """Stored files that no version within the retention period needs. Nothing is deleted.
 
-    ``files`` has (path, modificationTime) as from ``list_files``; ``live`` has the
-    referenced ``path`` values.
+    ``listing`` has (path, size_bytes, modified_at) of the files in storage and ``log`` the
+    table's commits: (version, committed_at, action, path). A file that its last commit
+    removed is stale once that commit is older than ``hours``; a file that no commit names
+    (left by a failed write) once the file itself is. ``removed_at`` is NULL for the latter.
     """
     cutoff = F.lit(now).cast("timestamp") - F.make_dt_interval(hours=F.lit(hours))
-    return files.join(live.select("path").distinct(), "path", "left_anti").filter(F.col("modificationTime") < cutoff)
+    last = latest_per_key(log.select("path", "version", "action", "committed_at"), ["path"], ["version"])
+    left_table = F.when(F.col("version").isNull(), F.col("modified_at")).when(F.col("action") != "add", F.col("committed_at"))
+    return listing.join(last, "path", "left").filter(left_table < cutoff).select(
+        "path", "size_bytes", "modified_at", F.col("committed_at").alias("removed_at")
+    )
+
+
+def version_history(log: DataFrame) -> DataFrame:
+    """Per version of a table: its operation, the files it changed and what the table held.
+
+    Each commit row becomes a change in live files and bytes against the same path's row
+    before it. The changes are summed per version, and the running total over versions runs
+    on one row per version.
+    """
+    live_size = F.when(F.col("action") == "add", F.col("size_bytes"))
+    changes = log.withColumn("_now", live_size).withColumn(
+        "_before", F.lag("_now").over(Window.partitionBy("path").orderBy("version"))
+    )
+    per_version = changes.groupBy("version").agg(
+        F.max("committed_at").alias("committed_at"),
+        F.max("operation").alias("operation"),
+        F.count_if(F.col("action") == "add").alias("files_added"),
+        F.count_if(F.col("action") == "remove").alias("files_removed"),
+        (F.count("_now") - F.count("_before")).alias("_files"),
+        (F.coalesce(F.sum("_now"), F.lit(0)) - F.coalesce(F.sum("_before"), F.lit(0))).alias("_bytes"),
+    )
+    so_far = Window.orderBy("version").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return per_version.select(
+        "version", "committed_at", "operation", "files_added", "files_removed",
+        F.sum("_files").over(so_far).alias("live_files"), F.sum("_bytes").over(so_far).alias("live_bytes"),
+    )

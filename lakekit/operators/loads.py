@@ -12,6 +12,7 @@ from pyspark.sql.utils import AnalysisException
 
 from lakekit.operators.clean import latest_per_key
 from lakekit.operators.merge import upsert
+from lakekit.operators.windows import sequence_rows
 from lakekit.sources.tables import list_files
 from lakekit.sources.versioned import VersionedTable
 
@@ -30,6 +31,29 @@ def full_reload(spark: SparkSession, source: DataFrame, target: str, now: str) -
     return table.read()
 
 
+UNKNOWN_KEY = -1
+
+
+def load_dimension(spark: SparkSession, rows: DataFrame, target: str, natural: Sequence[str], key: str) -> DataFrame:
+    """Store a dimension whose rows carry a surrogate ``key``, plus one unknown member.
+
+    ``natural`` columns identify a row and are never NULL. Rows stored before keep their
+    key and new ones are numbered above the greatest, so a rerun changes no key. The unknown
+    member has key -1 and NULL in every other column.
+    """
+    table = VersionedTable(spark, target)
+    fresh, known, top = rows.select(*natural), None, 0
+    if table.exists():
+        known = table.read().filter(F.col(key) != UNKNOWN_KEY).select(*natural, key)
+        fresh = fresh.join(known, list(natural), "left_anti")
+        top = known.select(F.max(key)).first()[0] or 0
+    keys = sequence_rows(fresh, natural, key, start=top + 1)
+    keyed = rows.join(keys if known is None else known.unionByName(keys), list(natural))
+    unknown = spark.createDataFrame([(UNKNOWN_KEY,)], f"{key} BIGINT")
+    table.commit(keyed.unionByName(unknown, allowMissingColumns=True), "dimension load")
+    return table.read()
+
+
 class ControlTable:
     """Append-only log of load marks: (table_name, last_watermark, updated_at, target_version)."""
 

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.hashing import row_hash, version_key
 from lakekit.operators import cdc
 from lakekit.operators.clean import conform, earliest_per_key, fill, latest_per_key, manage_fields
-from lakekit.operators.joins import as_of_join, differs, reconcile
+from lakekit.operators.joins import as_of_join, differs, hot_keys, reconcile
 from lakekit.operators.merge import (
     MATCHED,
     NOT_MATCHED,
@@ -41,6 +41,7 @@ from lakekit.sources.tables import read_table
 from lakekit.sources.versioned import VersionedTable
 
 KEY = "customer_id"
+HOT_SHARE = 0.001  # customers with a larger share of the sales are split over several tasks
 # The eight customer attributes, in comparison and tie-break order.
 ATTRIBUTES = ["name", "email", "phone", "card_number", "tax_id", "city", "state", "segment"]
 SCD2_TRACKED = ["name", "city", "state", "segment"]
@@ -264,9 +265,10 @@ def customer_point_in_time(spark: SparkSession, base: str) -> DataFrame:
 
 def sales_customer_as_of_join(spark: SparkSession, base: str) -> DataFrame:
     dim = scd2_versions(batches(spark, base))
-    facts = read_table(spark, base, "sale_records").distinct().filter(F.col(KEY).isNotNull())
+    sales = read_table(spark, base, "sale_records")
+    facts = sales.distinct().filter(F.col(KEY).isNotNull()).select("sale_id", "updated_at", "ingested_at", "source_file", KEY)
     versions = dim.select(KEY, "city", F.col("state").alias("customer_state"), "segment", "valid_from", "valid_to")
-    return as_of_join(facts, versions, KEY, "updated_at").select(
+    return as_of_join(facts, versions, KEY, "updated_at", hot=hot_keys(sales, KEY, HOT_SHARE)).select(
         "sale_id", "updated_at", "ingested_at", "source_file", KEY, "city", "customer_state", "segment"
     )
 

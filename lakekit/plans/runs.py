@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from lakekit.operators.monitor import (
     string_columns,
 )
 from lakekit.session import shared, use_utc
+from lakekit.sources.json_mapping import Position, map_csv
 from lakekit.sources.tables import read_table
 
 NOW = "2025-04-01 00:00:00"
@@ -75,3 +78,39 @@ def error_search(log: DataFrame) -> DataFrame:
 
 def run_error_search(spark: SparkSession, base: str) -> DataFrame:
     return error_search(run_log(spark, base))
+
+
+# Fields of the scheduler's exported run history, by position in the record.
+EXPORT_MAPPING = [
+    Position("run_id", 0, "string"),
+    Position("item_name", 3, "string"),
+    Position("status", 6, "string"),
+    Position("started", 7, "timestamp"),
+    Position("ended", 8, "timestamp"),
+    Position("rows_read", 11, "bigint"),
+    Position("cu_seconds", 15, "double"),
+    Position("error_message", 17, "string"),
+]
+
+
+def ingest_run_export(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    rejects: str,
+    mapping: Sequence[Position] = EXPORT_MAPPING,
+    record_end: str = "\n",
+) -> DataFrame:
+    """Entry point: load delimited text without a header into typed columns by position.
+
+    ``record_end`` ends a record and may not occur inside one; exports whose texts hold line
+    breaks use a control character. With it given, large files are read by many tasks.
+    Records that cannot be converted go to ``rejects`` with their raw text and the reason.
+    """
+    use_utc(spark)
+    records = spark.read.option("lineSep", record_end).text(source)
+    mapped = map_csv(records, "value", mapping)
+    rejected = F.col("reject_reason").isNotNull()
+    mapped.filter(~rejected).select(*[m.column for m in mapping]).write.mode("errorifexists").parquet(target)
+    mapped.filter(rejected).select(F.col("value").alias("raw_text"), "reject_reason").write.mode("errorifexists").parquet(rejects)
+    return spark.read.parquet(target)

@@ -30,7 +30,7 @@ from lakekit.operators.clean import (
     latest_per_key,
     update_where,
 )
-from lakekit.operators.joins import salted_join
+from lakekit.operators.joins import hot_keys, salted_join
 from lakekit.operators.quality import (
     column_profile,
     duplicate_key_rows,
@@ -120,8 +120,8 @@ def top_products(df: DataFrame, products: DataFrame, k: int = 10) -> DataFrame:
         "rank",
         F.row_number().over(Window.orderBy(F.col("revenue").desc(), F.col("product_id").asc())).cast("int"),
     )
-    names = products.select("product_id", "name")
-    return F.broadcast(ranked).join(names, "product_id", "left").select(
+    named = products.join(F.broadcast(ranked.select("product_id")), "product_id", "left_semi").select("product_id", "name")
+    return ranked.join(named, "product_id", "left").select(
         "rank", "product_id", "name", "revenue", "units"
     )
 
@@ -257,24 +257,26 @@ def current_customers(batches: DataFrame) -> DataFrame:
     )
 
 
-def star_denormalize(facts: DataFrame, products: DataFrame, customers: DataFrame) -> DataFrame:
+def star_denormalize(
+    facts: DataFrame, products: DataFrame, customers: DataFrame, hot: DataFrame | None = None
+) -> DataFrame:
+    """One wide row per sale of a known product and customer; ``hot`` lists customers with
+    many sales, which several tasks share."""
     p = products.select("product_id", F.col("name").alias("product_name"), "category")
     c = customers.select(
         "customer_id", F.col("name").alias("customer_name"), "city", F.col("state").alias("customer_state")
     )
-    return (
-        facts.join(p, "product_id")
-        .join(c, "customer_id")
-        .select(
-            "sale_id", "sale_date", "amount", "channel", "updated_at",
-            "product_name", "category", "customer_name", "city", "customer_state",
-        )
+    sold = facts.filter(F.col("customer_id").isNotNull()).join(p, "product_id")
+    return salted_join(sold, c, "customer_id", hot=hot).select(
+        "sale_id", "sale_date", "amount", "channel", "updated_at",
+        "product_name", "category", "customer_name", "city", "customer_state",
     )
 
 
 def sales_star_denormalize(spark: SparkSession, base: str) -> DataFrame:
     customers = current_customers(read_table(spark, base, "customer_batches"))
-    return star_denormalize(distinct_sales(spark, base), read_table(spark, base, "products"), customers)
+    hot = hot_keys(sales(spark, base), "customer_id", 0.001)
+    return star_denormalize(distinct_sales(spark, base), read_table(spark, base, "products"), customers, hot)
 
 
 FILL_ORDER = [

@@ -3,6 +3,9 @@ maintained hourly aggregates."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -12,6 +15,7 @@ from lakekit.operators.clean import latest_per_key
 from lakekit.session import use_utc, work_dir
 from lakekit.sources.json_mapping import Mapping, map_json, split_rejects
 from lakekit.sources.tables import read_table
+from lakekit.sources.versioned import VersionedTable
 
 # The message mapping: target column, JSON path (case-sensitive), type.
 SENSOR_MAPPING = [
@@ -22,6 +26,11 @@ SENSOR_MAPPING = [
     Mapping("location", "$.payload.loc", "string"),
     Mapping("status", "$.status", "string"),
 ]
+# The mended mapping for replays: 'n/a' measurements and day-first times are understood too.
+MENDED_MAPPING = [
+    replace(m, null_texts=("n/a",) if m.type == "double" else (), time_format="dd/MM/yyyy HH:mm" if m.type == "timestamp" else None)
+    for m in SENSOR_MAPPING
+]
 MESSAGE_KEY = ["partition_id", "offset"]
 ENVELOPE = ["partition_id", "offset", "enqueued_at", "landing_file"]
 READING_COLUMNS = ENVELOPE + [m.column for m in SENSOR_MAPPING]
@@ -73,6 +82,45 @@ def sensor_json_ingest(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/readings")
 
 
+def replay_rejects(spark: SparkSession, rejects: str, replayed: str, mapping: Sequence[Mapping] = MENDED_MAPPING) -> int:
+    """Entry point: convert quarantined messages again; returns how many now succeed.
+
+    They are committed to the ``replayed`` table in one step. Readers take a message as a
+    reading or as a reject by whether it is there (``replayed_readings``, ``open_rejects``),
+    so it is in exactly one of the two whenever a run fails, and a second replay finds only
+    what is still open.
+    """
+    table = VersionedTable(spark, replayed)
+    waiting = open_rejects(spark, rejects, replayed).withColumnRenamed("raw_body", "body")
+    good, _ = split_rejects(map_json(waiting, "body", mapping), READING_COLUMNS, REJECT_COLUMNS)
+    good = good.checkpoint()
+    found = good.count()
+    if found or not table.exists():
+        table.commit(table.read().unionByName(good) if table.exists() else good, "replay of rejects")
+    return found
+
+
+def replayed_readings(spark: SparkSession, target: str, replayed: str) -> DataFrame:
+    """All readings, each with whether it came out of the quarantine."""
+    first = spark.read.parquet(target).withColumn("replayed", F.lit(False))
+    return first.unionByName(VersionedTable(spark, replayed).read().withColumn("replayed", F.lit(True)))
+
+
+def open_rejects(spark: SparkSession, rejects: str, replayed: str) -> DataFrame:
+    """The quarantine: rejected messages, with raw body and reason, that no replay mended."""
+    quarantine = spark.read.parquet(rejects)
+    table = VersionedTable(spark, replayed)
+    return quarantine.join(table.read().select(*MESSAGE_KEY), MESSAGE_KEY, "left_anti") if table.exists() else quarantine
+
+
+def sensor_reject_replay(spark: SparkSession, base: str) -> DataFrame:
+    root = work_dir(spark, "reject-replay")
+    target, rejects, replayed = f"{root}/readings", f"{root}/rejects", f"{root}/replayed"
+    ingest_json(spark, f"{base.rstrip('/')}/device_messages.parquet", target, rejects)
+    replay_rejects(spark, rejects, replayed)
+    return replayed_readings(spark, target, replayed).select(*MESSAGE_KEY, *[m.column for m in SENSOR_MAPPING], "replayed")
+
+
 def readings(spark: SparkSession, base: str) -> DataFrame:
     return accepted_readings(messages(spark, base))
 

@@ -14,6 +14,7 @@ from lakekit.plans import bikes, sensors
 from lakekit.plans.customers import FEED_VALUES
 from lakekit.session import use_utc, work_dir
 from lakekit.sources.json_mapping import map_json
+from lakekit.sources.tables import read_table
 from lakekit.streaming import jobs
 from lakekit.streaming.runner import read_batches
 
@@ -167,6 +168,43 @@ def sensor_stream_route(spark: SparkSession, base: str) -> DataFrame:
     return out
 
 
+# What a sensor message holds, and the column each of its fields becomes.
+BODY_SCHEMA = "id INT, ts TIMESTAMP, payload STRUCT<temp: DOUBLE, hum: DOUBLE, loc: STRING>, status STRING"
+BODY_FIELDS = {
+    "device_id": "id", "reading_ts": "ts", "temperature": "payload.temp", "humidity": "payload.hum",
+    "location": "payload.loc", "status": "status",
+}
+
+
+def sensor_decoded_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Sensor messages as typed columns, one row per delivery."""
+    use_utc(spark)
+    root = work_dir(spark, "decoded")
+    jobs.decoded_messages_stream(
+        spark, _source(base, "device_messages"), f"{root}/messages", f"{root}/checkpoints/decoded", BODY_SCHEMA,
+        ["partition_id", "offset", "enqueued_at"], BODY_FIELDS,
+    )
+    return jobs.read_table_batches(spark, f"{root}/messages")
+
+
+def fleet_totals(readings: DataFrame, models: DataFrame) -> DataFrame:
+    """Readings, mean speed and latest event per model and home city; unknown bikes share
+    one group where both are NULL."""
+    enriched = jobs.enrich_stream(readings, models.select("bike_id", "model", "home_city"), "bike_id")
+    return enriched.groupBy("model", "home_city").agg(
+        F.count(F.lit(1)).alias("readings"), F.avg("speed").alias("avg_speed"), F.max("event_ts").alias("last_event")
+    )
+
+
+def bike_fleet_totals_stream(spark: SparkSession, base: str) -> DataFrame:
+    """Fleet totals kept by a stream in complete mode: each micro-batch writes the whole result."""
+    root = work_dir(spark, "fleet-totals")
+    stream = jobs.file_stream(spark, ingested_readings(spark, base, root), jobs.TELEMETRY_SCHEMA)
+    totals = fleet_totals(stream, read_table(spark, base, "bike_models"))
+    jobs.write_aggregate(totals, f"{root}/totals", f"{root}/checkpoints/totals", mode="complete")
+    return jobs.newest_result(spark, f"{root}/totals")
+
+
 SALES_STREAM_SCHEMA = (
     "sale_id BIGINT, sale_date STRING, customer_id BIGINT, product_id BIGINT, quantity INT, amount DOUBLE, "
     "state STRING, region STRING, channel STRING, updated_at TIMESTAMP, ingested_at TIMESTAMP, source_file STRING"

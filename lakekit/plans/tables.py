@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from lakekit.operators import layout, loads
 from lakekit.plans.sales import SALE_COLUMNS, SALE_VERSION_ORDER
 from lakekit.session import use_utc, work_dir
-from lakekit.sources.tables import table_path
+from lakekit.sources.tables import read_table, table_path
 from lakekit.sources.versioned import VersionedTable
 
 RELOAD_NOW = "2025-04-01 00:00:00"
+RETENTION_HOURS = 168
 SORT_BUCKETS = 16
 ZORDER_COLUMNS = ["customer_id", "updated_at"]
 ZORDER_FILES = 16
@@ -118,3 +119,17 @@ def sales_file_report(spark: SparkSession, base: str) -> DataFrame:
         "file", "rows", "bytes", "min_customer_id", "max_customer_id", "min_updated_at", "max_updated_at",
         "too_many_files", "small_files",
     )
+
+
+def sales_stale_files(spark: SparkSession, base: str) -> DataFrame:
+    """Files of the sales table that a clean-up may delete: a dry run."""
+    use_utc(spark)
+    return layout.stale_files(
+        read_table(spark, base, "sale_file_listing"), read_table(spark, base, "sale_file_log"), RELOAD_NOW, RETENTION_HOURS
+    )
+
+
+def sales_version_history(spark: SparkSession, base: str) -> DataFrame:
+    """What each commit did to the sales table and how large it was afterwards."""
+    use_utc(spark)
+    return layout.version_history(read_table(spark, base, "sale_file_log"))

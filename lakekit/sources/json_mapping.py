@@ -1,6 +1,6 @@
-"""Typed extraction from JSON message bodies through a path mapping.
+"""Typed extraction from message bodies: JSON by path, delimited text by position.
 
-The body is parsed once into a VARIANT; each mapped path is read from it. Paths are
+A JSON body is parsed once into a VARIANT; each mapped path is read from it. Paths are
 case-sensitive, so a wrongly cased key reads as missing. A missing path or a JSON
 null gives NULL. A message is rejected when its body is NULL, empty, not JSON or not
 an object, or when a present, non-null value cannot be converted to the column's type
@@ -9,6 +9,7 @@ an object, or when a present, non-null value cannot be converted to the column's
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -23,11 +24,17 @@ ISO_WITH_ZONE = r"^\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?(Z|[+-]\
 
 @dataclass(frozen=True)
 class Mapping:
-    """One target column read from a JSON path and converted to ``type``."""
+    """One target column read from a JSON path and converted to ``type``.
+
+    Text among ``null_texts`` reads as NULL, and a time may also be UTC text that has
+    ``time_format`` and the same length as it.
+    """
 
     column: str
     path: str
     type: str  # int, bigint, double, string, timestamp
+    null_texts: tuple[str, ...] = ()
+    time_format: str | None = None
 
 
 def _convert(v: Column, m: Mapping) -> tuple[Column, Column]:
@@ -35,6 +42,8 @@ def _convert(v: Column, m: Mapping) -> tuple[Column, Column]:
     raw = F.call_function("variant_get", v, F.lit(m.path), F.lit("variant"))
     present = raw.isNotNull() & ~F.call_function("is_variant_null", raw)
     kind = F.call_function("schema_of_variant", raw)
+    if m.null_texts:
+        present = present & ~((kind == "STRING") & F.try_variant_get(v, m.path, "string").isin(list(m.null_texts)))
     is_int = kind.isin(INTEGER_KINDS)
     is_number = kind.isin(NUMBER_KINDS) | kind.startswith("DECIMAL")
 
@@ -57,6 +66,9 @@ def _convert(v: Column, m: Mapping) -> tuple[Column, Column]:
             is_number, F.timestamp_micros(F.round(get("double") * F.lit(1_000_000)).cast("bigint"))
         )
         value = F.coalesce(from_text, from_seconds)
+        if m.time_format:
+            whole = (kind == "STRING") & (F.length(text) == len(m.time_format))
+            value = F.coalesce(value, F.when(whole, F.try_to_timestamp(text, F.lit(m.time_format))))
     else:
         raise ValueError(f"unsupported mapping type {m.type}")
     return value, present & value.isNull()
@@ -85,7 +97,42 @@ def split_rejects(mapped: DataFrame, keep: Sequence[str], reject_keep: Sequence[
     return good, bad
 
 
-def map_csv(df: DataFrame, line: str, columns: Sequence[tuple[str, int, str]], sep: str = ",") -> DataFrame:
-    """Typed columns from delimited text by ordinal; values that fail conversion are NULL."""
-    parts = F.split(F.col(line), sep)
-    return df.withColumns({name: parts[i].try_cast(t) for name, i, t in columns})
+@dataclass(frozen=True)
+class Position:
+    """One target column read from a field of a delimited record, counted from 0."""
+
+    column: str
+    index: int
+    type: str
+
+
+def split_record(record: str, sep: str = ",") -> Column:
+    """The fields of one delimited record as an array.
+
+    A field in double quotes may hold separators and line breaks, and a quote inside it is
+    doubled. An empty field without quotes is NULL; ``""`` is empty text. NULL when the
+    record as a whole does not have this form.
+    """
+    text = F.concat(F.lit(sep), F.col(record))
+    s = re.escape(sep)
+    field = f'{s}("(?:[^"]++|"")*+"|[^"{s}]*+)'
+    parts = F.regexp_extract_all(text, F.lit(field), F.lit(1))
+    whole = F.length(text) == F.aggregate(parts, F.lit(0), lambda n, x: n + F.length(x) + len(sep))
+    unquoted = lambda x: F.replace(F.substr(x, F.lit(2), F.length(x) - 2), F.lit('""'), F.lit('"'))
+    return F.when(whole, F.transform(parts, lambda x: F.when(x.startswith('"'), unquoted(x)).when(x != "", x)))
+
+
+def map_csv(df: DataFrame, record: str, mappings: Sequence[Position], sep: str = ",") -> DataFrame:
+    """Typed columns from delimited text by field position, and ``reject_reason``.
+
+    Positions past the end of a record give NULL. A record is rejected when its quotes are
+    not closed or a mapped field does not convert to its type.
+    """
+    staged = df.withColumn("_f", split_record(record, sep))
+    reason = F.when(F.col("_f").isNull(), F.lit("malformed record"))
+    values = {}
+    for m in mappings:
+        field = F.get("_f", F.lit(m.index))
+        values[m.column] = field.try_cast(m.type)
+        reason = reason.when(field.isNotNull() & values[m.column].isNull(), F.lit(f"cannot convert field {m.index} to {m.type}"))
+    return staged.withColumns({**values, "reject_reason": reason}).drop("_f")

@@ -361,10 +361,48 @@ def route_stream(
 # --- decoding, sessions and whole-result modes ---------------------------------------
 
 
-def decode(stream: DataFrame, body: str, schema: str, keep: Sequence[str] = ()) -> DataFrame:
-    """Binary or text message bodies from any broker to typed, flattened columns."""
-    parsed = stream.withColumn("_msg", F.from_json(F.col(body).cast("string"), schema))
-    return parsed.select(*keep, "_msg.*")
+# Strict JSON with ISO-8601 times; a value its type can't hold is NULL in that field alone.
+BODY_OPTIONS = {
+    "timestampFormat": "yyyy-MM-dd['T'HH:mm[:ss[.SSSSSSSSS]][XXX]]",
+    "allowNonNumericNumbers": "false",
+    "allowSingleQuotes": "false",
+}
+
+
+def decode(
+    stream: DataFrame, body: str, schema: str, keep: Sequence[str] = (), fields: dict[str, str] | None = None
+) -> DataFrame:
+    """Binary or text message bodies from any broker to typed, flattened columns.
+
+    ``fields`` names the output columns by their path in ``schema``; by default every
+    top-level field becomes a column. A body that is not one complete JSON object gives NULL
+    in all of them, also where its beginning could be read.
+    """
+    text = F.col(body).cast("string")
+    complete = F.json_object_keys(text).isNotNull()
+    parsed = stream.withColumn("_msg", F.when(complete, F.from_json(text, schema, BODY_OPTIONS)))
+    if fields is None:
+        return parsed.select(*keep, "_msg.*")
+    return parsed.select(*keep, *[F.col(f"_msg.{path}").alias(name) for name, path in fields.items()])
+
+
+def decoded_messages_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    schema: str,
+    keep: Sequence[str],
+    fields: dict[str, str],
+    max_files: int | None = None,
+    trigger: str = "available_now",
+):
+    """Append every delivered message, decoded with one declared schema, to ``target``."""
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch(decode(batch, "body", schema, keep, fields), target, batch_id)
+
+    return run_batches(file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files), handle, checkpoint, trigger)
 
 
 def session_stats_stream(stream: DataFrame, key: str, ts: str, gap: str, delay: str | None = None) -> DataFrame:
