@@ -63,44 +63,50 @@ def scd2_apply(
     key: str,
     tracked: Sequence[str],
     ts: str = "updated_at",
-    tiebreak: Sequence[str] = (),
     with_hash: bool = False,
     surrogate: str = "customer_key",
 ) -> DataFrame:
     """Apply one staging batch to a type-2 dimension.
 
-    A row whose tracked values differ from the key's current version (NULL-safe, case
-    and spaces count) closes that version at the row's ``ts`` and opens a new one. Rows
-    equal to the current version, or older than its ``valid_from``, change nothing, so
-    reruns are harmless. With ``with_hash`` change is detected by comparing a stored
-    length-prefixed SHA-256 fingerprint of the tracked values, kept on every version.
+    A key's rows count in order of ``ts``, those of one time in order of their tracked
+    values. A row whose values differ from the key's current version (NULL-safe, case and
+    spaces count) closes that version at the row's ``ts`` and opens a new one; at the very
+    time the current version began it replaces that version's values instead, so no version
+    is empty. Equal or older rows change nothing, so reruns are harmless. With ``with_hash``
+    change is detected by comparing a stored length-prefixed SHA-256 fingerprint of the
+    tracked values, kept on every version.
     """
-    compare = ["row_hash"] if with_hash else list(tracked)
-    b = batch.select(key, ts, *tracked, *[c for c in tiebreak if c not in tracked])
-    if with_hash:
-        b = b.withColumn("row_hash", row_hash(tracked))
-    current = dim.filter(F.col("is_current")).select(
-        key, F.struct(*[F.col(c) for c in compare]).alias("cur"), F.col("valid_from").alias("_cur_from")
-    )
-    flagged = _changes(b, current, key, ts, compare, tiebreak, "_cur_from")
-    opened = flagged.filter(F.col("_changed")).select(
-        key, *tracked, *(["row_hash"] if with_hash else []), F.col(ts).alias("valid_from")
-    )
-    nxt = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-    opened = opened.withColumn("valid_to", F.coalesce(nxt, open_end())).withColumn(
-        "is_current", nxt.isNull()
+    stored = [*tracked, "row_hash"] if with_hash else list(tracked)
+    rows = batch.withColumn("row_hash", row_hash(tracked)) if with_hash else batch
+    values = F.struct(*[F.col(c) for c in stored])
+    current = dim.filter(F.col("is_current")).select(key, values.alias("_cur"), F.col("valid_from").alias("_from"))
+    # Per key and time, the first and the last row: a version opens unless all rows there
+    # equal the values before, and holds the last row's.
+    times = rows.groupBy(key, ts).agg(F.min(values).alias("_low"), F.max(values).alias("_last"))
+    times = times.join(current, key, "left").filter(F.col("_from").isNull() | (F.col(ts) >= F.col("_from")))
+    in_time = Window.partitionBy(key).orderBy(ts)
+    times = times.withColumn("_was", F.coalesce(F.lag("_last").over(in_time), F.col("_cur")))
+    compare = ["row_hash"] if with_hash else tracked
+    differs = F.col("_was").isNull() | ~(_same("_low", "_was", compare) & _same("_last", "_was", compare))
+    opened = times.filter((F.col("_from").isNull() | (F.col(ts) > F.col("_from"))) & differs).select(
+        key, "_last.*", F.col(ts).alias("valid_from")
     )
+    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
+    opened = opened.withColumn("valid_to", F.coalesce(following, open_end())).withColumn("is_current", following.isNull())
+
+    replaced = times.filter(F.col(ts) == F.col("_from")).select(key, F.col("_last").alias("_new"))
     first_open = opened.groupBy(key).agg(F.min("valid_from").alias("_close_at"))
     closes = F.col("is_current") & F.col("_close_at").isNotNull()
-    kept = dim.join(first_open, key, "left").withColumns(
+    renewed = F.col("is_current") & F.col("_new").isNotNull()
+    kept = dim.join(first_open, key, "left").join(replaced, key, "left").withColumns(
         {
+            **{c: F.when(renewed, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in stored},
             "valid_to": F.when(closes, F.col("_close_at")).otherwise(F.col("valid_to")),
             "is_current": F.col("is_current") & ~closes,
         }
     )
     keyed = opened.withColumn(surrogate, new_keys(dim, surrogate))
-    cols = dim.columns
-    return kept.select(*cols).unionByName(keyed.select(*cols))
+    return kept.select(*dim.columns).unionByName(keyed.select(*dim.columns))
 
 
 def new_keys(existing: DataFrame, surrogate: str) -> Column:

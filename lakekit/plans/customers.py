@@ -221,8 +221,7 @@ def scd2_versions(staging: DataFrame, tracked: Sequence[str] = SCD2_TRACKED, wit
     dim = empty_scd2(spark, "BIGINT", types, KEY, with_hash=with_hash)
     for bid in batch_ids(staging):
         dim = scd2_apply(
-            dim, staging.filter(F.col("batch_id") == bid), KEY, tracked,
-            tiebreak=tracked, with_hash=with_hash,
+            dim, staging.filter(F.col("batch_id") == bid), KEY, tracked, with_hash=with_hash
         ).checkpoint()
     return dim
 
@@ -238,7 +237,7 @@ def scd2_load(spark: SparkSession, source: str, target: str, only_batches: Seque
     table = VersionedTable(spark, target)
     for bid in only_batches or batch_ids(staging):
         dim = table.read() if table.exists() else empty_scd2(spark, "BIGINT", SCD2_TYPES, KEY)
-        new = scd2_apply(dim, staging.filter(F.col("batch_id") == bid), KEY, SCD2_TRACKED, tiebreak=SCD2_TRACKED)
+        new = scd2_apply(dim, staging.filter(F.col("batch_id") == bid), KEY, SCD2_TRACKED)
         table.commit(new, f"scd2 batch {bid}")
     return table.read()
 

@@ -52,6 +52,9 @@ def scd2(rows, tracked):
                         continue
                     if cur["vals"] == vals:
                         continue
+                    if r["updated_at"] == cur["valid_from"]:
+                        cur["vals"] = vals
+                        continue
                     cur["valid_to"] = r["updated_at"]
                 versions.append({"vals": vals, "valid_from": r["updated_at"], "valid_to": OPEN_END})
     out = set()

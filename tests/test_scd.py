@@ -1,3 +1,4 @@
+import datetime as dt
 import os
 
 import pandas as pd
@@ -6,6 +7,7 @@ from pyspark.sql import functions as F
 
 import brute
 from brute import naive
+from lakekit.operators.scd import empty_scd2, scd2_apply
 from lakekit.plans import customers
 
 SCD1_ATTRS = customers.ATTRIBUTES
@@ -62,8 +64,19 @@ def test_scd2_rerun_of_a_batch_changes_nothing(spark, folder):
     once = customers.scd2_versions(staged)
     last = customers.batch_ids(staged)[-1]
     again = customers.scd2_apply(
-        once, staged.filter(F.col("batch_id") == last), "customer_id", customers.SCD2_TRACKED,
-        tiebreak=customers.SCD2_TRACKED,
+        once, staged.filter(F.col("batch_id") == last), "customer_id", customers.SCD2_TRACKED
     )
     cols = ["customer_key", "customer_id", *customers.SCD2_TRACKED, "valid_from", "valid_to", "is_current"]
     assert _collect(again, cols) == _collect(once, cols)
+
+
+def test_scd2_rows_of_one_time_leave_one_version(spark):
+    t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 1, 2)
+    schema = "customer_id BIGINT, updated_at TIMESTAMP, city STRING"
+    dim = empty_scd2(spark, "BIGINT", [("city", "STRING")], "customer_id")
+    first = spark.createDataFrame([(1, t1, "b"), (1, t1, None), (1, t2, "b"), (1, t2, "a")], schema)
+    second = spark.createDataFrame([(1, t2, "c"), (2, t2, None)], schema)
+    for batch in (first, second, second):
+        dim = scd2_apply(dim, batch, "customer_id", ["city"])
+    got = sorted(dim.select("customer_id", "city", "valid_from", "is_current").collect())
+    assert got == [(1, "b", t1, False), (1, "c", t2, True), (2, None, t2, True)]
