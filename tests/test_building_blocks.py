@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from lakekit.functions import dates
 from lakekit.operators import layout, loads
 from lakekit.operators.clean import conform, manage_fields
+from lakekit.plans import runs, sensors
 from lakekit.sources import tables
+from lakekit.sources.json_mapping import Position, map_csv
 from lakekit.sources.versioned import VersionedTable
 from lakekit.streaming import jobs
 
@@ -26,6 +28,8 @@ def test_parse_struct_and_decode(spark):
     df = tables.inline(spark, [(1, '{"a": 1, "b": "x"}'), (2, "not json")], "k INT, body STRING")
     out = tables.parse_struct(df, "body", "a INT, b STRING", keep=["k"]).collect()
     assert out == [(1, 1, "x"), (2, None, None)]
+    cut = tables.inline(spark, [('{"a": 1, "p": {"b": "x", "c',)], "body STRING")  # cut off on purpose
+    assert jobs.decode(cut, "body", "a INT, p STRUCT<b: STRING>", fields={"a": "a", "b": "p.b"}).collect() == [(None, None)]
     decoded = jobs.decode(df.withColumn("body", F.col("body").cast("binary")), "body", "a INT, b STRING", ["k"])
     assert decoded.collect() == [(1, 1, "x"), (2, None, None)]
 
@@ -52,11 +56,20 @@ def test_file_report_and_stale_files(spark, tmp_path):
     report = layout.file_report(spark.read.parquet(path), ["id"])
     rows = report.collect()
     assert len(rows) == 4 and sum(r.rows for r in rows) == 100 and rows[0].small_files
-    listing = tables.list_files(spark, path).filter(F.col("path").endswith(".parquet"))
-    live = listing.limit(1).select("path")
-    stale = layout.stale_files(listing, live, "2100-01-01 00:00:00", hours=1)
-    assert stale.count() == 3
-    assert layout.stale_files(listing, live, "2000-01-01 00:00:00").count() == 0
+    day = lambda d: dt.datetime(2025, 1, d)
+    listing = tables.list_files(spark, path).filter(F.col("path").endswith(".parquet")).select(
+        "path", F.col("length").alias("size_bytes"), F.lit(day(1)).alias("modified_at")
+    )
+    live, removed, lately, _ = sorted(r.path for r in listing.collect())
+    log = spark.createDataFrame(
+        [(1, day(1), "add", live), (2, day(2), "remove", live), (3, day(3), "add", live), (1, day(1), "add", removed),
+         (2, day(2), "remove", removed), (4, day(9), "remove", lately), (2, day(2), "remove", "gone")],
+        "version INT, committed_at TIMESTAMP, action STRING, path STRING",
+    )
+    stale = {r.path: r.removed_at for r in layout.stale_files(listing, log, "2025-01-10 00:00:00", hours=48).collect()}
+    assert len(stale) == 2 and stale.pop(removed) == day(2) and list(stale.values()) == [None]
+    assert layout.stale_files(listing, log, "2000-01-01 00:00:00").count() == 0
+    assert len(tables.list_files(spark, path).filter(F.col("path").endswith(".parquet")).collect()) == 4
 
 
 def test_incremental_id_load_sees_inserts(spark, tmp_path):
@@ -144,3 +157,43 @@ def test_null_helpers(spark):
     assert [r.id for r in require(df, ["a", "st"]).collect()] == [3]
     replaced = df.select("id", replace_values("st", {None: "NA", "rj": "RJ"}).alias("st")).orderBy("id").collect()
     assert [r.st for r in replaced] == ["SP", "NA", "RJ"]
+
+
+def test_delimited_records_map_by_position(spark):
+    # Made-up records, some of them damaged on purpose.
+    records = ['a,"b,""c""\nd",,"",5', "a", "", '"open', 'a"b,c', "1,,3,4,x", '"' + 'q""' * 100_000 + '"']
+    df = tables.inline(spark, [(i, r) for i, r in enumerate(records)], "i INT, r STRING")
+    mapping = [Position("a", 0, "string"), Position("b", 1, "string"), Position("d", 3, "string"), Position("n", 4, "int")]
+    got = {r.i: r[2:] for r in map_csv(df, "r", mapping).collect()}
+    assert got[0] == ("a", 'b,"c"\nd', "", 5, None)
+    assert got[1] == ("a", None, None, None, None) and got[2] == (None,) * 5
+    assert got[3][-1] == got[4][-1] == "malformed record"
+    assert got[5] == ("1", None, "4", None, "cannot convert field 4 to int")
+    assert got[6] == ('q"' * 100_000, None, None, None, None)
+    piped = tables.inline(spark, [('1|"x|y"',)], "r STRING")
+    assert map_csv(piped, "r", mapping[:2], sep="|").first()[1:3] == ("1", "x|y")
+
+
+def test_run_export_keeps_rejected_records(spark, tmp_path):
+    source = str(tmp_path / "export")
+    # Made-up export lines; the second has a time that is none.
+    tables.inline(spark, [('"r1",,,"load",,,"Failed","2025-01-01T00:00:00Z"',), ('"r2",,,"load",,,"Failed","soon"',)], "v STRING").write.text(source)
+    out = runs.ingest_run_export(spark, source, str(tmp_path / "runs"), str(tmp_path / "rejects"))
+    assert [(r.run_id, r.started, r.error_message) for r in out.collect()] == [("r1", dt.datetime(2025, 1, 1), None)]
+    bad = spark.read.parquet(str(tmp_path / "rejects")).first()
+    assert "soon" in bad.raw_text and bad.reject_reason == "cannot convert field 7 to timestamp"
+
+
+def test_replayed_rejects_leave_the_quarantine_once(spark, tmp_path):
+    # Made-up messages: one fine, two that the mended rules understand, two that stay rejected.
+    bodies = ['{"id": 1}', '{"id": 2, "payload": {"temp": "n/a"}}', '{"id": 3, "ts": "28/02/2025 10:30"}', '{"id": 4, "ts": "30/02/2025 10:30"}', "{"]
+    rows = [(0, i, dt.datetime(2025, 1, 1), "f", b) for i, b in enumerate(bodies)]
+    source, target, rejects, replayed = (str(tmp_path / n) for n in ("in", "readings", "rejects", "replayed"))
+    spark.createDataFrame(rows, jobs.MESSAGE_SCHEMA).write.parquet(source)
+    sensors.ingest_json(spark, source, target, rejects)
+    assert sensors.open_rejects(spark, rejects, replayed).count() == 4
+    assert sensors.replay_rejects(spark, rejects, replayed) == 2 and sensors.replay_rejects(spark, rejects, replayed) == 0
+    got = {r.offset: (r.device_id, r.reading_ts, r.replayed) for r in sensors.replayed_readings(spark, target, replayed).collect()}
+    assert got == {0: (1, None, False), 1: (2, None, True), 2: (3, dt.datetime(2025, 2, 28, 10, 30), True)}
+    left = sensors.open_rejects(spark, rejects, replayed).collect()
+    assert {r.offset for r in left} == {3, 4} and all(r.reason and r.raw_body for r in left)
