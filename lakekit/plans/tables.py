@@ -11,14 +11,15 @@ from pyspark.sql import functions as F
 from lakekit.operators import layout, loads
 from lakekit.plans.sales import SALE_COLUMNS, SALE_VERSION_ORDER
 from lakekit.session import use_utc, work_dir
-from lakekit.sources.tables import read_table, table_path
+from lakekit.sources.tables import list_files, read_table, table_path
 from lakekit.sources.versioned import VersionedTable
 
 RELOAD_NOW = "2025-04-01 00:00:00"
 RETENTION_HOURS = 168
 SORT_BUCKETS = 16
 ZORDER_COLUMNS = ["customer_id", "updated_at"]
-ZORDER_FILES = 16
+ZORDER_LEAST_FILES = 16
+ZORDER_FILE_BYTES = 128 * layout.MB
 SALES_SCHEMA = (
     "sale_id BIGINT, sale_date STRING, customer_id BIGINT, product_id BIGINT, quantity INT, amount DOUBLE, "
     "state STRING, region STRING, channel STRING, updated_at TIMESTAMP, ingested_at TIMESTAMP, source_file STRING"
@@ -73,7 +74,8 @@ def zorder_report(spark: SparkSession, before: str, after: str, probe: dict) ->
 
 
 def clustered_sales(spark: SparkSession, source: str, root: str) -> dict:
-    """Entry point: rewrite the sales table Z-ordered on customer and update time.
+    """Entry point: rewrite the sales table Z-ordered on customer and update time, in files of
+    about ``ZORDER_FILE_BYTES``.
 
     Writes the clustered copy under ``<root>/sales`` and a report of files read by a
     point filter on each clustering column, before (the same rows in arrival order,
@@ -82,8 +84,10 @@ def clustered_sales(spark: SparkSession, source: str, root: str) -> dict:
     use_utc(spark)
     sales = spark.read.parquet(source)
     before, after = f"{root}/unclustered", f"{root}/sales"
-    sales.repartition(ZORDER_FILES).write.mode("errorifexists").parquet(before)
-    layout.zorder(sales, ZORDER_COLUMNS, after, ZORDER_FILES)
+    size = list_files(spark, source).agg(F.sum("length")).first()[0] or 0
+    files = max(ZORDER_LEAST_FILES, -(-size // ZORDER_FILE_BYTES))
+    sales.repartition(files).write.mode("errorifexists").parquet(before)
+    layout.zorder(sales, ZORDER_COLUMNS, after, files)
     probe = sales.filter(F.col("customer_id").isNotNull()).agg(
         F.max_by("customer_id", "updated_at").alias("customer_id"), F.max("updated_at").alias("updated_at")
     ).first()
