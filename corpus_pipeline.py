@@ -14,8 +14,13 @@ LEAST_LANGUAGE_SCORE, LEAST_LANGUAGE_CHARS = 0.2, 20
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents without text in a language known from the documents' own labels."""
-    named = language_id.identify(docs, language_id.learn(docs))
+    """Drop documents without text in a language known from the documents' own labels.
+
+    All are kept if the labels tell no language."""
+    model = language_id.learn(docs)
+    if not model.languages:
+        return docs
+    named = language_id.identify(docs, model)
     known = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < LEAST_LANGUAGE_CHARS)
     return named.filter((F.col("lang_pred") != language_id.UNKNOWN) & known).select(*docs.columns)
 

@@ -73,15 +73,17 @@ def build_filter(known: list[tuple[str, np.ndarray]]) -> LanguageFilter:
 def learn(docs: DataFrame, text_col: str = "text", lang_col: str = "lang", id_col: str = "doc_id", max_docs: int = 20_000, least_share: float = 2e-5) -> LanguageFilter:
     """Learn the n-grams of each language from labelled documents.
 
-    About ``max_docs`` documents are used, picked by a hash of their id. An n-gram belongs to
-    a language if it makes up ``least_share`` of its n-grams, so a language has 1 / least_share
-    of them at most, which bounds what reaches the driver. Without labelled text the filter
-    knows no language.
+    All documents of a language are used if it has at most ``max_docs``, and otherwise about
+    that many, picked by a hash. So a rare language is learned however large the table is, and
+    the sample grows with the number of languages only. An n-gram belongs to a language if it
+    makes up ``least_share`` of its n-grams, so a language has 1 / least_share of them at most,
+    which bounds what reaches the driver. Without labelled text the filter knows no language.
     """
     named = docs.select(F.col(id_col).alias("id"), F.col(lang_col).cast("string").alias("lang"), F.col(text_col).cast("string").alias("text"))
     named = named.filter("lang is not null and text is not null")
-    share = min(1.0, max_docs / max(1, named.count()))
-    picked = named.filter(F.pmod(F.xxhash64(F.col("id").cast("string")), F.lit(1_000_000)) < int(share * 1_000_000)).select("lang", "text")
+    shares = named.groupBy("lang").agg((F.lit(float(max_docs)) / F.count("*")).alias("share"))
+    place = F.shiftrightunsigned(F.xxhash64(F.col("id").cast("string"), "text"), 11) / F.lit(2.0**53)  # from 0 to below 1
+    picked = named.join(F.broadcast(shares), "lang").filter(place < F.col("share")).select("lang", "text")
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums: dict[str, tuple[np.ndarray, np.ndarray]] = {}

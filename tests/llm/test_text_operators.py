@@ -9,7 +9,9 @@ from collections import Counter
 import pyarrow as pa
 import pytest
 import tiktoken
+from pyspark.sql import functions as F
 
+import corpus_pipeline
 from lakekit.llm import bpe, decontaminate, language_id, license_templates, ngram_join, quality_classifier, quality_ledger, queries, token_lengths
 
 ODD = [
@@ -126,6 +128,22 @@ def test_language_masks_and_held_out_accuracy(spark, sf01):
     assert language_id.identify(frame(spark, ["text"]), none).first().lang_pred == "und"
 
 
+def test_rare_languages_are_learned_and_kept(spark):
+    rng = random.Random(6)
+    # Made-up words of two alphabets.
+    texts = [" ".join("".join(rng.choice(letters) for _ in range(3)) for _ in range(40)) for letters, n in (("abcde", 610), ("αβγδε", 2)) for _ in range(n)]
+    docs = frame(spark, texts, lang=["common"] * 610 + ["rare"] * 2)
+    model = language_id.learn(docs, max_docs=6)
+    assert sorted(model.languages) == ["common", "rare"]
+    got = {r.doc_id: r.lang_pred for r in language_id.identify(docs, model).filter("lang = 'rare'").collect()}
+    assert got == {610: "rare", 611: "rare"}
+
+
+def test_documents_without_language_labels_are_kept(spark):
+    docs = frame(spark, ["some words of a text without a label", "12", None]).withColumn("lang", F.lit(None).cast("string"))
+    assert corpus_pipeline.known_language(spark, docs, "").count() == 3
+
+
 def test_filter_names_every_language_of_a_gram():
     import numpy as np
 
