@@ -32,10 +32,13 @@ def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, that with the smallest id."""
+    """Keep one document of each group of near duplicates, that with the smallest id.
+
+    Of rows that repeat an id one is kept. Rows without an id are all kept."""
     groups = ngram_join.near_duplicates(docs)
     extra = groups.filter("component_id <> doc_id").select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    kept = docs.filter("doc_id is not null").join(extra, "doc_id", "left_anti").dropDuplicates(["doc_id"])
+    return kept.select(*docs.columns).union(docs.filter("doc_id is null"))
 
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

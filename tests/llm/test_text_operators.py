@@ -112,6 +112,14 @@ def test_large_tiles_are_split(spark, monkeypatch):
     assert got == jaccard_components(texts) and len({c for _, c in got.values()}) > 5
 
 
+def test_one_row_of_each_group_is_kept(spark):
+    text = "one two three four five six seven"
+    rows = [(1, text), (1, text), (2, text), (3, "other words"), (3, "other words"), (4, ""), (None, text), (None, text)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = [tuple(r) for r in corpus_pipeline.one_of_each(spark, docs, "").collect()]
+    assert sorted(kept, key=str) == sorted([(1, text), (3, "other words"), (4, ""), (None, text), (None, text)], key=str)
+
+
 def test_near_duplicates_of_nothing(spark):
     assert ngram_join.near_duplicates(frame(spark, ["a"]).limit(0)).count() == 0
 
