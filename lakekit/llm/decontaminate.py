@@ -2,11 +2,14 @@
 
 If a text holds an item with at most k edits, then of k + 1 pieces of the item at least
 one stands in it unchanged. Exact piece hits are found in one pass over each text; the
-surrounding stretch is then verified with Myers' bit-parallel edit distance.
+surrounding stretch is then verified with Myers' bit-parallel edit distance. Short items
+have to stand in the text unchanged, as whole words.
 """
 
 from __future__ import annotations
 
+import re
+import unicodedata
 from collections.abc import Iterator
 
 import ahocorasick
@@ -20,6 +23,9 @@ from lakekit.llm.text_blocks import annotate
 
 #: Characters of benchmark text that are held in memory at once; more come in further passes.
 PASS_CHARS = 4_000_000
+#: Thai, Lao, Burmese, Khmer, kana and Chinese characters: written without spaces, so a word
+#: may begin or end at any of them.
+UNSPACED = re.compile("[\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
 
 
 def pieces(item: str, budget: int) -> list[tuple[int, str]]:
@@ -58,11 +64,21 @@ def letter_masks(item: str) -> dict[str, int]:
     return masks
 
 
+def in_word(letter: str) -> bool:
+    return unicodedata.category(letter)[0] in "LMN" and not UNSPACED.match(letter)
+
+
+def whole_words(text: str, start: int, end: int) -> bool:
+    """Whether no word of ``text`` runs across either end of the stretch."""
+    return not any(0 < i < len(text) and in_word(text[i - 1]) and in_word(text[i]) for i in (start, end))
+
+
 class ItemMatcher:
-    """Finds all of some items in a text."""
+    """Finds all of some items in a text, those below ``least_chars`` only as exact whole words."""
 
-    def __init__(self, items: list[tuple[int, str]], error_share: float):
-        self.items = [(key, text, max(0, int(len(text) * error_share)), letter_masks(text)) for key, text in items]
+    def __init__(self, items: list[tuple[int, str]], error_share: float, least_chars: int):
+        self.least_chars = least_chars
+        self.items = [(key, text, int(len(text) * error_share) if len(text) >= least_chars else 0, letter_masks(text)) for key, text in items]
         self.pieces = ahocorasick.Automaton()
         owners: dict[str, list[tuple[int, int]]] = {}
         for i, (_, text, budget, _) in enumerate(self.items):
@@ -82,6 +98,10 @@ class ItemMatcher:
                 start = end + 1 - length - place
                 if found.get(key) == 0 or (i, start) in checked:
                     continue
+                if len(item) < self.least_chars:  # its only piece is the whole item
+                    if whole_words(text, start, end + 1):
+                        found[key] = 0
+                    continue
                 checked.add((i, start))
                 if text.startswith(item, max(0, start)) and start >= 0:
                     found[key] = 0
@@ -98,9 +118,9 @@ def normal(text: F.Column) -> F.Column:
     return F.trim(F.regexp_replace(F.lower(text), r"\s+", " "))
 
 
-def item_passes(benchmark: DataFrame, item_col: str, text_col: str, least_chars: int) -> Iterator[list[tuple[int, str]]]:
+def item_passes(benchmark: DataFrame, item_col: str, text_col: str) -> Iterator[list[tuple[int, str]]]:
     """The benchmark's items in lists of ``PASS_CHARS`` characters, read one by one."""
-    picked = benchmark.select(F.col(item_col), normal(F.col(text_col).cast("string")).alias("text")).filter(F.length("text") >= least_chars).distinct()
+    picked = benchmark.select(F.col(item_col), normal(F.col(text_col).cast("string")).alias("text")).filter("text <> ''").distinct()
     items, size = [], 0
     for key, text in picked.toLocalIterator():
         items.append((key, text))
@@ -119,20 +139,20 @@ def mark_leaks(
 
     An item counts as held if some stretch of the text differs from it by at most
     ``error_share`` of its length in edits. White space and case are ignored. Items below
-    ``least_chars`` characters are too common to tell anything and are left out. Null and
-    empty texts hold nothing. The benchmark goes to the tasks in passes of bounded size;
+    ``least_chars`` characters count only if they stand there unchanged, as whole words, since
+    other texts resemble them by chance. Null and empty texts hold nothing. The benchmark goes to the tasks in passes of bounded size;
     documents are never shuffled. Other columns (or those in ``keep``) stay.
     """
     found = f"array<struct<item:{benchmark.schema[item_col].dataType.simpleString()},distance:int>>"
     key_type = to_arrow_type(benchmark.schema[item_col].dataType)
     kept = [c for c in (docs.columns if keep is None else keep) if c != "leaks"]
     marked = docs.withColumn("leaks", F.array().cast(found))
-    for items in item_passes(benchmark, item_col, item_text_col, least_chars):
+    for items in item_passes(benchmark, item_col, item_text_col):
         shared = docs.sparkSession.sparkContext.broadcast(items)
 
         def work(part: pa.RecordBatch, shared=shared, ready=[]) -> list[pa.Array]:
             if not ready:  # once per task, for all its blocks
-                ready.append(ItemMatcher(shared.value, error_share))
+                ready.append(ItemMatcher(shared.value, error_share, least_chars))
             hits = [ready[0].find(text.as_py() or "") for text in part.column("text")]
             keys = pa.array([key for hit in hits for key in hit], key_type)
             distances = pa.array([d for hit in hits for d in hit.values()], pa.int32())

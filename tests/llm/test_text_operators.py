@@ -239,6 +239,14 @@ def test_leaks_with_edits(spark):
     assert decontaminate.find_leaks(frame(spark, texts), benchmark.limit(0)).count() == 0
 
 
+def test_short_items_are_found_as_whole_words(spark):
+    items = [(1, "Who wrote  Hamlet?"), (2, "art"), (3, "首都はどこ"), (4, " "), (5, "Name the capital of Peru")]
+    texts = ["Q: who wrote\nhamlet? A:", "a party starts", "Art.", "日本の首都はどこですか", "name the capitol of peru", "who wrote hamlet", "parts of art", None]
+    benchmark = spark.createDataFrame(items, "item_id long, text string")
+    got = sorted(map(tuple, decontaminate.find_leaks(frame(spark, texts), benchmark).collect()))
+    assert got == [(0, 1, 0), (2, 2, 0), (3, 3, 0), (6, 2, 0)]
+
+
 def test_leaks_in_several_passes(spark, sf001, monkeypatch):
     docs, items = (spark.read.parquet(f"{sf001}/{t}.parquet") for t in ("documents", "benchmark"))
     once = sorted(map(tuple, decontaminate.find_leaks(docs, items).collect()))
