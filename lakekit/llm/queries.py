@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.llm import bpe, decontaminate, language_id, license_templates, ngram_join, quality_classifier, quality_ledger, token_lengths, warc
+from lakekit.llm import bpe, decontaminate, language_id, license_templates, ngram_join, quality_classifier, quality_ledger, secret_scan, token_lengths, warc
 from lakekit.session import work_dir
 
 RANKS_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -86,3 +86,15 @@ def license_notices(spark: SparkSession, folder: str) -> DataFrame:
 def token_length_histogram(spark: SparkSession, folder: str) -> DataFrame:
     """Documents and tokens by encoded length, with what each context limit would keep."""
     return token_lengths.length_histogram(token_lengths.encoded_lengths(_table(spark, folder, "documents"), ranks_path()))
+
+
+#: Kinds of secrets that are counted one by one.
+COUNTED_SECRETS = ("assign", "access", "hex")
+
+
+def secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """Places of credentials in every document, with counts and a digest of the common kinds."""
+    found = secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
+    common = F.filter("secrets", lambda s: s["kind"].isin(*COUNTED_SECRETS))
+    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_SECRETS]
+    return found.select("doc_id", *counts, F.sha2(secret_scan.listed(common), 256).alias("base_sha256"), secret_scan.listed(F.col("secrets")).alias("spans"))
