@@ -96,5 +96,7 @@ def secrets(spark: SparkSession, folder: str) -> DataFrame:
     """Places of credentials in every document, with counts and a digest of the common kinds."""
     found = secret_scan.find_secrets(_table(spark, folder, "documents").select("doc_id", "text"))
     common = F.filter("secrets", lambda s: s["kind"].isin(*COUNTED_SECRETS))
-    counts = [F.size(F.filter("secrets", lambda s, kind=kind: s["kind"] == kind)).cast("long").alias(f"n_{kind}") for kind in COUNTED_SECRETS]
+    kinds = F.transform("secrets", lambda s: s["kind"])
+    counts = [F.size(F.array_remove(kinds, kind)).alias(kind) for kind in COUNTED_SECRETS]
+    counts = [(F.size("secrets") - others).cast("long").alias(f"n_{kind}") for kind, others in zip(COUNTED_SECRETS, counts)]
     return found.select("doc_id", *counts, F.sha2(secret_scan.listed(common), 256).alias("base_sha256"), secret_scan.listed(F.col("secrets")).alias("spans"))
