@@ -11,6 +11,7 @@ from __future__ import annotations
 import re
 import unicodedata
 from collections.abc import Iterator
+from itertools import count
 
 import ahocorasick
 import numpy as np
@@ -143,6 +144,8 @@ def mark_leaks(
     other texts resemble them by chance. Null and empty texts hold nothing. The benchmark goes to the tasks in passes of bounded size;
     documents are never shuffled. Other columns (or those in ``keep``) stay.
     """
+    taken = {c.lower() for c in docs.columns}
+    more = next(name for i in count() if (name := f"more{i}") not in taken)
     found = f"array<struct<item:{benchmark.schema[item_col].dataType.simpleString()},distance:int>>"
     key_type = to_arrow_type(benchmark.schema[item_col].dataType)
     kept = [c for c in (docs.columns if keep is None else keep) if c != "leaks"]
@@ -159,8 +162,8 @@ def mark_leaks(
             ends = np.cumsum([0, *map(len, hits)]).astype(np.int32)
             return [pa.ListArray.from_arrays(pa.array(ends), pa.StructArray.from_arrays([keys, distances], ["item", "distance"]))]
 
-        step = annotate(marked, {"text": normal(F.col(text_col).cast("string"))}, f"more {found}", work, list(dict.fromkeys([*kept, text_col, "leaks"])))
-        marked = step.withColumn("leaks", F.concat("leaks", "more")).drop("more")
+        step = annotate(marked, {"text": normal(F.col(text_col).cast("string"))}, f"{more} {found}", work, list(dict.fromkeys([*kept, text_col, "leaks"])))
+        marked = step.withColumn("leaks", F.concat("leaks", more)).drop(more)
     return marked.select(*kept, "leaks")
 
 

@@ -92,8 +92,11 @@ def _sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The sets of the texts that their nodes stand for. Other texts may share the id."""
     for part in text_slices(batches, "text"):
-        yield pa.RecordBatch.from_arrays([part.column("id"), pa.array([s.tobytes() for s in ngram_sets(part.column("text"))], pa.binary())], ["id", "grams"])
+        sets = ngram_sets(part.column("text"))
+        own = pa.array([s.sum(dtype=np.uint64).astype(np.int64) == a.as_py() and mix(s).sum(dtype=np.uint64).astype(np.int64) == b.as_py() for s, a, b in zip(sets, part.column("sum_a"), part.column("sum_b"))], pa.bool_())
+        yield pa.RecordBatch.from_arrays([part.column("node"), pa.array([s.tobytes() for s in sets], pa.binary())], ["id", "grams"]).filter(own)
 
 
 def overlap(a: np.ndarray, b: np.ndarray) -> int:
@@ -184,24 +187,27 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
     Documents link if their sets have a similarity of ``PERCENT`` or more; a component's id is
     the smallest id reachable by links. Empty sets (null texts, texts without words) link with
-    nothing. Ids should be unique integers: rows without one get no component, and different
-    texts under one id count as linked. Other columns are ignored.
+    nothing. Ids are integers: rows without one link with nothing, and rows that share one are
+    linked by their own texts only. Other columns are ignored.
     """
     picked = docs.select(F.col(id_col).cast("long").alias("id"), F.col(text_col).cast("string").alias("text"))
     columns = "id long, n long, sum_a long, sum_b long, bits array<long>, keys array<long>"
     sketches = stored(picked.mapInArrow(_sketch, columns), "sketches")
 
-    # Equal sets are one node, named by its smallest id.
+    # Equal sets are one node with a number of its own, since different texts may share an id.
     same = ["n", "sum_a", "sum_b"]
-    groups = sketches.filter("n > 0").groupBy(*same).agg(F.min("id").alias("node"))
-    nodes = sketches.join(groups.select(F.col("node").alias("id"), *same), ["id", *same], "left_semi").dropDuplicates(["id"])
+    groups = sketches.filter("n > 0").groupBy(*same).agg(F.min("id").alias("least"))
+    groups = stored(groups.withColumn("node", F.monotonically_increasing_id()), "groups")
+    picks = groups.select(F.col("least").alias("id"), *same, "node")
+    nodes = sketches.join(picks, ["id", *same]).dropDuplicates(["node"]).drop("id").withColumnRenamed("node", "id")
     band = F.floor(F.log(F.col("n").cast("double")) / F.log(F.lit(100 / PERCENT))).cast("int")
     postings = nodes.select("id", "n", band.alias("band"), F.posexplode("keys").alias("tile", "key"))
     met = postings.groupBy("key").agg(F.count("*").alias("texts")).filter("texts > 1")
     tiles = stored(postings.join(met, "key"), "tiles")
     centrality = tiles.groupBy("id").agg(F.sum("texts").alias("weight"))
     met_nodes = stored(nodes.select("id", "n", "bits", "keys").join(centrality, "id"), "nodes")
-    sets = picked.join(met_nodes.select("id"), "id", "left_semi").mapInArrow(_sets, "id long, grams binary")
+    chosen = picks.join(met_nodes.select(F.col("id").alias("node")), "node", "left_semi").select("id", "node", "sum_a", "sum_b")
+    sets = picked.join(chosen, "id").mapInArrow(_sets, "id long, grams binary")
     sets = stored(sets.dropDuplicates(["id"]), "ngram-sets")
 
     def decide(pairs: DataFrame) -> DataFrame:
@@ -231,6 +237,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     links = links.union(decide(rows.mapInArrow(_tile_pairs, "a long, b long")))
     parts = connected_components(links, "a", "b")
 
-    found = groups.join(parts.withColumnRenamed("id", "node"), "node", "left").select(*same, F.coalesce("component", "node").alias("component_id"))
+    found = groups.join(parts.withColumnRenamed("id", "node"), "node", "left").withColumn("component", F.coalesce("component", "node"))
+    least = found.groupBy("component").agg(F.min("least").alias("component_id"))
+    found = found.join(least, "component").select(*same, "component_id")
     out = sketches.select("id", *same).join(found, same, "left")
     return out.select(F.col("id").alias(id_col), F.col("n").alias("n_shingles"), F.coalesce("component_id", "id").alias("component_id"))

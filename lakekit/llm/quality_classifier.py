@@ -149,6 +149,11 @@ def _inputs(docs: DataFrame) -> dict[str, F.Column]:
     return {c: (F.col(c) if c in docs.columns else F.lit(None)).cast("string") for c in ("text", "source", "lang")}
 
 
+def drawn(hashed: F.Column, share: float) -> F.Column:
+    """Whether a 64-bit hash falls into a share of all hashes, however small the share is."""
+    return F.shiftrightunsigned(hashed, 11) < F.lit(share * 2.0**53)
+
+
 def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col: str = "quality", max_labelled: int = 6000, max_pool: int = 6000) -> QualityModel | None:
     """Co-train on at most ``max_labelled`` labelled documents and about ``max_pool`` others.
 
@@ -159,9 +164,11 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", label_col:
     means = labels.select(F.col(id_col).alias("id"), F.col(label_col).alias("y")).filter("id is not null and y is not null").groupBy("id").agg((F.avg("y") >= 0.5).cast("int").alias("y"))
     taught = means.orderBy(spread, "id").limit(max_labelled)
     ids = docs.select(F.col(id_col).alias("id"))
-    part = min(1.0, max_pool / max(1, ids.count()))
-    pool = ids.filter(F.pmod(spread, F.lit(1_000_000)) < int(part * 1_000_000)).join(means, "id", "left_anti").distinct().withColumn("y", F.lit(-1)).limit(2 * max_pool)
-    picked = docs.select(F.col(id_col).alias("id"), *(c.alias(name) for name, c in _inputs(docs).items())).join(F.broadcast(taught.unionByName(pool)), "id")
+    pool = ids.filter(drawn(spread, max_pool / max(1, ids.count()))).join(means, "id", "left_anti").distinct().withColumn("y", F.lit(-1)).orderBy(spread, "id").limit(2 * max_pool)
+    rows = F.struct(*(c.alias(name) for name, c in _inputs(docs).items())).alias("row")
+    picked = docs.select(F.col(id_col).alias("id"), rows).join(F.broadcast(taught.unionByName(pool)), "id")
+    # An id may be repeated any number of times; one of its rows is learned from.
+    picked = picked.groupBy("id", "y").agg(F.min("row").alias("row")).select("id", "y", "row.*")
 
     def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in text_slices(batches, "text"):

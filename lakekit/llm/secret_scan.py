@@ -74,11 +74,17 @@ def _texts(tree) -> set[str]:
     return found
 
 
+def _cover(piece: str) -> list[str]:
+    """Every third trigram of a text, and the last one: as few as cover all its letters."""
+    starts = [*range(0, len(piece) - 2, 3), len(piece) - 3] if len(piece) > 2 else []
+    return [piece[i : i + 3] for i in starts]
+
+
 def trigram_needs(pattern: str) -> list[frozenset[str]]:
     """A text that matches has all trigrams of one of these sets, in lower case.
 
     Empty if the pattern can match without any certain trigram."""
-    needs = {frozenset(piece[i : i + 3] for piece in text.lower().split(_GAP) for i in range(len(piece) - 2)) for text in _texts(regex.parse(pattern))}
+    needs = {frozenset(g for piece in text.lower().split(_GAP) for g in _cover(piece)) for text in _texts(regex.parse(pattern))}
     if frozenset() in needs:
         return []
     return sorted((n for n in needs if not any(other < n for other in needs)), key=sorted)

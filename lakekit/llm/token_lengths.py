@@ -11,16 +11,19 @@ from collections.abc import Iterator
 from functools import lru_cache
 
 import pyarrow as pa
+import regex
 import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakekit.llm.bpe import SPLIT_PATTERN, parse_ranks
+from lakekit.llm.bpe import SPLIT_PATTERN, Encoded, merge_table, parse_ranks
 from lakekit.llm.stored import stored
 from lakekit.llm.text_blocks import text_slices
 
 #: Lengths per band; running sums are made within bands and over band totals.
 BAND = 4096
+#: Longer texts are encoded by merge replay: a run of a million spaces overflows the tokenizer library's stack.
+LONG_CHARS = 1 << 18
 
 
 @lru_cache(maxsize=2)
@@ -34,8 +37,14 @@ def encoded_lengths(docs: DataFrame, ranks_path: str, text_col: str = "text") ->
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = tokenizer(ranks_path).encode_ordinary
+
+        def count(text: str) -> int:
+            if len(text) < LONG_CHARS:
+                return len(encode(text))
+            return int(Encoded(pa.array([text]), merge_table(ranks_path), regex.compile(SPLIT_PATTERN)).n_tokens[0])
+
         for part in text_slices(batches, "text"):
-            counts = [len(encode(text.as_py() or "")) for text in part.column("text")]
+            counts = [count(text.as_py() or "") for text in part.column("text")]
             yield pa.RecordBatch.from_arrays([pa.array(counts, pa.int64())], ["n_tokens"])
 
     return docs.select(F.col(text_col).cast("string").alias("text")).mapInArrow(run, "n_tokens long")

@@ -80,15 +80,16 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     all but the page with the smallest key refer to that one."""
     hashed = pages.withColumn("digest", F.sha2("payload", 256))
     groups = hashed.filter(F.octet_length("payload") >= REVISIT_FROM).groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-    joined = hashed.join(groups.filter("copies > 1").drop("copies"), "digest", "left")
-    return joined.withColumn("refers_to", F.when(F.col("key") != F.col("first"), F.col("first"))).drop("first")
+    copies = hashed.select("key", "digest").join(groups.filter("copies > 1"), "digest").filter("key <> first").select("key", "digest", F.col("first").alias("refers_to"))
+    # Payloads are dealt by key: copies of one page may be a third of all rows.
+    return hashed.join(copies.distinct(), ["key", "digest"], "left")
 
 
 def write_archives(pages: DataFrame, path: str, key_col: str = "page_id", url_col: str = "url", payload_col: str = "html", date: str = "2025-01-01T00:00:00Z", segment_bytes: int = SEGMENT_BYTES) -> None:
     """Write pages as gzipped WARC files of about ``ARCHIVE_BYTES`` into a new folder.
 
     A null payload is an empty one. Every row becomes a record, repeated rows too; a page
-    without a key can't be referred to.
+    without a key can't be referred to. An empty table gives archives without records.
     """
     picked = pages.select(F.col(key_col).alias("key"), F.col(url_col).cast("string").alias("url"), F.coalesce(F.col(payload_col).cast("binary"), F.lit(b"")).alias("payload"))
     ready = mark_revisits(picked).select(F.col("key").cast("string"), "url", "payload", "digest", F.col("refers_to").cast("string"))
@@ -144,7 +145,8 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
                             f.get("WARC-Refers-To"), int(f.get("WARC-Segment-Number", 0)), total and int(total), block,
                         )
                     )
-                yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], list(RECORD_FIELDS))
+                if rows:  # an empty part of a table leaves an archive without records
+                    yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*rows), types)], list(RECORD_FIELDS))
 
     files = spark.read.format("binaryFile").load(path).select("content")
     return files.mapInArrow(parse, ", ".join(f"{k} {v}" for k, v in RECORD_FIELDS.items()))
