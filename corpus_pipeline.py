@@ -1,4 +1,8 @@
-"""From raw documents to token ids: each stage reads what the stage before it kept."""
+"""From raw documents to token ids: each stage reads what the stage before it kept.
+
+Every stage reads whole texts of any length, keeps all columns whatever their names, and
+gives no rows for an empty table.
+"""
 
 from __future__ import annotations
 
@@ -13,6 +17,12 @@ from lakekit.session import work_dir
 LEAST_LANGUAGE_SCORE, LEAST_LANGUAGE_CHARS = 0.2, 20
 
 
+def _rows(docs: DataFrame) -> DataFrame:
+    """Whole rows beside the columns that a stage reads, so that no column is mistaken for a stage's own."""
+    read = [c for c in ("doc_id", "text", "source", "lang") if c in docs.columns]
+    return docs.select(F.struct("*").alias("row"), *read)
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents without text in a language known from the documents' own labels.
 
@@ -20,15 +30,15 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
     model = language_id.learn(docs)
     if not model.languages:
         return docs
-    named = language_id.identify(docs, model)
-    known = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("text") < LEAST_LANGUAGE_CHARS)
-    return named.filter((F.col("lang_pred") != language_id.UNKNOWN) & known).select(*docs.columns)
+    named = language_id.identify(_rows(docs), model, keep=["row"])
+    known = (F.col("score") >= LEAST_LANGUAGE_SCORE) | (F.length("row.text") < LEAST_LANGUAGE_CHARS)
+    return named.filter((F.col("lang_pred") != language_id.UNKNOWN) & known).select("row.*")
 
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     model = quality_classifier.learn(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return quality_classifier.score_quality(docs, model).filter("quality_score >= 0.5").select(*docs.columns)
+    return quality_classifier.score_quality(_rows(docs), model, keep=["row"]).filter("quality_score >= 0.5").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,8 +53,8 @@ def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def no_benchmark(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    marked = decontaminate.mark_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return marked.filter(F.size("leaks") == 0).select(*docs.columns)
+    marked = decontaminate.mark_leaks(_rows(docs), spark.read.parquet(f"{sf_dir}/benchmark.parquet"), keep=["row"])
+    return marked.filter(F.size("leaks") == 0).select("row.*")
 
 
 def token_ids(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
