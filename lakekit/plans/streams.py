@@ -212,18 +212,14 @@ SALES_STREAM_SCHEMA = (
 
 
 def bike_session_stream(spark: SparkSession, base: str) -> DataFrame:
-    """Bike sessions (closed after more than 30 idle minutes), kept by Spark's session windows.
+    """Bike sessions (closed after more than 30 idle minutes), kept by a stream.
 
-    The stream has no watermark and writes its whole result each time, so late readings
-    still join their session and sessions that are open at the end are there too.
+    Late readings still join their session, and sessions that are open at the end are there too.
     """
     root = work_dir(spark, "session-stream")
-    readings = jobs.file_stream(spark, ingested_readings(spark, base, root), jobs.TELEMETRY_SCHEMA)
-    sessions = jobs.session_stats_stream(readings, "bike_id", "event_ts", "30 minutes")
-    jobs.write_aggregate(sessions, f"{root}/sessions", f"{root}/checkpoints/sessions", mode="complete")
-    return jobs.newest_result(spark, f"{root}/sessions").select(
-        "bike_id", "session_start", F.col("last_event").alias("session_end"), "readings", "avg_speed", "moving"
-    )
+    readings = ingested_readings(spark, base, root)
+    jobs.session_stream(spark, readings, f"{root}/sessions", f"{root}/checkpoints/sessions", 1800)
+    return jobs.sessions(spark, f"{root}/sessions", 1800)
 
 
 def sales_channel_counts_stream(spark: SparkSession, base: str) -> DataFrame:

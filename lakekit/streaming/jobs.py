@@ -11,14 +11,17 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.functions.dates import hour_start, window_starts
 from lakekit.functions.text import normalize_label
 from lakekit.operators import cdc
 from lakekit.operators.clean import first_delivery
+from lakekit.operators.intervals import merge_intervals
 from lakekit.operators.windows import trailing_stats
+from lakekit.streaming.folded import FoldedTable, key_bucket
 from lakekit.streaming.runner import BATCH_COLUMN, file_stream, read_batches, run_batches, write_batch
 
 TELEMETRY_SCHEMA = (
@@ -70,10 +73,7 @@ def read_table_batches(spark: SparkSession, root: str) -> DataFrame:
 
 # --- windowed statistics -------------------------------------------------------------
 
-PARTIAL_SCHEMA = (
-    "bike_id STRING, window_start TIMESTAMP, window_end TIMESTAMP, readings BIGINT, "
-    "speed_sum DOUBLE, speed_n BIGINT, max_speed DOUBLE"
-)
+DAY_S = 86_400
 
 
 def window_partials(rows: DataFrame, size_s: int, slide_s: int, lateness_s: int) -> DataFrame:
@@ -104,31 +104,51 @@ def windowed_stats_stream(
     """Per-bike window statistics from a stream of deduplicated readings.
 
     A reading counts in a window when ``ingest_ts <= window_end + lateness``; that depends
-    on the reading alone. Each micro-batch appends its partial sums, and
-    ``windowed_stats`` adds them up per window.
+    on the reading alone. Each micro-batch adds partial sums to the days it touches. Once
+    readings arrive that are too late for every window of a day, the day is closed: its sums
+    are folded, so each of its windows is one stored row. A file that was held up may still
+    bring readings that were on time; the day is then folded anew.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(window_partials(batch, size_s, slide_s, lateness_s), target, batch_id)
+        arrived = Observation()
+        rows = batch.observe(arrived, F.unix_timestamp(F.max("ingest_ts")).alias("clock"))
+
+        def closed_day() -> int | None:
+            clock = arrived.get.get("clock")
+            return None if clock is None else (clock - size_s - lateness_s) // DAY_S
+
+        _window_table(spark, target).update(window_partials(rows, size_s, slide_s, lateness_s), batch_id, closed_day)
 
     stream = file_stream(spark, source, TELEMETRY_SCHEMA, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger)
 
 
-def windowed_stats(spark: SparkSession, target: str) -> DataFrame:
-    """One row per bike and window over all micro-batches so far."""
-    folded = spark.read.schema(PARTIAL_SCHEMA).parquet(target).groupBy("bike_id", "window_start", "window_end").agg(
+def _fold_windows(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("bike_id", "window_start", "window_end").agg(
         F.sum("readings").alias("readings"),
         F.sum("speed_sum").alias("speed_sum"),
         F.sum("speed_n").alias("speed_n"),
         F.max("max_speed").alias("max_speed"),
     )
+
+
+def _window_table(spark: SparkSession, target: str) -> FoldedTable:
+    return FoldedTable(spark, target, _fold_windows, F.floor(F.unix_timestamp("window_start") / DAY_S))
+
+
+def windowed_stats(spark: SparkSession, target: str) -> DataFrame:
+    """One row per bike and window over all micro-batches so far."""
+    folded = _window_table(spark, target).read()
     avg_speed = F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n"))
     return folded.select("bike_id", "window_start", "window_end", "readings", avg_speed.alias("avg_speed"), "max_speed")
 
 
 # --- latest row per key --------------------------------------------------------------
 
+#: Buckets of a table that is upserted by key. It can't be changed once a table has rows.
+BUCKETS = 16
+
 
 def upsert_latest_stream(
     spark: SparkSession,
@@ -141,18 +161,19 @@ def upsert_latest_stream(
     columns: Sequence[str],
     max_files: int | None = None,
     trigger: str = "available_now",
+    buckets: int = BUCKETS,
 ):
     """Keep the latest row per key, upserted each micro-batch.
 
-    Each micro-batch writes only its own latest row per key (work proportional to the
-    batch, not the table); the table is the greatest row per key in ``order`` over all
-    micro-batches (``latest_rows``), so an older reading never replaces a newer one
-    whatever the arrival order, and a replayed batch rewrites only its own folder.
+    The table is kept in buckets of keys (see ``FoldedTable``): a micro-batch adds its latest
+    row per key, and a bucket with many changes is folded to one row per key. The greatest
+    row in ``order`` wins, so an older reading never replaces a newer one whatever the
+    arrival order.
     """
     cols = list(columns)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        write_batch(latest_rows(batch.select(*cols), key, order), target, batch_id)
+        _latest_table(spark, target, key, order, buckets).update(latest_rows(batch.select(*cols), key, order), batch_id)
 
     stream = file_stream(spark, source, schema, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger)
@@ -165,9 +186,13 @@ def latest_rows(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     return rows.groupBy(key).agg(F.max_by(row, rank).alias("r")).select("r.*")
 
 
+def _latest_table(spark: SparkSession, target: str, key: str, order: Sequence[str], buckets: int = BUCKETS) -> FoldedTable:
+    return FoldedTable(spark, target, lambda rows: latest_rows(rows, key, order), key_bucket(key, buckets))
+
+
 def upserted(spark: SparkSession, target: str, key: str, order: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The upserted table: newest row per key over every micro-batch's changes."""
-    return latest_rows(spark.read.parquet(target).select(*columns), key, order)
+    """The upserted table: the newest row per key."""
+    return _latest_table(spark, target, key, order).read().select(*columns)
 
 
 # --- change feed apply ---------------------------------------------------------------
@@ -182,15 +207,15 @@ def apply_feed_stream(
     values: Sequence[str],
     max_files: int | None = None,
     trigger: str = "available_now",
+    buckets: int = BUCKETS,
 ):
     """Keep a table upserted and deleted from a change-feed stream.
 
     Each micro-batch reduces its changes to the deciding change per key (pre-images
-    ignored, repeats once, delete < insert < post-image within a version) and writes
-    only those (work proportional to the batch). The table is, per key, the change that
-    orders last over every micro-batch (``applied_feed``); deletes are kept as
-    tombstones with their version, so a replayed older change cannot revive a key or
-    undo a newer state, and a replayed batch rewrites only its own folder.
+    ignored, repeats once, delete < insert < post-image within a version) and adds those
+    to the table's buckets (see ``FoldedTable``), where the change that orders last wins.
+    Deletes stay in the table as tombstones with their version, so a replayed older change
+    cannot revive a key or undo a newer state; ``applied_feed`` leaves them out.
     """
     values = list(values)
 
@@ -199,7 +224,7 @@ def apply_feed_stream(
         ranked = changes.select(
             key, *values, "_change_type", "_commit_version", cdc.kind_rank().alias("_rank")
         )
-        write_batch(_deciding(ranked, key, values), target, batch_id)
+        _feed_table(spark, target, key, values, buckets).update(_deciding(ranked, key, values), batch_id)
 
     stream = file_stream(spark, source, FEED_SCHEMA, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger)
@@ -211,10 +236,13 @@ def _deciding(ranked: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
     return ranked.groupBy(key).agg(F.max_by(row, order).alias("r")).select(key, "r.*")
 
 
+def _feed_table(spark: SparkSession, target: str, key: str, values: Sequence[str], buckets: int = BUCKETS) -> FoldedTable:
+    return FoldedTable(spark, target, lambda changes: _deciding(changes, key, values), key_bucket(key, buckets))
+
+
 def applied_feed(spark: SparkSession, target: str, key: str, values: Sequence[str]) -> DataFrame:
     """The table the feed stream maintains: live keys with their deciding version."""
-    changes = spark.read.parquet(target).select(key, *values, "_change_type", "_commit_version", "_rank")
-    state = _deciding(changes, key, list(values))
+    state = _feed_table(spark, target, key, list(values)).read()
     return state.filter(F.col("_change_type") != cdc.DELETE).select(
         key, *values, F.col("_commit_version").alias("version")
     )
@@ -264,14 +292,41 @@ def serving_view(spark: SparkSession, batch_layer: str, speed_layer: str, cutoff
 # --- ingest-time policies and routing ------------------------------------------------
 
 
-def deduplicated_messages(stream: DataFrame) -> DataFrame:
-    """Drop redelivered broker messages (same partition and offset), however late they come.
+#: Offsets that are looked at together. A broker partition of any length is split into such blocks.
+OFFSET_BLOCK = 1 << 20
+
+
+def _seen_offsets(spark: SparkSession, root: str) -> FoldedTable:
+    keys = ["partition_id", "block"]
+    return FoldedTable(spark, root, lambda ranges: merge_intervals(ranges, keys, "first", "last", F.lit(1)), key_bucket("partition_id", BUCKETS))
 
-    Spark's state store keeps every message's identity, since a watermark would drop late
-    messages with the copies. Large streams should use the RocksDB state store, which holds
-    this state on disk.
+
+def run_on_new_messages(stream: DataFrame, handle: Callable[[DataFrame, int], None], checkpoint: str, trigger: str = "available_now"):
+    """``run_batches`` without redelivered broker messages (same partition and offset), however late they come.
+
+    What was seen is kept beside the checkpoint as ranges of offsets, so this state grows with
+    the gaps in the numbering (and by a row per million messages), not with the messages.
     """
-    return stream.dropDuplicates(["partition_id", "offset"])
+    spark = stream.sparkSession
+    seen = _seen_offsets(spark, f"{checkpoint.rstrip('/')}-seen")
+    keys = ["partition_id", "block"]
+
+    def handle_new(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.dropDuplicates(["partition_id", "offset"]).withColumn("block", F.floor(F.col("offset") / OFFSET_BLOCK))
+        ranges = seen.read(before=batch_id)
+        new = rows
+        if ranges is not None:
+            # In the order of offsets, a message was seen if a range that began before it reaches it.
+            known = ranges.select(*keys, F.col("first").alias("offset"), "last")
+            order = Window.partitionBy(*keys).orderBy("offset")
+            both = rows.withColumn("_message", F.lit(True)).unionByName(known, allowMissingColumns=True)
+            reached = both.withColumn("_reached", F.max("last").over(order))
+            new = reached.filter("_message and (_reached is null or _reached < offset)").drop("last", "_message", "_reached")
+        handle(new.select(*batch.columns), batch_id)
+        single = rows.select(*keys, F.col("offset").alias("first"), F.col("offset").alias("last")).filter("first is not null")
+        seen.update(seen.fold(single), batch_id)
+
+    return run_batches(stream, handle_new, checkpoint, trigger)
 
 
 class PolicyError(RuntimeError):
@@ -299,7 +354,8 @@ def update_policy_stream(
     Transactional: the derived batch is written first and the raw batch second, so a
     failed derivation withholds the raw batch too and the micro-batch is retried.
     Otherwise the raw batch is written first and a failed derivation is reported
-    without stopping ingestion. ``keep_raw=False`` keeps only the derived rows.
+    without stopping ingestion, while a failed write stops the stream, which then repeats the
+    micro-batch. ``keep_raw=False`` keeps only the derived rows.
     """
     expected = spark.createDataFrame([], target_schema).schema
 
@@ -321,14 +377,16 @@ def update_policy_stream(
         else:
             if keep_raw:
                 write_batch(batch, raw_target, batch_id)
-            try:
-                write_batch(derive_checked(batch), derived_target, batch_id)
-            except Exception as err:  # a wrong schema as well as a row that can't be derived
+            try:  # first without writing, so that an error of the storage isn't taken for one of the rows
+                derived = derive_checked(batch)
+                derived.write.format("noop").mode("overwrite").save()
+            except (PolicyError, PySparkException) as err:
                 failure = spark.createDataFrame([(batch_id, str(err))], "batch BIGINT, error STRING")
                 write_batch(failure, failures_target, batch_id)
+            else:
+                write_batch(derived, derived_target, batch_id)
 
-    stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files))
-    return run_batches(stream, handle, checkpoint, trigger)
+    return run_on_new_messages(file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files), handle, checkpoint, trigger)
 
 
 def route_stream(
@@ -354,8 +412,7 @@ def route_stream(
         finally:
             routed.unpersist()
 
-    stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files))
-    return run_batches(stream, handle, checkpoint, trigger)
+    return run_on_new_messages(file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files), handle, checkpoint, trigger)
 
 
 # --- decoding, sessions and whole-result modes ---------------------------------------
@@ -429,6 +486,56 @@ def session_stats_stream(stream: DataFrame, key: str, ts: str, gap: str, delay:
     )
 
 
+def _session_table(spark: SparkSession, target: str, gap_s: int, buckets: int = BUCKETS) -> FoldedTable:
+    totals = [F.sum(c).alias(c) for c in ("readings", "speed_sum", "speed_n", "moving")]
+
+    def merge(parts: DataFrame) -> DataFrame:
+        return merge_intervals(parts, ["bike_id"], "session_start", "session_end", F.make_dt_interval(secs=F.lit(gap_s)), totals)
+
+    return FoldedTable(spark, target, merge, key_bucket("bike_id", buckets))
+
+
+def session_stream(
+    spark: SparkSession,
+    source: str,
+    target: str,
+    checkpoint: str,
+    gap_s: int,
+    max_files: int | None = None,
+    trigger: str = "available_now",
+    buckets: int = BUCKETS,
+):
+    """Bike sessions closed by more than ``gap_s`` idle seconds, from deduplicated readings.
+
+    A micro-batch adds the pieces of sessions that its readings make up, and pieces that are
+    near enough merge. So a late reading joins its session, or two sessions that it connects,
+    and no session is held in memory until it ends.
+    """
+    table = _session_table(spark, target, gap_s, buckets)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        # The events of a few minutes are one piece, however many there are.
+        piece = F.floor(F.unix_timestamp("event_ts") / gap_s)
+        pieces = batch.filter("event_ts is not null").groupBy("bike_id", piece).agg(
+            F.min("event_ts").alias("session_start"),
+            F.max("event_ts").alias("session_end"),
+            F.count(F.lit(1)).alias("readings"),
+            F.coalesce(F.sum("speed"), F.lit(0.0)).alias("speed_sum"),
+            F.count("speed").alias("speed_n"),
+            F.count_if(F.coalesce(F.col("speed") > 0, F.lit(False))).alias("moving"),
+        )
+        table.update(table.fold(pieces.select("bike_id", "session_start", "session_end", "readings", "speed_sum", "speed_n", "moving")), batch_id)
+
+    stream = file_stream(spark, source, TELEMETRY_SCHEMA, max_files=max_files)
+    return run_batches(stream, handle, checkpoint, trigger)
+
+
+def sessions(spark: SparkSession, target: str, gap_s: int) -> DataFrame:
+    """All sessions so far, from the first to the last reading of each."""
+    avg_speed = F.when(F.col("speed_n") > 0, F.col("speed_sum") / F.col("speed_n"))
+    return _session_table(spark, target, gap_s).read().select("bike_id", "session_start", "session_end", "readings", avg_speed.alias("avg_speed"), "moving")
+
+
 def enrich_stream(stream: DataFrame, dim: DataFrame, key: str) -> DataFrame:
     """Stream-static left join: every event keeps its row, unknown keys get NULLs."""
     return stream.join(dim, key, "left")
@@ -464,8 +571,7 @@ def aggregate_policy_stream(
     def handle(batch: DataFrame, batch_id: int) -> None:
         write_batch(partial(batch), target, batch_id)
 
-    stream = deduplicated_messages(file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files))
-    return run_batches(stream, handle, checkpoint, trigger)
+    return run_on_new_messages(file_stream(spark, source, MESSAGE_SCHEMA, max_files=max_files), handle, checkpoint, trigger)
 
 
 # --- per-reading trailing statistics -------------------------------------------------

@@ -92,7 +92,7 @@ def test_windowed_stream_equals_batch_windows(spark, work):
         assert _rounded(got, cols) == _rounded(want, cols)
         late = [r for r in got.collect() if r.bike_id == "BK0" and r.window_start == _t(0)]
         assert late, "the on-time late reading is counted"
-    assert read_batches(spark, f"{work}/w300").select("batch_id").distinct().count() > 1
+    assert read_batches(spark, f"{work}/w300/lists").select("batch_id").distinct().count() > 1
 
 
 def _rounded(df, cols):
