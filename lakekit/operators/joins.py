@@ -47,40 +47,23 @@ def salted_join(
 ) -> DataFrame:
     """Inner or left equi-join where a few keys hold much of ``big``.
 
-    Rows of hot keys are spread over ``salts`` salt values by a hash of the whole row;
-    the matching ``other`` rows are copied once per salt value. Other keys keep salt 0
-    and are not copied. Both sides are hash-partitioned on (key, salt) into at least
-    ``salts`` partitions. Each hot key's salt values are chosen so that their shuffle
-    partitions (Murmur3 of (key, salt), as Spark computes them) are all different, so a
-    hot key is processed by ``salts`` separate tasks. NULL keys match nothing and are
-    spread over all partitions.
+    Rows of hot keys are spread over salt values by a hash of the whole row, and the matching
+    ``other`` rows are copied once per salt value; other keys keep salt 0 and are not copied.
+    Both sides are shuffled by (key, salt). Some salt values share a partition there, so
+    twice ``salts`` are used. NULL keys match nothing and are spread, too.
 
     ``on`` is a further join condition. ``hot`` gives the hot keys where a cheaper table
     than ``big`` tells them; the list is bounded by ``1 / hot_share`` keys and broadcast.
     """
     n = max(partitions or shuffle_partitions(big.sparkSession), salts)
     hot = hot_keys(big, key, hot_share) if hot is None else hot
-    # Enough candidates for ``salts`` different partitions, whatever the partition count.
-    candidates = hot.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(16 * salts - 1)))).withColumn(
-        "_part", F.pmod(F.hash(F.col(key), F.col("_salt")), F.lit(n))
-    )
-    first_per_part = candidates.groupBy(key, "_part").agg(F.min("_salt").alias("_salt"))
-    chosen = first_per_part.groupBy(key).agg(
-        F.slice(F.array_sort(F.collect_list("_salt")), 1, salts).alias("_salts")
-    )
-    chosen = F.broadcast(chosen)
-    row = F.xxhash64(*[F.col(c) for c in big.columns])
-    b = big.join(chosen, key, "left").withColumn(
-        "_salt",
-        F.when(F.col(key).isNull(), F.pmod(row, F.lit(n)).cast("int"))
-        .when(F.col("_salts").isNotNull(), F.element_at("_salts", (F.pmod(row, F.size("_salts")) + 1).cast("int")))
-        .otherwise(F.lit(0)),
-    )
-    o = other.join(chosen, key, "left").withColumn(
-        "_salt", F.explode(F.coalesce(F.col("_salts"), F.array(F.lit(0))))
-    )
-    b = b.drop("_salts").repartition(n, key, "_salt")
-    o = o.drop("_salts").repartition(n, key, "_salt").withColumnsRenamed({key: "_other_key", "_salt": "_other_salt"})
+    chosen = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(2 * salts)).cast("int")
+    b = big.join(chosen, key, "left").withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), salt).otherwise(0))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(2 * salts - 1))).otherwise(F.array(F.lit(0)))
+    o = other.join(chosen, key, "left").withColumn("_salt", F.explode(copies))
+    b = b.drop("_hot").repartition(n, key, "_salt")
+    o = o.drop("_hot").repartition(n, key, "_salt").withColumnsRenamed({key: "_other_key", "_salt": "_other_salt"})
     matches = (F.col(key) == F.col("_other_key")) & (F.col("_salt") == F.col("_other_salt"))
     return b.join(o, matches if on is None else matches & on, how).drop("_salt", "_other_key", "_other_salt")
 

@@ -212,7 +212,7 @@ def compacted_view(
     new = spark.read.parquet(target)
     if where is None:
         return new
-    untouched = spark.read.parquet(source).filter(~where)
+    untouched = spark.read.parquet(source).filter(~F.coalesce(where, F.lit(False)))
     return new.unionByName(untouched.select(*new.columns))
 
 

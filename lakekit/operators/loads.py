@@ -8,13 +8,13 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
+
 
 from lakekit.operators.clean import latest_per_key
 from lakekit.operators.merge import upsert
 from lakekit.operators.windows import sequence_rows
 from lakekit.sources.tables import list_files
-from lakekit.sources.versioned import VersionedTable
+from lakekit.sources.versioned import VersionedTable, read_log
 
 FIRST_MARK = "1900-01-01 00:00:00"
 CONTROL_SCHEMA = "table_name STRING, last_watermark TIMESTAMP, updated_at TIMESTAMP, target_version BIGINT"
@@ -38,17 +38,22 @@ def load_dimension(spark: SparkSession, rows: DataFrame, target: str, natural: S
     """Store a dimension whose rows carry a surrogate ``key``, plus one unknown member.
 
     ``natural`` columns identify a row and are never NULL. Rows stored before keep their
-    key and new ones are numbered above the greatest, so a rerun changes no key. The unknown
-    member has key -1 and NULL in every other column.
+    key and new ones are numbered above the greatest, so a rerun changes no key. Members that
+    ``rows`` no longer has stay as they were: facts refer to them, and their key isn't given
+    to others. The unknown member has key -1 and NULL in every other column.
     """
     table = VersionedTable(spark, target)
     fresh, known, top = rows.select(*natural), None, 0
     if table.exists():
-        known = table.read().filter(F.col(key) != UNKNOWN_KEY).select(*natural, key)
+        members = table.read().filter(F.col(key) != UNKNOWN_KEY)
+        known = members.select(*natural, key)
         fresh = fresh.join(known, list(natural), "left_anti")
         top = known.select(F.max(key)).first()[0] or 0
     keys = sequence_rows(fresh, natural, key, start=top + 1)
     keyed = rows.join(keys if known is None else known.unionByName(keys), list(natural))
+    if known is not None:
+        gone = members.join(rows.select(*natural), list(natural), "left_anti")
+        keyed = keyed.unionByName(gone, allowMissingColumns=True)
     unknown = spark.createDataFrame([(UNKNOWN_KEY,)], f"{key} BIGINT")
     table.commit(keyed.unionByName(unknown, allowMissingColumns=True), "dimension load")
     return table.read()
@@ -62,10 +67,7 @@ class ControlTable:
         self.path = path
 
     def rows(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(CONTROL_SCHEMA).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], CONTROL_SCHEMA)
+        return read_log(self.spark, self.path, CONTROL_SCHEMA)
 
     def mark(self, table: str):
         """The newest mark of ``table`` (None when absent)."""
@@ -116,10 +118,7 @@ class IdControlTable(ControlTable):
     schema = "table_name STRING, last_id BIGINT, updated_at TIMESTAMP, target_version BIGINT"
 
     def rows(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(self.schema).parquet(self.path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], self.schema)
+        return read_log(self.spark, self.path, self.schema)
 
     def mark(self, table: str):
         rows = self.rows().filter(F.col("table_name") == table).orderBy(F.col("updated_at").desc()).limit(1).collect()

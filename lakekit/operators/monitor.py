@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.dates import day_of, hour_start, micros, seconds_between
 from lakekit.operators.clean import latest_per_key
-from lakekit.operators.windows import fill_direction
+from lakekit.operators.windows import exact_quantile, fill_direction
 
 STATE_COLUMNS = [
     "run_id", "parent_run_id", "workspace", "item_name", "item_type", "status", "started",
@@ -66,9 +66,12 @@ def sla_report(
         F.count(F.lit(1)).alias("runs"),
         (F.count_if(success) / F.count(F.lit(1))).alias("success_rate"),
         F.avg("duration_s").alias("mean_duration_s"),
-        F.percentile("duration_s", 0.95).alias("p95_duration_s"),
         F.avg(resolve).alias("resolve_s"),
     )
+    p95 = exact_quantile(runs, keys, "duration_s", 0.95, F.floor(F.col("duration_s") / 60), "p95_duration_s")
+    p95 = p95.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same_item = F.col(keys[0]).eqNullSafe(F.col(f"_{keys[0]}")) & F.col(keys[1]).eqNullSafe(F.col(f"_{keys[1]}"))
+    per_item = per_item.join(p95, same_item, "left").select(*keys, "runs", "success_rate", "mean_duration_s", "p95_duration_s", "resolve_s")
     meets = (
         (F.col("success_rate") > success_target)
         & (F.col("mean_duration_s") < mean_target_s)

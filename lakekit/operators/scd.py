@@ -65,6 +65,7 @@ def scd2_apply(
     ts: str = "updated_at",
     with_hash: bool = False,
     surrogate: str = "customer_key",
+    keys: DataFrame | None = None,
 ) -> DataFrame:
     """Apply one staging batch to a type-2 dimension.
 
@@ -75,6 +76,9 @@ def scd2_apply(
     is empty. Equal or older rows change nothing, so reruns are harmless. With ``with_hash``
     change is detected by comparing a stored length-prefixed SHA-256 fingerprint of the
     tracked values, kept on every version.
+
+    Closed versions never change, so ``dim`` may leave them out; ``keys`` then has the
+    surrogate keys of all versions.
     """
     stored = [*tracked, "row_hash"] if with_hash else list(tracked)
     rows = batch.withColumn("row_hash", row_hash(tracked)) if with_hash else batch
@@ -105,7 +109,7 @@ def scd2_apply(
             "is_current": F.col("is_current") & ~closes,
         }
     )
-    keyed = opened.withColumn(surrogate, new_keys(dim, surrogate))
+    keyed = opened.withColumn(surrogate, new_keys(dim if keys is None else keys, surrogate))
     return kept.select(*dim.columns).unionByName(keyed.select(*dim.columns))
 
 

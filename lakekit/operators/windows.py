@@ -9,6 +9,7 @@ buckets through a small per-(key, bucket) summary whose size is keys x buckets.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -170,6 +171,30 @@ def fill_direction(
     )
 
 
+def exact_quantile(df: DataFrame, keys: Sequence[str], value: str, q: float, bucket: Column, name: str) -> DataFrame:
+    """Per key, the ``q`` quantile of ``value`` (NULLs left out), between two values in proportion.
+
+    ``bucket`` must be monotone in ``value``. Equal values are counted first, then ranked
+    within (key, bucket), so no task holds all values of a key.
+    """
+    keys = list(keys)
+    counts = df.filter(F.col(value).isNotNull()).groupBy(*keys, value, bucket.alias(_B)).agg(F.count(F.lit(1)).alias("_n"))
+    sums = counts.groupBy(*keys, _B).agg(F.sum("_n").alias("_rows"))
+    whole = Window.partitionBy(*keys)
+    earlier = whole.orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    sums = sums.select(*keys, _B, "_rows", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_before"), F.sum("_rows").over(whole).alias("_all"))
+    place = F.lit(q) * (F.col("_all") - 1)  # counted from 0
+    # Only the buckets that hold the wanted places are ranked.
+    wanted = sums.filter((F.floor(place) < F.col("_before") + F.col("_rows")) & (F.ceil(place) >= F.col("_before"))).withColumn("_place", place)
+    same = [F.col(f"c.{c}").eqNullSafe(F.col(f"w.{c}")) for c in (*keys, _B)]
+    near = counts.alias("c").join(wanted.alias("w"), reduce(Column.__and__, same)).select("c.*", "_before", "_place")
+    upto = Window.partitionBy(*keys, _B).orderBy(value).rowsBetween(Window.unboundedPreceding, 0)
+    ranked = near.withColumn("_upto", F.col("_before") + F.sum("_n").over(upto))
+    low, high = (F.min(F.when(F.col("_upto") > edge("_place"), F.col(value))) for edge in (F.floor, F.ceil))
+    share = F.first("_place") - F.floor(F.first("_place"))
+    return ranked.groupBy(*keys).agg((low * (1 - share) + high * share).alias(name))
+
+
 def top_k_per_group(
     df: DataFrame, keys: Sequence[str], order: Sequence, k: int, rank_col: str = "rank"
 ) -> DataFrame:

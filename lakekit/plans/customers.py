@@ -7,6 +7,7 @@ deltas); ``customer_change_feed`` is a row-level change feed of a customer table
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -229,17 +230,28 @@ def scd2_versions(staging: DataFrame, tracked: Sequence[str] = SCD2_TRACKED, wit
 def scd2_load(spark: SparkSession, source: str, target: str, only_batches: Sequence[int] | None = None) -> DataFrame:
     """Entry point: apply staging batches to the type-2 dimension stored at ``target``.
 
-    Each batch is written as a new committed version, so the dimension is updated batch
-    by batch and a rerun of a batch commits an unchanged table.
+    Each batch commits all current versions and those that it closed; versions closed before
+    stay where they are (see ``scd2_table``). So a batch costs as much as there are customers,
+    however long their history is, and a rerun of a batch closes nothing.
     """
     use_utc(spark)
     staging = spark.read.parquet(source)
     table = VersionedTable(spark, target)
+    empty = empty_scd2(spark, "BIGINT", SCD2_TYPES, KEY)
     for bid in only_batches or batch_ids(staging):
-        dim = table.read() if table.exists() else empty_scd2(spark, "BIGINT", SCD2_TYPES, KEY)
-        new = scd2_apply(dim, staging.filter(F.col("batch_id") == bid), KEY, SCD2_TRACKED)
-        table.commit(new, f"scd2 batch {bid}")
-    return table.read()
+        current, keys = (table.read(schema=empty.schema).filter("is_current"), scd2_table(spark, target)) if table.exists() else (empty, empty)
+        new = scd2_apply(current.select(*empty.columns), staging.filter(F.col("batch_id") == bid), KEY, SCD2_TRACKED, keys=keys)
+        table.commit(new, f"scd2 batch {bid}", partition_by=["is_current"])
+    return scd2_table(spark, target)
+
+
+def scd2_table(spark: SparkSession, target: str) -> DataFrame:
+    """The stored type-2 dimension: the newest commit's current versions, and every commit's closed ones."""
+    table = VersionedTable(spark, target)
+    empty = empty_scd2(spark, "BIGINT", SCD2_TYPES, KEY)
+    folders = [r.location for r in table.history().select("location").collect()]
+    closed = [spark.read.schema(empty.schema).parquet(f).filter("not is_current") for f in folders]
+    return reduce(DataFrame.unionByName, closed, table.read(schema=empty.schema).filter("is_current")).select(*empty.columns)
 
 
 def customer_scd2_load(spark: SparkSession, base: str) -> DataFrame:

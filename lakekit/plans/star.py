@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.dates import iso_date
 from lakekit.operators.joins import as_of_join, salted_join
 from lakekit.operators.loads import UNKNOWN_KEY, load_dimension
-from lakekit.plans.customers import SCD2_TRACKED, scd2_load
+from lakekit.plans.customers import SCD2_TRACKED, scd2_load, scd2_table
 from lakekit.plans.sales import latest_sale_version
 from lakekit.session import use_utc, work_dir
 from lakekit.sources.tables import table_path
@@ -27,7 +27,7 @@ def load_star(spark: SparkSession, sales: str, products: str, customer_history:
     unknown member, and is never lost. Running the load again changes neither keys nor facts.
     """
     use_utc(spark)
-    versions = VersionedTable(spark, customer_history).read().select("customer_id", *SCD2_TRACKED, "valid_from", "valid_to")
+    versions = scd2_table(spark, customer_history).select("customer_id", *SCD2_TRACKED, "valid_from", "valid_to")
     customers = load_dimension(spark, versions, f"{target}/dim_customer", ["customer_id", "valid_from"], "customer_key")
     goods = load_dimension(spark, spark.read.parquet(products), f"{target}/dim_product", ["product_id"], "product_key")
 

@@ -42,6 +42,14 @@ def bike_stream_ingest(spark: SparkSession, base: str) -> DataFrame:
     return jobs.read_table_batches(spark, ingested_readings(spark, base, root))
 
 
+def bike_ingest_progress(spark: SparkSession, base: str) -> DataFrame:
+    """One row per micro-batch of the telemetry ingest: deliveries, greatest lag and late deliveries."""
+    use_utc(spark)
+    root = work_dir(spark, "ingest-progress")
+    jobs.ingest_telemetry(spark, _source(base, "bike_telemetry"), f"{root}/readings", f"{root}/checkpoint", progress=f"{root}/progress")
+    return read_batches(spark, f"{root}/progress").select("batch_id", "deliveries", "max_lag_s", "late")
+
+
 def _windows(spark: SparkSession, base: str, name: str, size_s: int, slide_s: int) -> DataFrame:
     root = work_dir(spark, name)
     readings = ingested_readings(spark, base, root)

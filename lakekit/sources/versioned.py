@@ -13,15 +13,25 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.utils import AnalysisException
 
 COMMIT_SCHEMA = (
     "version BIGINT, committed_at TIMESTAMP, operation STRING, metrics MAP<STRING, STRING>, location STRING"
 )
 
 
+def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The rows of a log, none before its first entry. A damaged log is an error."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class VersionedTable:
     """A table stored as ``<root>/v<version>-<token>`` folders plus a ``<root>/_commits`` log."""
 
@@ -43,10 +53,7 @@ class VersionedTable:
         return self._locations[version]
 
     def history(self) -> DataFrame:
-        try:
-            return self.spark.read.schema(COMMIT_SCHEMA).parquet(self.commits_path)
-        except AnalysisException:
-            return self.spark.createDataFrame([], COMMIT_SCHEMA)
+        return read_log(self.spark, self.commits_path, COMMIT_SCHEMA)
 
     def current_version(self) -> int | None:
         """The newest committed version; looked up once, then tracked by this writer."""

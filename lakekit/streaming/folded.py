@@ -43,14 +43,18 @@ class FoldedTable:
         return {r.bucket: list(r.parts) for r in lists.filter(F.col(BATCH_COLUMN) == F.lit(newest)).collect()}
 
     def _write(self, rows: DataFrame, kind: str, batch_id: int) -> str:
-        placed = rows.withColumn(BUCKET, self.bucket)
+        # A fold may widen types (a sum of integers is a long); all parts have the folded ones.
+        placed = rows.to(self._shape().schema).withColumn(BUCKET, self.bucket)
         # Adaptive execution gives a large bucket several tasks, and small ones share a task.
         placed.hint("rebalance", BUCKET).write.mode("overwrite").partitionBy(BUCKET).parquet(batch_path(f"{self.root}/{kind}", batch_id))
         return f"{kind}/{BATCH_COLUMN}={batch_id}"
 
+    def _shape(self) -> DataFrame:
+        return self.spark.read.parquet(f"{self.root}/shape")
+
     def stored(self, parts: dict[int, list[str]]) -> DataFrame:
         """The rows of some buckets as they are stored, not folded yet."""
-        shape = self.spark.read.parquet(f"{self.root}/shape")
+        shape = self._shape()
         paths = [f"{self.root}/{part}/{BUCKET}={bucket}" for bucket, names in parts.items() for part in names]
         return self.spark.read.schema(shape.schema).parquet(*paths) if paths else shape
 
@@ -62,7 +66,7 @@ class FoldedTable:
         """
         known = self.parts(before=batch_id)
         if not known:
-            self.spark.createDataFrame([], rows.schema).write.mode("overwrite").parquet(f"{self.root}/shape")
+            self.fold(self.spark.createDataFrame([], rows.schema)).write.mode("overwrite").parquet(f"{self.root}/shape")
         added = self._write(rows, "added", batch_id)
         touched = self.spark.read.schema(f"{BUCKET} BIGINT").parquet(f"{self.root}/{added}").distinct().collect()
         parts = known | {r[0]: [*known.get(r[0], []), added] for r in touched}
@@ -75,7 +79,7 @@ class FoldedTable:
         lists.coalesce(1).write.mode("overwrite").parquet(batch_path(f"{self.root}/lists", batch_id))
 
     def read(self, before: int | None = None) -> DataFrame | None:
-        """The folded table after all micro-batches, or those before one. None before the first."""
+        """The folded table after all micro-batches, or those before one. None if there never was one."""
         parts = self.parts(before)
         if not parts and read_batches(self.spark, f"{self.root}/shape") is None:
             return None

@@ -38,6 +38,10 @@ MESSAGE_SCHEMA = "partition_id INT, offset BIGINT, enqueued_at TIMESTAMP, landin
 
 # --- telemetry ingestion ----------------------------------------------------------------
 
+#: Deliveries count as late from this many seconds after their reading.
+LATE_S = 300
+PROGRESS_SCHEMA = "deliveries BIGINT, max_lag_s BIGINT, late BIGINT"
+
 
 def ingest_telemetry(
     spark: SparkSession,
@@ -47,6 +51,7 @@ def ingest_telemetry(
     max_files: int | None = None,
     trigger: str = "available_now",
     interval: str = "1 minute",
+    progress: str | None = None,
 ):
     """Typed, deduplicated telemetry: one row per ``msg_id`` from its first delivery.
 
@@ -54,14 +59,24 @@ def ingest_telemetry(
     messages already in the target (an anti-join reading only the ``msg_id`` column),
     lower-cases and trims ``status`` and appends. Every earlier message is checked, so a
     redelivery may come at any delay.
+
+    With ``progress``, a folder, each micro-batch leaves a row there: its deliveries, how far
+    the slowest was behind its reading, and how many were over ``LATE_S`` behind. These are
+    observed while the batch is written, without reading it again.
     """
 
     def handle(batch: DataFrame, batch_id: int) -> None:
+        arrived, lag = Observation(), F.unix_timestamp("ingest_ts") - F.unix_timestamp("event_ts")
+        if progress is not None:
+            batch = batch.observe(arrived, F.count(F.lit(1)).alias("n"), F.max(lag).alias("lag"), F.count_if(lag > LATE_S).alias("late"))
         firsts = first_delivery(batch, "msg_id", "ingest_ts").withColumn("status", normalize_label("status"))
         seen = read_batches(spark, target, before=batch_id)
         if seen is not None:
             firsts = firsts.join(seen.select("msg_id"), "msg_id", "left_anti")
         write_batch(firsts.select(*TELEMETRY_COLUMNS), target, batch_id)
+        if progress is not None:
+            seen = arrived.get
+            write_batch(spark.createDataFrame([(seen["n"], seen["lag"], seen["late"])], PROGRESS_SCHEMA), progress, batch_id)
 
     stream = file_stream(spark, source, TELEMETRY_SCHEMA, max_files=max_files)
     return run_batches(stream, handle, checkpoint, trigger, interval)

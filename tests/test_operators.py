@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakekit.functions.dates import day_of
 from lakekit.operators.joins import salted_join
 from lakekit.operators.merge import MATCHED, NOT_MATCHED, Clause, merge, upsert
-from lakekit.operators.windows import fill_direction, previous_in_key, running_count_in_key, sequence_rows, trailing_stats
+from lakekit.operators.windows import exact_quantile, fill_direction, previous_in_key, running_count_in_key, sequence_rows, trailing_stats
 
 
 def events(spark, n=3000, seed=7):
@@ -118,3 +118,12 @@ def test_plans_use_no_python_udf_or_cartesian_product(spark):
         plan = job(name)(spark, base)._jdf.queryExecution().executedPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
+
+
+def test_exact_quantile_equals_percentile(spark):
+    rows = [("a", float(i * i % 977)) for i in range(500)] + [("b", 1.0)] * 300 + [("b", 900.0)] * 10 + [(None, 5.0), (None, 8.0), ("c", None), ("d", 3.0)]
+    df = spark.createDataFrame(rows, "k STRING, v DOUBLE")
+    for q in (0.0, 0.5, 0.95, 1.0):
+        want = {r.k: r.p for r in df.groupBy("k").agg(F.percentile("v", q).alias("p")).collect() if r.p is not None}
+        got = {r.k: r.p for r in exact_quantile(df, ["k"], "v", q, F.floor(F.col("v") / 60), "p").collect()}
+        assert got == pytest.approx(want)

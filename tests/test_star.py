@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakekit.operators.joins import as_of_join
+from lakekit.operators.loads import load_dimension
 from lakekit.plans import customers, star
 from lakekit.plans.sales import latest_sale_version, sales
 from lakekit.sources.tables import table_path
@@ -22,7 +23,7 @@ def test_star_load_matches_plain_joins_and_reruns_unchanged(spark, tmp_path, fol
     loaded = star.load_star(spark, *places)
     got = star.star_report(loaded)
 
-    versions = VersionedTable(spark, history).read().select("customer_id", "state", "valid_from", "valid_to")
+    versions = customers.scd2_table(spark, history).select("customer_id", "state", "valid_from", "valid_to")
     versions = versions.withColumnsRenamed({"customer_id": "cid", "state": "cstate"}).withColumn("c", F.lit(1))
     products = spark.read.parquet(places[1]).select(F.col("product_id").alias("pid"), "category", F.lit(1).alias("p"))
     day = F.to_date(F.when(F.col("sale_date").rlike("^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.col("sale_date").try_cast("date")))
@@ -60,3 +61,26 @@ def test_as_of_join_splits_a_hot_key_and_keeps_unmatched_rows(spark):
     assert got.count() == 2003 and named[5000] is None and named[5001] is None and named[5002] is None
     assert all(named[i] == (None if i % 9 == 0 else "old" if i % 9 < 4 else "new") for i in range(2000))
     assert got.filter("key = 7").select(F.spark_partition_id()).distinct().count() >= 10
+
+
+def test_members_that_left_keep_their_key(spark, tmp_path):
+    def load(*names):
+        rows = spark.createDataFrame([(n, n.upper()) for n in names], "name STRING, label STRING")
+        return {r.name: (r.id, r.label) for r in load_dimension(spark, rows, f"{tmp_path}/dim", ["name"], "id").collect()}
+
+    first = load("a", "b", "c")
+    second = load("a", "b", "d")
+    assert second["c"] == first["c"] and second["d"][0] > max(i for i, _ in first.values())
+    assert load("a", "b", "c", "d") == second
+
+
+def test_type_2_load_writes_closed_versions_once(spark, sf001, tmp_path):
+    source, target = table_path(sf001, "customer_batches"), f"{tmp_path}/dim"
+    loaded = customers.scd2_load(spark, source, target)
+    columns = ["customer_id", *customers.SCD2_TRACKED, "valid_from", "valid_to", "is_current"]
+    want = customers.scd2_versions(customers.batches(spark, sf001)).select(*columns)
+    assert sorted(map(str, loaded.select(*columns).collect())) == sorted(map(str, want.collect()))
+    assert loaded.select("customer_key").distinct().count() == loaded.count()
+    folders = [r.location for r in VersionedTable(spark, target).history().collect()]
+    closed = sum(spark.read.parquet(f).filter("not is_current").count() for f in folders)
+    assert closed == loaded.filter("not is_current").count() > 0
