@@ -80,9 +80,12 @@ def mark_revisits(pages: DataFrame) -> DataFrame:
     all but the page with the smallest key refer to that one."""
     hashed = pages.withColumn("digest", F.sha2("payload", 256))
     groups = hashed.filter(F.octet_length("payload") >= REVISIT_FROM).groupBy("digest").agg(F.min("key").alias("first"), F.count("*").alias("copies"))
-    copies = hashed.select("key", "digest").join(groups.filter("copies > 1"), "digest").filter("key <> first").select("key", "digest", F.col("first").alias("refers_to"))
-    # Payloads are dealt by key: copies of one page may be a third of all rows.
-    return hashed.join(copies.distinct(), ["key", "digest"], "left")
+    copies = hashed.select("key", "digest").join(groups.filter("copies > 1"), "digest").filter("key <> first")
+    # Payloads are dealt by key, since copies of one page may be a third of all rows. Only
+    # rows that share a key need the hash to tell them apart.
+    mark = F.xxhash64("digest").alias("mark")
+    copies = copies.select("key", mark, F.col("first").alias("refers_to")).distinct()
+    return hashed.withColumn("mark", mark).join(copies, ["key", "mark"], "left").drop("mark")
 
 
 def write_archives(pages: DataFrame, path: str, key_col: str = "page_id", url_col: str = "url", payload_col: str = "html", date: str = "2025-01-01T00:00:00Z", segment_bytes: int = SEGMENT_BYTES) -> None:
@@ -158,11 +161,14 @@ def reassemble(records: DataFrame) -> DataFrame:
     Segments are grouped by the record they continue. The payload is null for revisits, and
     for responses whose segments don't add up or whose framing is damaged.
     """
+    about, part = ["type", "url", "digest", "refers_to"], F.struct("segment", "block")
+    # Most records are whole and needn't be shuffled.
+    single = records.filter("segment = 0").select("origin", *about, "total", F.array(part).alias("segments"))
     first = F.col("type") != "continuation"
-    grouped = records.groupBy("origin").agg(
-        *(F.max(F.when(first, F.col(c))).alias(c) for c in ("type", "url", "digest", "refers_to")),
+    grouped = records.filter("segment > 0").groupBy("origin").agg(
+        *(F.max(F.when(first, F.col(c))).alias(c) for c in about),
         F.max("total").alias("total"),
-        F.collect_list(F.struct("segment", "block")).alias("segments"),
+        F.collect_list(part).alias("segments"),
     )
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -184,7 +190,7 @@ def reassemble(records: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays([*kept, pa.array(lengths, pa.int64()), pa.array(payloads, pa.binary())], ["origin", "type", "url", "digest", "refers_to", "length", "payload"])
 
     schema = "origin string, type string, url string, digest string, refers_to string, length long, payload binary"
-    pages = grouped.mapInArrow(decode, schema)
+    pages = single.unionByName(grouped).mapInArrow(decode, schema)
 
     def key(name: str) -> F.Column:
         return F.nullif(F.regexp_extract(name, r"^<urn:page:([^#>]*)", 1), F.lit(""))
