@@ -63,6 +63,24 @@ def sequence_rows(
     )
 
 
+def score_bounds(df: DataFrame, value: str, scores: int) -> list:
+    """The least value of each score from 1 to ``scores`` that occurs, as (score, value) rows.
+
+    A value's score is 1 + scores * (rows with a smaller value) / rows, rounded down, so equal
+    values score alike. Rows are counted per value first; the counts are then summed up in
+    ranges of values, so no task sees all of them. ``value`` has no NULL.
+    """
+    per_value = df.groupBy(F.col(value).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+    ranged = per_value.repartitionByRange(shuffle_partitions(df.sparkSession), "value").withColumn("_pid", F.spark_partition_id()).checkpoint()
+    earlier = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranged.groupBy("_pid").agg(F.sum("n").alias("_n")).select(  # one row per partition
+        "_pid", F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"), F.sum("_n").over(Window.partitionBy()).alias("_rows")
+    )
+    within = F.coalesce(F.sum("n").over(Window.partitionBy("_pid").orderBy("value").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    score = F.expr(f"1 + ({scores} * (_before + _within)) div _rows").cast("int")
+    return ranged.withColumn("_within", within).join(F.broadcast(ranges), "_pid").groupBy(score.alias("score")).agg(F.min("value").alias("value")).collect()
+
+
 def previous_in_key(
     df: DataFrame,
     keys: Sequence[str],

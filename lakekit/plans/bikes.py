@@ -7,7 +7,7 @@ so per-bike ordered work is split by day (see ``lakekit.operators.windows``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakekit.functions.dates import day_of, hour_start, micros, seconds_between, time_bin
@@ -361,3 +361,33 @@ def bike_tumbling_stats_batch(spark: SparkSession, base: str) -> DataFrame:
 def bike_hopping_stats_batch(spark: SparkSession, base: str) -> DataFrame:
     return hopping_stats(bike_readings(spark, base, ["bike_id", "event_ts", "speed", "ingest_ts"]))
 
+
+def fleet_availability(r: DataFrame, models: DataFrame, start: str, end: str) -> DataFrame:
+    """Bikes per full hour from ``start`` to ``end``, home city and last known status.
+
+    A bike's status changes at most once between two full hours, so only changes are counted:
+    one bike more in the group that it joins, one fewer in the one that it leaves. Running
+    sums of these changes give each hour's bikes, and no bike is listed once per hour.
+    """
+    first, last = F.lit(start).cast("timestamp"), F.lit(end).cast("timestamp")
+    hour = F.make_dt_interval(hours=F.lit(1))
+    # A reading counts from the first full hour at or after it.
+    since = F.greatest(hour_start(F.col("event_ts") - F.make_dt_interval(secs=F.lit(0.000001))) + hour, first)
+    known = r.filter(F.col("status").isNotNull()).select("bike_id", "event_ts", "msg_id", normalize_label("status").alias("status"), since.alias("since"))
+    states = latest_per_key(known.filter(F.col("since") <= last), ["bike_id", "since"], ["event_ts", "msg_id"], ["status"])
+    until = F.lead("since").over(Window.partitionBy("bike_id").orderBy("since"))
+    placed = states.withColumn("until", until).join(models.select("bike_id", "home_city"), "bike_id", "left")
+    group = ["home_city", "status"]
+    changes = placed.select(*group, F.explode(F.array(
+        F.struct(F.col("since").alias("at"), F.lit(1).alias("more")), F.struct(F.col("until").alias("at"), F.lit(-1).alias("more")),
+    )).alias("c")).filter(F.col("c.at").isNotNull())
+    sums = changes.groupBy(*group, F.col("c.at").alias("at")).agg(F.sum("c.more").alias("more"))
+    order = Window.partitionBy(*group).orderBy("at")
+    spans = sums.select(*group, "at", F.sum("more").over(order).alias("bikes"), F.lead("at").over(order).alias("next"))
+    hours = F.sequence("at", F.coalesce(F.col("next") - hour, last), hour)
+    return spans.filter(F.col("bikes") > 0).select(F.explode(hours).alias("hour_start"), *group, "bikes")
+
+
+def bike_fleet_availability(spark: SparkSession, base: str) -> DataFrame:
+    r = bike_readings(spark, base, ["bike_id", "event_ts", "status"])
+    return fleet_availability(r, read_table(spark, base, "bike_models"), SERIES_START, SERIES_END)

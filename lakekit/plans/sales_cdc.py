@@ -85,6 +85,11 @@ def _position_literal(metrics) -> F.Column | None:
     )
 
 
+def log_position_of(table: VersionedTable, version: int) -> F.Column | None:
+    """The log position that a version of the replica reached; None for the bare snapshot."""
+    return _position_literal(table.history().filter(F.col("version") == version).first().metrics)
+
+
 def replicate(
     spark: SparkSession,
     sales_source: str,

@@ -15,7 +15,7 @@ from lakekit.plans.customers import FEED_VALUES
 from lakekit.session import use_utc, work_dir
 from lakekit.sources.json_mapping import map_json
 from lakekit.sources.tables import read_table
-from lakekit.streaming import jobs
+from lakekit.streaming import incidents, jobs
 from lakekit.streaming.runner import read_batches
 
 SERVING_CUTOFF = bikes.SERVING_CUTOFF
@@ -241,3 +241,11 @@ def sales_channel_counts_stream(spark: SparkSession, base: str) -> DataFrame:
     )
     jobs.write_aggregate(counts, f"{root}/counts", f"{root}/checkpoints/counts", mode="update")
     return jobs.latest_aggregate(spark, f"{root}/counts", ["channel"]).select("channel", "sales", "total_amount")
+
+
+def sensor_incidents(spark: SparkSession, base: str) -> DataFrame:
+    """Incidents per device from the message stream: first error to next OK."""
+    use_utc(spark)
+    root = work_dir(spark, "incidents")
+    incidents.incident_stream(spark, _source(base, "device_messages"), root, f"{root}/checkpoint", sensors.accepted_readings)
+    return incidents.incidents(spark, root)

@@ -58,8 +58,13 @@ class FoldedTable:
         paths = [f"{self.root}/{part}/{BUCKET}={bucket}" for bucket, names in parts.items() for part in names]
         return self.spark.read.schema(shape.schema).parquet(*paths) if paths else shape
 
-    def update(self, rows: DataFrame, batch_id: int, closed: Callable[[], int | None] = lambda: None) -> None:
-        """Add a micro-batch's rows.
+    def newest_batch(self) -> int | None:
+        """The last micro-batch that the table holds."""
+        lists = read_batches(self.spark, f"{self.root}/lists")
+        return None if lists is None else lists.agg(F.max(BATCH_COLUMN)).first()[0]
+
+    def update(self, rows: DataFrame, batch_id: int, closed: Callable[[], int | None] = lambda: None) -> list[int]:
+        """Add a micro-batch's rows, and return the buckets that got some.
 
         Buckets below ``closed()`` are expected to get no more rows and are folded at once; it is
         asked after the rows are written. Rows that come for them all the same still count.
@@ -77,6 +82,7 @@ class FoldedTable:
             parts |= {b: [folded] for b in full}
         lists = self.spark.createDataFrame(list(parts.items()), "bucket BIGINT, parts ARRAY<STRING>")
         lists.coalesce(1).write.mode("overwrite").parquet(batch_path(f"{self.root}/lists", batch_id))
+        return [r[0] for r in touched]
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The folded table after all micro-batches, or those before one. None if there never was one."""
