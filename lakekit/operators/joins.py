@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakekit.session import shuffle_partitions
@@ -34,6 +34,16 @@ def hot_keys(df: DataFrame, key: str, share: float) -> DataFrame:
     return counts.filter(F.col("_n") > total * F.lit(share)).select(key)
 
 
+def _salted_sides(big: DataFrame, other: DataFrame, key: str, salts: int, hot: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Both sides with a ``_salt``: rows of hot and NULL keys are dealt out by a hash of the whole
+    row, and the matching ``other`` rows are copied once per salt. Other keys have salt 0."""
+    chosen = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
+    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(salts)).cast("int")
+    b = big.join(chosen, key, "left").withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), salt).otherwise(0))
+    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(salts - 1))).otherwise(F.array(F.lit(0)))
+    return b.drop("_hot"), other.join(chosen, key, "left").withColumn("_salt", F.explode(copies)).drop("_hot")
+
+
 def salted_join(
     big: DataFrame,
     other: DataFrame,
@@ -42,30 +52,21 @@ def salted_join(
     hot_share: float = 0.001,
     how: str = "inner",
     partitions: int | None = None,
-    on: Column | None = None,
     hot: DataFrame | None = None,
 ) -> DataFrame:
     """Inner or left equi-join where a few keys hold much of ``big``.
 
-    Rows of hot keys are spread over salt values by a hash of the whole row, and the matching
-    ``other`` rows are copied once per salt value; other keys keep salt 0 and are not copied.
-    Both sides are shuffled by (key, salt). Some salt values share a partition there, so
-    twice ``salts`` are used. NULL keys match nothing and are spread, too.
-
-    ``on`` is a further join condition. ``hot`` gives the hot keys where a cheaper table
-    than ``big`` tells them; the list is bounded by ``1 / hot_share`` keys and broadcast.
+    Both sides are shuffled by key and salt (see ``_salted_sides``). Some salt values share a
+    partition there, so twice ``salts`` are used. NULL keys match nothing and are spread, too.
+    ``hot`` gives the hot keys where a cheaper table than ``big`` tells them; the list is
+    bounded by ``1 / hot_share`` keys and broadcast.
     """
     n = max(partitions or shuffle_partitions(big.sparkSession), salts)
-    hot = hot_keys(big, key, hot_share) if hot is None else hot
-    chosen = F.broadcast(hot.select(key).distinct().withColumn("_hot", F.lit(True)))
-    salt = F.pmod(F.xxhash64(*[F.col(c) for c in big.columns]), F.lit(2 * salts)).cast("int")
-    b = big.join(chosen, key, "left").withColumn("_salt", F.when(F.col("_hot") | F.col(key).isNull(), salt).otherwise(0))
-    copies = F.when(F.col("_hot"), F.sequence(F.lit(0), F.lit(2 * salts - 1))).otherwise(F.array(F.lit(0)))
-    o = other.join(chosen, key, "left").withColumn("_salt", F.explode(copies))
-    b = b.drop("_hot").repartition(n, key, "_salt")
-    o = o.drop("_hot").repartition(n, key, "_salt").withColumnsRenamed({key: "_other_key", "_salt": "_other_salt"})
+    b, o = _salted_sides(big, other, key, 2 * salts, hot_keys(big, key, hot_share) if hot is None else hot)
+    b = b.repartition(n, key, "_salt")
+    o = o.repartition(n, key, "_salt").withColumnsRenamed({key: "_other_key", "_salt": "_other_salt"})
     matches = (F.col(key) == F.col("_other_key")) & (F.col("_salt") == F.col("_other_salt"))
-    return b.join(o, matches if on is None else matches & on, how).drop("_salt", "_other_key", "_other_salt")
+    return b.join(o, matches, how).drop("_salt", "_other_key", "_other_salt")
 
 
 def as_of_join(
@@ -77,14 +78,43 @@ def as_of_join(
     valid_to: str = "valid_to",
     how: str = "inner",
     hot: DataFrame | None = None,
+    salts: int = 16,
+    slice_s: int = 86_400,
 ) -> DataFrame:
     """Attach to each fact the version of its key in force at ``at``: from <= at < to.
 
-    The join is salted, so a key with many facts is shared by several tasks (``hot`` as in
-    ``salted_join``).
+    Versions and facts are merged in the order of time, and each fact takes the version that
+    began last. So the cost grows with the rows of both sides, however many versions a key has.
+    A key's time is cut into slices of ``slice_s`` seconds, which different tasks can merge; a
+    slice starts with the version that was in force before it. Keys with many facts are also
+    salted (``hot`` as in ``salted_join``). A key's versions must not overlap: where they do,
+    only the one that began last is looked at. ``facts`` is read several times.
     """
-    in_force = (F.col(valid_from) <= F.col(at)) & (F.col(at) < F.col(valid_to))
-    return salted_join(facts, versions, key, how=how, on=in_force, hot=hot)
+    def time_slice(col: str) -> Column:
+        return F.floor(F.unix_seconds(col) / slice_s)
+
+    columns = [c for c in versions.columns if c != key]
+    began = versions.filter(F.col(key).isNotNull() & F.col(valid_from).isNotNull()).select(
+        key, time_slice(valid_from).alias("_slice"), F.col(valid_from).alias("_time"), F.struct(*columns).alias("_version")
+    )
+    last = began.groupBy(key, "_slice").agg(F.max_by("_version", F.struct("_time", f"_version.{valid_to}")).alias("_version"))
+    wanted = facts.select(key, time_slice(at).alias("_slice")).filter(F.col(key).isNotNull() & F.col("_slice").isNotNull()).distinct()
+    earlier = Window.partitionBy(key).orderBy("_slice").rangeBetween(Window.unboundedPreceding, -1)
+    slices = wanted.withColumn("_wanted", F.lit(True)).unionByName(last, allowMissingColumns=True)
+    carried = slices.withColumn("_version", F.when(F.col("_wanted"), F.last("_version", ignorenulls=True).over(earlier)))
+    starts = carried.filter(F.col("_version").isNotNull()).select(key, "_slice", F.lit(None).cast("timestamp").alias("_time"), "_version")
+
+    dealt, known = _salted_sides(facts, began.unionByName(starts), key, 2 * salts, hot_keys(facts, key, 0.001) if hot is None else hot)
+    dealt = dealt.withColumns({"_fact": F.lit(True), "_slice": time_slice(at), "_time": F.col(at)})
+    group = [key, "_slice", "_salt"]
+    merged = dealt.unionByName(known, allowMissingColumns=True).repartition(max(shuffle_partitions(facts.sparkSession), salts), *group)
+    # NULL sorts first: the carried version, then at each time versions before facts.
+    order = Window.partitionBy(*group).orderBy("_time", "_fact", f"_version.{valid_to}").rowsBetween(Window.unboundedPreceding, 0)
+    found = merged.withColumn("_version", F.last("_version", ignorenulls=True).over(order)).filter("_fact")
+    found = found.withColumn("_version", F.when(F.col(at) < F.col(f"_version.{valid_to}"), F.col("_version")))
+    if how == "inner":
+        found = found.filter(F.col("_version").isNotNull())
+    return found.select(*facts.columns, *[F.col(f"_version.{c}").alias(c) for c in columns])
 
 
 def reconcile(

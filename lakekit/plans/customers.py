@@ -277,7 +277,7 @@ def customer_point_in_time(spark: SparkSession, base: str) -> DataFrame:
 def sales_customer_as_of_join(spark: SparkSession, base: str) -> DataFrame:
     dim = scd2_versions(batches(spark, base))
     sales = read_table(spark, base, "sale_records")
-    facts = sales.distinct().filter(F.col(KEY).isNotNull()).select("sale_id", "updated_at", "ingested_at", "source_file", KEY)
+    facts = sales.distinct().filter(F.col(KEY).isNotNull()).select("sale_id", "updated_at", "ingested_at", "source_file", KEY).checkpoint()
     versions = dim.select(KEY, "city", F.col("state").alias("customer_state"), "segment", "valid_from", "valid_to")
     return as_of_join(facts, versions, KEY, "updated_at", hot=hot_keys(sales, KEY, HOT_SHARE)).select(
         "sale_id", "updated_at", "ingested_at", "source_file", KEY, "city", "customer_state", "segment"

@@ -2,6 +2,7 @@
 
 import datetime as dt
 import os
+import random
 
 import pytest
 from pyspark.sql import functions as F
@@ -63,6 +64,24 @@ def test_as_of_join_splits_a_hot_key_and_keeps_unmatched_rows(spark):
     assert got.filter("key = 7").select(F.spark_partition_id()).distinct().count() >= 10
 
 
+def test_as_of_join_equals_a_range_join_over_many_versions(spark):
+    rng = random.Random(3)
+    start = dt.datetime(2025, 1, 1)
+    hours = lambda n: start + dt.timedelta(hours=n)
+    versions = []
+    for key in range(5):  # made-up histories with gaps, some within one day and some over weeks
+        cuts = sorted(rng.sample(range(900), 40))
+        versions += [(key, f"{key}-{a}", hours(a), hours(b)) for a, b in zip(cuts, cuts[1:]) if rng.random() < 0.8]
+    versions += [(None, "nobody", start, hours(900)), (1, "no start", None, hours(900))]
+    facts = [(i, rng.choice([0, 0, 0, 1, 2, 3, 4, 5, None]), hours(rng.randrange(-5, 905)) if i % 50 else None) for i in range(1500)]
+    f = spark.createDataFrame(facts, "id INT, key INT, at TIMESTAMP")
+    v = spark.createDataFrame(versions, "key INT, v STRING, valid_from TIMESTAMP, valid_to TIMESTAMP")
+    want = {(i, next((n for k, n, a, b in versions if None not in (key, at, k, a) and k == key and a <= at < b), None)) for i, key, at in facts}
+    assert {(r.id, r.v) for r in as_of_join(f, v, "key", "at", how="left").collect()} == want
+    assert {(r.id, r.v) for r in as_of_join(f, v, "key", "at").collect()} == {w for w in want if w[1]}
+    assert as_of_join(f, v.limit(0), "key", "at", how="left").filter("v is null").count() == len(facts)
+
+
 def test_members_that_left_keep_their_key(spark, tmp_path):
     def load(*names):
         rows = spark.createDataFrame([(n, n.upper()) for n in names], "name STRING, label STRING")
