@@ -186,11 +186,18 @@ def hourly_rows(r: DataFrame) -> DataFrame:
     return with_temperature(r).withColumn("hour_start", hour_start("reading_ts"))
 
 
+def hourly_aggregate(spark: SparkSession, root: str) -> mv.MaintainedAggregate:
+    """The stored hourly temperatures, fed with raw messages landing file by landing file."""
+    return mv.MaintainedAggregate(
+        spark, root, HOURLY_KEYS, "temperature", "enqueued_at", ["landing_file"], lambda raw: hourly_rows(accepted_readings(raw))
+    )
+
+
 def sensor_hourly_mv(spark: SparkSession, base: str) -> DataFrame:
-    rows = hourly_rows(readings(spark, base)).checkpoint()
-    agg = mv.MaintainedAggregate(spark, work_dir(spark, "hourly-mv"), HOURLY_KEYS, "temperature", "enqueued_at", MESSAGE_KEY)
-    agg.refresh(rows, upto=MV_SPLIT)
-    state = agg.read(rows)
+    raw = messages(spark, base)
+    agg = hourly_aggregate(spark, work_dir(spark, "hourly-mv"))
+    agg.refresh(raw, upto=MV_SPLIT)
+    state = agg.read(raw)
     return mv.finalize(mv.reaggregate(state, ["device_id", "hour_start"]), ["device_id", "hour_start"])
 
 
@@ -202,9 +209,8 @@ def sensor_mv_backfill(spark: SparkSession, base: str) -> DataFrame:
 
 def sensor_mv_reaggregate(spark: SparkSession, base: str) -> DataFrame:
     """Daily per-location temperatures answered from the stored hourly state."""
-    rows = hourly_rows(readings(spark, base)).checkpoint()
-    agg = mv.MaintainedAggregate(spark, work_dir(spark, "hourly-mv"), HOURLY_KEYS, "temperature", "enqueued_at", MESSAGE_KEY)
-    agg.rebuild(rows)
+    agg = hourly_aggregate(spark, work_dir(spark, "hourly-mv"))
+    agg.rebuild(messages(spark, base))
     daily = mv.reaggregate(agg.state(), ["location", F.to_date("hour_start").alias("day")])
     return mv.finalize(daily, ["location", "day"])
 

@@ -221,6 +221,22 @@ def test_late_rows_are_folded_into_an_aggregate_once(spark, tmp_path):
     assert (agg.state().first().readings, agg.state().first().total) == (3, 7.0)
 
 
+def test_landing_files_are_parsed_once_and_late_ones_count(spark, tmp_path):
+    def files(*names, body="2.5"):  # made-up messages, two in each file
+        rows = [(n, n[:10], body) for n in names for _ in range(2)]
+        return spark.createDataFrame(rows, "landing_file STRING, day STRING, body STRING").withColumn("at", F.to_timestamp("day"))
+
+    def parse(rows):
+        return rows.withColumn("amount", F.col("body").cast("double"))  # fails on a body that is no number
+
+    agg = mv.MaintainedAggregate(spark, str(tmp_path / "agg"), ["day"], "amount", "at", ["landing_file"], parse)
+    assert agg.refresh(files("2025-01-05/a", "2025-01-06/a"), upto="2025-01-05 12:00:00") == 1
+    later = files("2025-01-05/a", body="read again").union(files("2025-01-05/late", "2025-01-06/a"))
+    assert {r.day: r.total for r in agg.read(later).collect()} == {"2025-01-05": 10.0, "2025-01-06": 5.0}
+    assert agg.refresh(later) == 1 and agg.refresh(later) == 0
+    assert {r.day: r.readings for r in agg.state().collect()} == {"2025-01-05": 4, "2025-01-06": 2}
+
+
 def test_reloading_an_empty_slice_removes_its_rows(spark, tmp_path):
     target = str(tmp_path / "days")
     rows = spark.sql("select id, timestamp'2025-01-01 12:00:00' + make_dt_interval(id) as at from range(4)").withColumn("day", F.to_date("at"))
