@@ -17,6 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakekit.llm.license_texts import WHOLE_TEXTS
 from lakekit.llm.text_blocks import TextBlock, fingerprint, text_slices
 
 WORD_BYTES = np.zeros(256, bool)
@@ -49,6 +50,7 @@ TEMPLATES = (
         "the following conditions are met",
     ),
     ("reserved", "copyright [c] {holder:8} all rights reserved"),
+    *WHOLE_TEXTS,
 )
 
 
