@@ -3,6 +3,7 @@ retention, and per-file statistics to see what a filter would read."""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -14,7 +15,8 @@ from lakekit.sources.tables import list_files
 
 MB = 1024 * 1024
 ZORDER_MAX_COLUMNS = 4
-ZORDER_BITS = 8  # quantile buckets per column: 2**8
+ZORDER_BITS = 60  # of the whole key, shared among the columns
+ZORDER_PIECES = 256
 
 
 def file_stats(df: DataFrame, cols: Sequence[str]) -> DataFrame:
@@ -106,60 +108,60 @@ def _as_number(col: str, data_type) -> Column:
     raise TypeError(f"cannot cluster on column {col} of type {data_type.simpleString()}")
 
 
-def z_order_buckets(df: DataFrame, cols: Sequence[str], bits: int = ZORDER_BITS) -> tuple[DataFrame, list[str]]:
-    """Add one quantile-bucket column (0 .. 2**bits - 1) per clustering column.
+def curve_positions(df: DataFrame, cols: Sequence[str], bits: int) -> tuple[DataFrame, list[str]]:
+    """Add each clustering column's rank among all rows as a number of ``bits`` bits.
 
-    Columns are bucketed by approximate quantiles first, so a column with a wide range
-    does not dominate. The boundaries (at most ``2**bits - 1`` per column) are bounded
-    metadata computed in one pass; ``Bucketizer`` then finds each value's bucket by
-    binary search in the JVM. NULLs go to bucket 0.
+    Approximate quantiles, found in one pass, cut a column into at most ``ZORDER_PIECES``
+    ranges of about as many rows, so a column with a wide range does not dominate. Within
+    a range a value's rank grows with the value, so ranks stay fine however many files the
+    table is cut into. NULLs rank lowest.
     """
     from pyspark.ml.feature import Bucketizer
 
     if not 1 <= len(cols) <= ZORDER_MAX_COLUMNS:
         raise ValueError(f"Z-order takes 1 to {ZORDER_MAX_COLUMNS} columns")
     types = dict((f.name, f.dataType) for f in df.schema.fields)
-    n = 2**bits
-    probs = [i / n for i in range(1, n)]
     numbers = {f"_zn{i}": _as_number(c, types[c]) for i, c in enumerate(cols)}
-    found = df.select(*[F.percentile_approx(x, probs, 10000) for x in numbers.values()]).first()
-    splits = []
-    for bounds in found:
-        inner = sorted({float(v) for v in (bounds or [])})
-        splits.append([float("-inf"), *inner, float("inf")])
-    buckets = [f"_zb{i}" for i in range(len(cols))]
+    shares = [i / ZORDER_PIECES for i in range(ZORDER_PIECES + 1)]
+    found = df.select(*[F.percentile_approx(x, shares, 10000) for x in numbers.values()]).first()
+    bounds = [sorted({float(v) for v in values or [] if math.isfinite(v)}) or [0.0] for values in found]
+    pieces, ranks = [f"_zp{i}" for i in range(len(cols))], [f"_zr{i}" for i in range(len(cols))]
     bucketizer = Bucketizer(
-        splitsArray=splits, inputCols=list(numbers), outputCols=buckets, handleInvalid="keep"
+        splitsArray=[[float("-inf"), *b, float("inf")] for b in bounds],
+        inputCols=list(numbers), outputCols=pieces, handleInvalid="keep",
     )
-    out = bucketizer.transform(df.withColumns(numbers)).drop(*numbers)
-    limits = {b: len(sp) - 2 for b, sp in zip(buckets, splits)}
-    out = out.withColumns(
-        {b: F.when(F.col(b) > limit, F.lit(0)).otherwise(F.col(b)).cast("long") for b, limit in limits.items()}
-    )
-    return out, buckets
-
-
-def z_value(buckets: Sequence[str], bits: int = ZORDER_BITS) -> Column:
-    """Interleave the bits of the bucket columns into one sort key."""
+    out = bucketizer.transform(df.withColumns(numbers))
+    for number, piece, rank, ends in zip(numbers, pieces, ranks, bounds):
+        # Piece 0 lies below all bounds, and piece len(ends) from the greatest one on.
+        at = F.col(piece).cast("int")
+        low, high = F.get(F.lit(ends), at - 1), F.get(F.lit(ends), at)
+        inside = (at - 1 + (F.col(number) - low) / (high - low)) / max(1, len(ends) - 1)
+        share = F.when(at == len(ends), 1.0).otherwise(F.coalesce(inside, F.lit(0.0)))
+        out = out.withColumn(rank, (share * (2**bits - 1)).cast("long"))
+    return out.drop(*numbers, *pieces), ranks
+
+
+def z_value(ranks: Sequence[str], bits: int) -> Column:
+    """Interleave the bits of the rank columns into one sort key."""
     z = F.lit(0).cast("long")
-    k = len(buckets)
     for b in range(bits):
-        for i, bucket in enumerate(buckets):
-            bit = F.shiftright(F.col(bucket), b).bitwiseAND(F.lit(1))
-            z = z.bitwiseOR(F.shiftleft(bit, b * k + i))
+        for i, rank in enumerate(ranks):
+            bit = F.shiftright(F.col(rank), b).bitwiseAND(F.lit(1))
+            z = z.bitwiseOR(F.shiftleft(bit, b * len(ranks) + i))
     return z
 
 
 def zorder(df: DataFrame, cols: Sequence[str], target: str, files: int) -> None:
-    """Write ``df`` range-partitioned and sorted on the Z-value of ``cols``."""
-    with_buckets, buckets = z_order_buckets(df, cols)
-    out = (
-        with_buckets.withColumn("_z", z_value(buckets))
-        .drop(*buckets)
-        .repartitionByRange(files, "_z")
-        .sortWithinPartitions("_z")
-        .drop("_z")
-    )
+    """Write ``df`` in ``files`` files of similar size, each a stretch of the Z-order curve over ``cols``.
+
+    Rows at one point of the curve, such as those of a frequent value, are told apart by a
+    hash of the row, so they may fill several files.
+    """
+    bits = ZORDER_BITS // len(cols)
+    ranked, ranks = curve_positions(df, cols, bits)
+    hashed = [c for c, kind in df.dtypes if "map<" not in kind and "variant" not in kind]
+    out = ranked.withColumn("_z", z_value(ranks, bits)).drop(*ranks).withColumn("_tie", F.xxhash64(*hashed))
+    out = out.repartitionByRange(files, "_z", "_tie").sortWithinPartitions("_z").drop("_z", "_tie")
     out.write.mode("errorifexists").parquet(target)
 
 
@@ -168,12 +170,15 @@ def bucket_of(col: str, buckets: int) -> Column:
     return F.pmod(F.hash(F.col(col)), F.lit(buckets)).cast("int")
 
 
-def write_sorted_buckets(df: DataFrame, key: str, sort_by: str, buckets: int, target: str) -> None:
-    """Hash-distribute by ``key`` into ``buckets`` folders, each file sorted by ``sort_by``."""
-    out = df.withColumn("bucket", bucket_of(key, buckets))
-    out.repartition(buckets, "bucket").sortWithinPartitions("bucket", sort_by).write.mode(
-        "errorifexists"
-    ).partitionBy("bucket").parquet(target)
+def write_sorted_buckets(df: DataFrame, key: str, sort_by: str, buckets: int, target: str, files: int | None = None) -> None:
+    """Hash-distribute by ``key`` into ``buckets`` folders, each file sorted by ``sort_by``.
+
+    The rows are cut into ``files`` tasks of similar size (by default one per bucket) in order
+    of bucket and ``sort_by``. A bucket with a frequent key so gets several files, one after
+    another in that order.
+    """
+    out = df.withColumn("bucket", bucket_of(key, buckets)).repartitionByRange(files or buckets, "bucket", sort_by)
+    out.sortWithinPartitions("bucket", sort_by).write.mode("errorifexists").partitionBy("bucket").parquet(target)
 
 
 def save_bucketed_table(df: DataFrame, name: str, key: str, sort_by: str, buckets: int) -> None:

@@ -5,13 +5,15 @@ Each job writes under a fresh work folder and returns what it wrote, read back.
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakekit.operators import layout, loads
+from lakekit.operators import file_index, layout, loads
 from lakekit.plans.sales import SALE_COLUMNS, SALE_VERSION_ORDER
 from lakekit.session import use_utc, work_dir
-from lakekit.sources.tables import list_files, read_table, table_path
+from lakekit.sources.tables import inline, list_files, read_table, table_path
 from lakekit.sources.versioned import VersionedTable
 
 RELOAD_NOW = "2025-04-01 00:00:00"
@@ -19,7 +21,7 @@ RETENTION_HOURS = 168
 SORT_BUCKETS = 16
 ZORDER_COLUMNS = ["customer_id", "updated_at"]
 ZORDER_LEAST_FILES = 16
-ZORDER_FILE_BYTES = 128 * layout.MB
+FILE_BYTES = 128 * layout.MB
 SALES_SCHEMA = (
     "sale_id BIGINT, sale_date STRING, customer_id BIGINT, product_id BIGINT, quantity INT, amount DOUBLE, "
     "state STRING, region STRING, channel STRING, updated_at TIMESTAMP, ingested_at TIMESTAMP, source_file STRING"
@@ -54,10 +56,18 @@ def sales_partitioned_write(spark: SparkSession, base: str) -> DataFrame:
     return layout.read_dated(spark, target, SALES_SCHEMA + ", year STRING, month STRING, day STRING")
 
 
+def files_for(spark: SparkSession, source: str, least: int) -> int:
+    """How many files of about ``FILE_BYTES`` a rewritten copy of ``source`` needs."""
+    size = list_files(spark, source).agg(F.sum("length")).first()[0] or 0
+    return max(least, -(-size // FILE_BYTES))
+
+
 def sales_sorted_layout(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     target = f"{work_dir(spark, 'buckets')}/sales"
-    layout.write_sorted_buckets(spark.read.parquet(table_path(base, "sale_records")), "customer_id", "updated_at", SORT_BUCKETS, target)
+    source = table_path(base, "sale_records")
+    files = files_for(spark, source, SORT_BUCKETS)
+    layout.write_sorted_buckets(spark.read.parquet(source), "customer_id", "updated_at", SORT_BUCKETS, target, files)
     return spark.read.parquet(target).select(*SALE_COLUMNS, F.col("bucket").cast("int"))
 
 
@@ -75,24 +85,21 @@ def zorder_report(spark: SparkSession, before: str, after: str, probe: dict) ->
 
 def clustered_sales(spark: SparkSession, source: str, root: str) -> dict:
     """Entry point: rewrite the sales table Z-ordered on customer and update time, in files of
-    about ``ZORDER_FILE_BYTES``.
+    about ``FILE_BYTES``.
 
     Writes the clustered copy under ``<root>/sales`` and a report of files read by a
-    point filter on each clustering column, before (the same rows in arrival order,
-    same file count) and after, under ``<root>/report``.
+    point filter on each clustering column, in the source and in the copy, under
+    ``<root>/report``.
     """
     use_utc(spark)
     sales = spark.read.parquet(source)
-    before, after = f"{root}/unclustered", f"{root}/sales"
-    size = list_files(spark, source).agg(F.sum("length")).first()[0] or 0
-    files = max(ZORDER_LEAST_FILES, -(-size // ZORDER_FILE_BYTES))
-    sales.repartition(files).write.mode("errorifexists").parquet(before)
-    layout.zorder(sales, ZORDER_COLUMNS, after, files)
+    after = f"{root}/sales"
+    layout.zorder(sales, ZORDER_COLUMNS, after, files_for(spark, source, ZORDER_LEAST_FILES))
     probe = sales.filter(F.col("customer_id").isNotNull()).agg(
         F.max_by("customer_id", "updated_at").alias("customer_id"), F.max("updated_at").alias("updated_at")
     ).first()
-    report = zorder_report(spark, before, after, {c: probe[c] for c in ZORDER_COLUMNS})
-    spark.createDataFrame([tuple(report.values())], ", ".join(f"{k} BIGINT" for k in report)).write.mode(
+    report = zorder_report(spark, source, after, {c: probe[c] for c in ZORDER_COLUMNS})
+    inline(spark, [tuple(report.values())], ", ".join(f"{k} BIGINT" for k in report)).write.mode(
         "overwrite"
     ).parquet(f"{root}/report")
     return report
@@ -104,6 +111,21 @@ def sales_zorder_layout(spark: SparkSession, base: str) -> DataFrame:
     return spark.read.parquet(f"{root}/sales").select(*SALE_COLUMNS)
 
 
+def sales_latest_day(spark: SparkSession, base: str) -> DataFrame:
+    """The sales changed within a day of the newest change, for a daily extract.
+
+    They are read from a clustered copy of the table. The stored index of its files tells the
+    newest change and which files can hold such rows; only those are opened.
+    """
+    use_utc(spark)
+    root, source = work_dir(spark, "latest-day"), table_path(base, "sale_records")
+    table, index = f"{root}/sales", f"{root}/index"
+    layout.zorder(spark.read.parquet(source), ZORDER_COLUMNS, table, files_for(spark, source, ZORDER_LEAST_FILES))
+    newest = file_index.refresh(spark, table, index, ZORDER_COLUMNS).agg(F.max("max_updated_at")).first()[0]
+    since = None if newest is None else newest - timedelta(days=1)
+    return file_index.read_within(spark, table, index, {"updated_at": (since, newest)}).select(*SALE_COLUMNS)
+
+
 def sales_copy_with_metrics(spark: SparkSession, base: str) -> DataFrame:
     use_utc(spark)
     sink = f"{work_dir(spark, 'copy')}/web_sales"

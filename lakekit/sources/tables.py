@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
+from datetime import datetime, timezone
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.pandas.types import to_arrow_type
+from pyspark.sql.types import MapType, StructType, TimestampType
 
 # Timestamp text layout used for CSV and JSON landing files: microseconds and an offset,
 # so values survive a round trip through text unchanged.
@@ -40,8 +43,21 @@ def stage(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
 
 
 def inline(spark: SparkSession, rows: list[tuple], schema: StructType | str) -> DataFrame:
-    """A literal table (``VALUES``/``datatable``) with a declared schema."""
-    return spark.createDataFrame(rows, schema)
+    """A literal table (``VALUES``/``datatable``) with a declared schema.
+
+    The rows travel as an Arrow table, which Spark keeps in the plan: it needs no Python
+    worker to read them, and plans over an empty table shrink. A ``datetime`` without a time
+    zone is in local time, as elsewhere in PySpark.
+    """
+    fields = (StructType.fromDDL(schema) if isinstance(schema, str) else schema).fields
+
+    def value(x, field):
+        if isinstance(x, datetime) and isinstance(field.dataType, TimestampType):
+            return x.astimezone(timezone.utc)
+        return list(x.items()) if isinstance(x, dict) and isinstance(field.dataType, MapType) else x
+
+    columns = [pa.array([value(r[i], f) for r in rows], to_arrow_type(f.dataType)) for i, f in enumerate(fields)]
+    return spark.createDataFrame(pa.table(columns, [f.name for f in fields]), StructType(fields))
 
 
 def range_table(spark: SparkSession, n: int, columns: Mapping[str, object]) -> DataFrame:
