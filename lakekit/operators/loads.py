@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakekit.operators.clean import latest_per_key
 from lakekit.operators.merge import upsert
 from lakekit.operators.windows import sequence_rows
-from lakekit.sources.tables import list_files
+from lakekit.sources.tables import inline, list_files
 from lakekit.sources.versioned import VersionedTable, read_log
 
 FIRST_MARK = "1900-01-01 00:00:00"
@@ -54,7 +54,7 @@ def load_dimension(spark: SparkSession, rows: DataFrame, target: str, natural: S
     if known is not None:
         gone = members.join(rows.select(*natural), list(natural), "left_anti")
         keyed = keyed.unionByName(gone, allowMissingColumns=True)
-    unknown = spark.createDataFrame([(UNKNOWN_KEY,)], f"{key} BIGINT")
+    unknown = inline(spark, [(UNKNOWN_KEY,)], f"{key} BIGINT")
     table.commit(keyed.unionByName(unknown, allowMissingColumns=True), "dimension load")
     return table.read()
 
@@ -78,7 +78,7 @@ class ControlTable:
 
     def advance(self, table: str, mark, version: int) -> None:
         row = (table, mark, dt.datetime.now(dt.timezone.utc), version)
-        self.spark.createDataFrame([row], CONTROL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
+        inline(self.spark, [row], CONTROL_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def incremental_id_load(
@@ -126,7 +126,7 @@ class IdControlTable(ControlTable):
 
     def advance(self, table: str, mark, version: int) -> None:
         row = (table, int(mark), dt.datetime.now(dt.timezone.utc), version)
-        self.spark.createDataFrame([row], self.schema).coalesce(1).write.mode("append").parquet(self.path)
+        inline(self.spark, [row], self.schema).coalesce(1).write.mode("append").parquet(self.path)
 
 
 def incremental_load(

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from lakekit.functions.dates import open_end
 from lakekit.functions.hashing import row_hash
+from lakekit.sources.tables import inline
 
 
 def _same(a: str, b: str, cols: Sequence[str]) -> Column:
@@ -65,7 +66,7 @@ def scd2_apply(
     ts: str = "updated_at",
     with_hash: bool = False,
     surrogate: str = "customer_key",
-    keys: DataFrame | None = None,
+    last_key: int | None = None,
 ) -> DataFrame:
     """Apply one staging batch to a type-2 dimension.
 
@@ -77,50 +78,42 @@ def scd2_apply(
     change is detected by comparing a stored length-prefixed SHA-256 fingerprint of the
     tracked values, kept on every version.
 
-    Closed versions never change, so ``dim`` may leave them out; ``keys`` then has the
-    surrogate keys of all versions.
+    Current versions and new rows are shuffled once, by key, and compared in order of time.
+    Closed versions never change, so ``dim`` may leave them out; ``last_key`` then has the
+    greatest surrogate key given so far.
     """
     stored = [*tracked, "row_hash"] if with_hash else list(tracked)
     rows = batch.withColumn("row_hash", row_hash(tracked)) if with_hash else batch
-    values = F.struct(*[F.col(c) for c in stored])
-    current = dim.filter(F.col("is_current")).select(key, values.alias("_cur"), F.col("valid_from").alias("_from"))
-    # Per key and time, the first and the last row: a version opens unless all rows there
-    # equal the values before, and holds the last row's.
-    times = rows.groupBy(key, ts).agg(F.min(values).alias("_low"), F.max(values).alias("_last"))
-    times = times.join(current, key, "left").filter(F.col("_from").isNull() | (F.col(ts) >= F.col("_from")))
+    values = F.struct(*[F.col(c) for c in stored]).alias("_values")
+    current = dim.filter("is_current").select(key, F.col("valid_from").alias(ts), values, surrogate)
+    entries = rows.select(key, ts, values, F.lit(None).cast("bigint").alias(surrogate)).union(current)
+    known = F.col(surrogate).isNotNull()
+    # Per key and time: the first and the last new row, and the stored version that began then.
+    times = entries.repartition(key).groupBy(key, ts).agg(
+        F.min(F.when(~known, F.col("_values"))).alias("_low"),
+        F.max(F.when(~known, F.col("_values"))).alias("_last"),
+        F.max(F.when(known, F.col("_values"))).alias("_stored"),
+        F.max(surrogate).alias(surrogate),
+    )
     in_time = Window.partitionBy(key).orderBy(ts)
-    times = times.withColumn("_was", F.coalesce(F.lag("_last").over(in_time), F.col("_cur")))
+    all_times = in_time.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    times = times.withColumn("_from", F.max(F.when(known, F.col(ts))).over(all_times))
+    times = times.filter(F.col("_from").isNull() | (F.col(ts) >= F.col("_from")))
+    times = times.withColumn("_holds", F.coalesce("_last", "_stored")).withColumn("_was", F.lag("_holds").over(in_time))
+    # A version opens unless all rows of its time equal the values before.
     compare = ["row_hash"] if with_hash else tracked
-    differs = F.col("_was").isNull() | ~(_same("_low", "_was", compare) & _same("_last", "_was", compare))
-    opened = times.filter((F.col("_from").isNull() | (F.col(ts) > F.col("_from"))) & differs).select(
-        key, "_last.*", F.col(ts).alias("valid_from")
-    )
-    following = F.lead("valid_from").over(Window.partitionBy(key).orderBy("valid_from"))
-    opened = opened.withColumn("valid_to", F.coalesce(following, open_end())).withColumn("is_current", following.isNull())
-
-    replaced = times.filter(F.col(ts) == F.col("_from")).select(key, F.col("_last").alias("_new"))
-    first_open = opened.groupBy(key).agg(F.min("valid_from").alias("_close_at"))
-    closes = F.col("is_current") & F.col("_close_at").isNotNull()
-    renewed = F.col("is_current") & F.col("_new").isNotNull()
-    kept = dim.join(first_open, key, "left").join(replaced, key, "left").withColumns(
-        {
-            **{c: F.when(renewed, F.col(f"_new.{c}")).otherwise(F.col(c)) for c in stored},
-            "valid_to": F.when(closes, F.col("_close_at")).otherwise(F.col("valid_to")),
-            "is_current": F.col("is_current") & ~closes,
-        }
+    same = _same("_low", "_was", compare) & _same("_last", "_was", compare)
+    until = F.lead(ts).over(in_time)
+    versions = times.filter(known | F.col("_was").isNull() | ~same).withColumn("_until", until)
+    start = F.lit(last_key) if last_key is not None else dim.select(F.coalesce(F.max(surrogate), F.lit(0))).scalar()
+    versions = versions.select(
+        # Unique without coordination, and above every key given before.
+        F.coalesce(surrogate, start + 1 + F.monotonically_increasing_id()).alias(surrogate),
+        key, "_holds.*", F.col(ts).alias("valid_from"),
+        F.coalesce("_until", open_end()).alias("valid_to"),
+        F.col("_until").isNull().alias("is_current"),
     )
-    keyed = opened.withColumn(surrogate, new_keys(dim if keys is None else keys, surrogate))
-    return kept.select(*dim.columns).unionByName(keyed.select(*dim.columns))
-
-
-def new_keys(existing: DataFrame, surrogate: str) -> Column:
-    """Unique BIGINT keys above every existing key, assigned without coordination.
-
-    ``monotonically_increasing_id`` is unique within the rows being keyed (partition
-    index in the high bits); adding the current maximum keeps the keys above old ones.
-    """
-    start = existing.select(F.coalesce(F.max(surrogate), F.lit(0)) + 1).scalar()
-    return start + F.monotonically_increasing_id()
+    return dim.filter("not is_current").unionByName(versions.select(*dim.columns))
 
 
 def empty_scd2(spark, key_type: str, tracked_types: Sequence[tuple[str, str]], key: str, with_hash: bool = False, surrogate: str = "customer_key") -> DataFrame:
@@ -128,7 +121,7 @@ def empty_scd2(spark, key_type: str, tracked_types: Sequence[tuple[str, str]], k
     fields += ["valid_from TIMESTAMP", "valid_to TIMESTAMP", "is_current BOOLEAN"]
     if with_hash:
         fields.append("row_hash STRING")
-    return spark.createDataFrame([], ", ".join(fields))
+    return inline(spark, [], ", ".join(fields))
 
 
 def scd1_apply(

@@ -9,7 +9,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from lakekit.functions.hashing import row_hash, version_key
@@ -38,7 +38,7 @@ from lakekit.operators.scd import (
 )
 from lakekit.operators.windows import sequence_rows
 from lakekit.session import use_utc, work_dir
-from lakekit.sources.tables import read_table
+from lakekit.sources.tables import inline, read_table
 from lakekit.sources.versioned import VersionedTable
 
 KEY = "customer_id"
@@ -239,9 +239,13 @@ def scd2_load(spark: SparkSession, source: str, target: str, only_batches: Seque
     table = VersionedTable(spark, target)
     empty = empty_scd2(spark, "BIGINT", SCD2_TYPES, KEY)
     for bid in only_batches or batch_ids(staging):
-        current, keys = (table.read(schema=empty.schema).filter("is_current"), scd2_table(spark, target)) if table.exists() else (empty, empty)
-        new = scd2_apply(current.select(*empty.columns), staging.filter(F.col("batch_id") == bid), KEY, SCD2_TRACKED, keys=keys)
-        table.commit(new, f"scd2 batch {bid}", partition_by=["is_current"])
+        current = table.read(schema=empty.schema).filter("is_current").select(*empty.columns) if table.exists() else empty
+        last_key, written = int(table.last_metrics().get("last_key", 0)), Observation()
+        new = scd2_apply(current, staging.filter(F.col("batch_id") == bid), KEY, SCD2_TRACKED, last_key=last_key)
+        new = new.observe(written, F.max("customer_key").alias("key"))
+        table.commit(
+            new, f"scd2 batch {bid}", lambda: {"last_key": max(last_key, written.get["key"] or 0)}, partition_by=["is_current"]
+        )
     return scd2_table(spark, target)
 
 
@@ -289,7 +293,7 @@ SCD1_SCHEMA = ", ".join([f"{KEY} BIGINT"] + [f"{c} STRING" for c in ATTRIBUTES]
 
 def scd1_table(staging: DataFrame) -> DataFrame:
     spark = staging.sparkSession
-    table = spark.createDataFrame([], SCD1_SCHEMA)
+    table = inline(spark, [], SCD1_SCHEMA)
     for bid in batch_ids(staging):
         table = scd1_apply(
             table, staging.filter(F.col("batch_id") == bid), KEY, ATTRIBUTES, tiebreak=ATTRIBUTES
@@ -304,7 +308,7 @@ def scd1_load(spark: SparkSession, source: str, target: str, only_batches: Seque
     staging = spark.read.parquet(source)
     table = VersionedTable(spark, target)
     for bid in only_batches or batch_ids(staging):
-        current = table.read() if table.exists() else spark.createDataFrame([], SCD1_SCHEMA)
+        current = table.read() if table.exists() else inline(spark, [], SCD1_SCHEMA)
         new = scd1_apply(current, staging.filter(F.col("batch_id") == bid), KEY, ATTRIBUTES, tiebreak=ATTRIBUTES)
         table.commit(new, f"scd1 batch {bid}")
     return table.read()
@@ -324,7 +328,7 @@ SCD3_SCHEMA = ", ".join(
 
 def scd3_table(staging: DataFrame) -> DataFrame:
     spark = staging.sparkSession
-    table = spark.createDataFrame([], SCD3_SCHEMA)
+    table = inline(spark, [], SCD3_SCHEMA)
     for bid in batch_ids(staging):
         table = scd3_apply(
             table, staging.filter(F.col("batch_id") == bid), KEY, SCD3_TRACKED, tiebreak=SCD3_TRACKED

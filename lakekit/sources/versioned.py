@@ -12,11 +12,14 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.sources.tables import inline
+
 COMMIT_SCHEMA = (
     "version BIGINT, committed_at TIMESTAMP, operation STRING, metrics MAP<STRING, STRING>, location STRING"
 )
@@ -29,7 +32,7 @@ def read_log(spark: SparkSession, path: str, schema: str) -> DataFrame:
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return inline(spark, [], schema)
 
 
 class VersionedTable:
@@ -85,10 +88,13 @@ class VersionedTable:
         self,
         df: DataFrame,
         operation: str,
-        metrics: dict[str, object] | None = None,
+        metrics: dict[str, object] | Callable[[], dict[str, object]] | None = None,
         partition_by: list[str] | None = None,
     ) -> int:
-        """Write ``df`` as the next version, then record it in the commit log."""
+        """Write ``df`` as the next version, then record it in the commit log.
+
+        ``metrics`` may be a function, which is asked after the write.
+        """
         current = self.current_version()
         version = 1 if current is None else current + 1
         location = f"{self.root}/v{version:08d}-{uuid.uuid4().hex[:12]}"
@@ -96,17 +102,18 @@ class VersionedTable:
         if partition_by:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(location)
+        metrics = {k: str(v) for k, v in ((metrics() if callable(metrics) else metrics) or {}).items()}
         row = (
             version,
             dt.datetime.now(dt.timezone.utc),
             operation,
-            {k: str(v) for k, v in (metrics or {}).items()},
+            metrics,
             location,
         )
-        self.spark.createDataFrame([row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
+        inline(self.spark, [row], COMMIT_SCHEMA).coalesce(1).write.mode("append").parquet(
             self.commits_path
         )
         self._known = version
-        self._last_metrics = {k: str(v) for k, v in (metrics or {}).items()}
+        self._last_metrics = metrics
         self._locations[version] = location
         return version

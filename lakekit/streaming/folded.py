@@ -15,6 +15,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakekit.sources.tables import inline
 from lakekit.streaming.runner import BATCH_COLUMN, batch_path, read_batches
 
 BUCKET = "_bucket"
@@ -71,18 +72,19 @@ class FoldedTable:
         """
         known = self.parts(before=batch_id)
         if not known:
-            self.fold(self.spark.createDataFrame([], rows.schema)).write.mode("overwrite").parquet(f"{self.root}/shape")
+            inline(self.spark, [], self.fold(rows).schema).coalesce(1).write.mode("overwrite").parquet(f"{self.root}/shape")
         added = self._write(rows, "added", batch_id)
-        touched = self.spark.read.schema(f"{BUCKET} BIGINT").parquet(f"{self.root}/{added}").distinct().collect()
-        parts = known | {r[0]: [*known.get(r[0], []), added] for r in touched}
+        files = self.spark.read.schema(f"{BUCKET} BIGINT").parquet(f"{self.root}/{added}").inputFiles()
+        touched = {int(name.split(f"/{BUCKET}=")[1].split("/")[0]) for name in files}
+        parts = known | {b: [*known.get(b, []), added] for b in touched}
         end = closed()
         full = {b: p for b, p in parts.items() if len(p) > self.max_parts or len(p) > 1 and end is not None and b < end}
         if full:
             folded = self._write(self.fold(self.stored(full)), "folded", batch_id)
             parts |= {b: [folded] for b in full}
-        lists = self.spark.createDataFrame(list(parts.items()), "bucket BIGINT, parts ARRAY<STRING>")
+        lists = inline(self.spark, list(parts.items()), "bucket BIGINT, parts ARRAY<STRING>")
         lists.coalesce(1).write.mode("overwrite").parquet(batch_path(f"{self.root}/lists", batch_id))
-        return [r[0] for r in touched]
+        return sorted(touched)
 
     def read(self, before: int | None = None) -> DataFrame | None:
         """The folded table after all micro-batches, or those before one. None if there never was one."""
